@@ -56,3 +56,87 @@ def enrich_by_file_job(spark: SparkSession, lines: DataFrame, output_path: str)
      .repartition("path")
      .write.mode("errorifexists").partitionBy("path").text(f"{output_path}/lines"))
     return written.select("path", "window_start", "timestamp", "period", "sma")
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
+               partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` unless a completed write is already there, and
+    read the table back.  Re-running a job therefore neither duplicates nor
+    deletes anything: Spark's commit protocol publishes a write's files only
+    when the whole write succeeds, marked by ``_SUCCESS``."""
+    from tickframe.sources.files import is_committed
+
+    if not is_committed(spark, path):
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.format(fmt).save(path)
+    return spark.read.format(fmt).load(path)
+
+
+def tick_export_job(spark: SparkSession, root: str, output_path: str | None = None
+                    ) -> DataFrame:
+    """Write the cleaned ticks as normalised five-field text lines (no header)
+    and return them keyed by path and line number."""
+    from tickframe.plans.ticks import tick_export
+    from tickframe.session import fresh_dir
+
+    output_path = output_path or fresh_dir(spark, "tick_export")
+    lines = write_once(spark, tick_export(spark, root), f"{output_path}/table")
+    write_once(spark, lines.select(F.col("line").alias("value")), f"{output_path}/lines", "text")
+    return lines
+
+
+def text_sink(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Write the window results as ``timestamp,period,sma`` text part files and
+    read the folder back as plain text: one ``line`` per written row."""
+    from tickframe.plans.ticks import result_format
+    from tickframe.session import fresh_dir
+
+    output_path = output_path or fresh_dir(spark, "text_sink")
+    lines = result_format(spark, root).select(F.col("line").alias("value"))
+    back = write_once(spark, lines, f"{output_path}/lines", "text")
+    return back.select(F.col("value").alias("line"))
+
+
+def enrich_by_file(spark: SparkSession, root: str, output_path: str | None = None
+                   ) -> DataFrame:
+    """The windowed indicator job per export file of the ``tick_lines`` table."""
+    from tickframe.plans.ticks import tick_lines
+    from tickframe.session import fresh_dir
+
+    output_path = output_path or fresh_dir(spark, "enrich_by_file")
+    return enrich_by_file_job(spark, tick_lines(spark, root), output_path)
+
+
+def tick_ingest(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
+    """Route every line to exactly one of two tables in one pass over the input.
+
+    Kept lines become typed ticks in ``output_path/ticks`` partitioned by
+    instrument (the second path component); the rest go unchanged to
+    ``output_path/quarantine``.  The routed lines are written once to
+    ``output_path/routed`` and both tables are split from that, so the
+    parse runs once.  Re-running on the same folder leaves both tables as
+    they are.
+    """
+    routed = T.split_lines(lines, volume=True).withColumn(
+        "instrument", T.instrument_of_path(F.col("path")))
+    routed = write_once(spark, routed, f"{output_path}/routed", partition_by=("kept",))
+    kept = F.col("kept").cast("boolean")
+    ticks = routed.where(kept).select(
+        "path", "line_no", "instrument", "timestamp", "open", "high", "low", "close", "volume")
+    write_once(spark, ticks, f"{output_path}/ticks", partition_by=("instrument",))
+    quarantine = routed.where(~kept).select("path", "line_no", "value")
+    write_once(spark, quarantine, f"{output_path}/quarantine")
+    return spark.read.parquet(f"{output_path}/ticks").select(
+        "path", "line_no", "instrument", "timestamp", "open", "high", "low", "close", "volume")
+
+
+def tick_ingest_job(spark: SparkSession, root: str, output_path: str | None = None
+                    ) -> DataFrame:
+    """Load the ``tick_lines`` table into the tick table and the quarantine."""
+    from tickframe.plans.ticks import tick_lines
+    from tickframe.session import fresh_dir
+
+    output_path = output_path or fresh_dir(spark, "tick_ingest")
+    return tick_ingest(spark, tick_lines(spark, root), output_path)
