@@ -32,6 +32,11 @@ from tickframe.functions import series
 PRICE = ["open", "high", "low", "close"]
 
 
+def _col(x) -> Column:
+    """A parameter as a column: a column of per-key settings or a constant."""
+    return x if isinstance(x, Column) else F.lit(x).cast("double")
+
+
 def signals(bars: DataFrame, keys: Sequence[str] = ("symbol",), sma_rows: int = 6,
             rule: Column | None = None, chunk_seconds: int = 60 * series.DAY) -> DataFrame:
     """Bars with ``sma, signal, hold, entry, trade_id`` per key in bar order.
@@ -63,7 +68,7 @@ def signals(bars: DataFrame, keys: Sequence[str] = ("symbol",), sma_rows: int =
 
 
 def trades(sig: DataFrame, keys: Sequence[str] = ("symbol",),
-           stop_pct: Column = F.lit(0.125)) -> DataFrame:
+           stop_pct: Column | float | None = 0.125) -> DataFrame:
     """One row per trade: entry bar and price, stop level, and how it ended.
 
     Returns ``*keys, trade_id, entry_time, entry_price, stop_price,
@@ -72,7 +77,7 @@ def trades(sig: DataFrame, keys: Sequence[str] = ("symbol",),
     settings); NULL means never stopped.
     """
     keys = list(keys)
-    in_trade = sig.where(F.col("trade_id") > 0).withColumn("_stop_pct", stop_pct)
+    in_trade = sig.where(F.col("trade_id") > 0).withColumn("_stop_pct", _col(stop_pct))
     entries = (in_trade.groupBy(*keys, "trade_id")
                .agg(F.min(F.struct("bar_start", "open")).alias("_e"),
                     F.first("_stop_pct").alias("_stop_pct"))
@@ -95,10 +100,10 @@ def trades(sig: DataFrame, keys: Sequence[str] = ("symbol",),
 
 
 def orders(trade_table: DataFrame, keys: Sequence[str] = ("symbol",),
-           size: Column = F.lit(10.0)) -> DataFrame:
+           size: Column | float = 10.0) -> DataFrame:
     """The order log: a BUY per trade and its STOP or SELL when it ended."""
     keys = list(keys)
-    t = trade_table.withColumn("size", size.cast("double"))
+    t = trade_table.withColumn("size", _col(size).cast("double"))
     buys = t.select(*keys, F.col("entry_time").alias("bar_start"), "trade_id",
                     F.lit("BUY").alias("action"), F.col("entry_price").alias("price"), "size",
                     "stop_price")
@@ -120,15 +125,15 @@ def stop_losses(trade_table: DataFrame, keys: Sequence[str] = ("symbol",)) -> Da
 
 
 def balances(sig: DataFrame, trade_table: DataFrame, keys: Sequence[str] = ("symbol",),
-             size: Column = F.lit(10.0), initial: Column = F.lit(10_000_000.0),
+             size: Column | float = 10.0, initial: Column | float = 10_000_000.0,
              chunk_seconds: int = 60 * series.DAY) -> DataFrame:
     """Per bar: position after the bar's orders, cash, balance marked to the
     close, and change from the previous bar (from ``initial`` on the first)."""
     keys = list(keys)
     t = trade_table.select(*keys, "trade_id", "entry_time", "entry_price", "exit_time",
                            "exit_price")
-    b = (sig.withColumn("_size", size.cast("double"))
-         .withColumn("_initial", initial.cast("double"))
+    b = (sig.withColumn("_size", _col(size).cast("double"))
+         .withColumn("_initial", _col(initial).cast("double"))
          .select(*keys, "bar_start", "close", "trade_id", "_size", "_initial")
          .join(t, [*keys, "trade_id"], "left"))
     at_entry = F.col("bar_start") == F.col("entry_time")
@@ -180,7 +185,7 @@ def final_balance(bal: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFram
 
 
 def ledger(trade_table: DataFrame, sig: DataFrame, keys: Sequence[str] = ("symbol",),
-           size: Column = F.lit(10.0)) -> DataFrame:
+           size: Column | float = 10.0) -> DataFrame:
     """One line per round trip with profit and the number of bars held (entry
     bar to exit bar inclusive, or to the last bar while open)."""
     keys = list(keys)
@@ -188,7 +193,7 @@ def ledger(trade_table: DataFrame, sig: DataFrame, keys: Sequence[str] = ("symbo
             .join(trade_table.select(*keys, "trade_id", "exit_time"), [*keys, "trade_id"])
             .where(F.col("exit_time").isNull() | (F.col("bar_start") <= F.col("exit_time")))
             .groupBy(*keys, "trade_id").agg(F.count(F.lit(1)).alias("bars_held")))
-    pnl = (F.col("exit_price") - F.col("entry_price")) * size
+    pnl = (F.col("exit_price") - F.col("entry_price")) * _col(size)
     return (trade_table.join(held, [*keys, "trade_id"], "left")
             .select(*keys, "trade_id", "entry_time", "entry_price", "exit_time", "exit_price",
                     "exit_action", pnl.alias("pnl"),

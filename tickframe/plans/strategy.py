@@ -264,3 +264,30 @@ def walk_forward(spark: SparkSession, root: str) -> DataFrame:
                        F.col("_b.train_return").alias("train_return"),
                        F.col("_b.week_return").alias("test_return"), "mean_test_return",
                        "candidates")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names): the signal rows stated directly, used by the tests.
+
+def _signals_sql() -> str:
+    from tickframe.plans.prints import HOURLY_BARS_SQL
+
+    return f"""
+SELECT symbol, bar_start, open, high, low, close, sma, signal, hold, entry,
+       sum(CAST(entry AS BIGINT)) OVER (PARTITION BY symbol ORDER BY bar_start
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trade_id
+FROM (SELECT *, hold AND NOT coalesce(lag(hold) OVER w, false) AS entry
+      FROM (SELECT *, coalesce(lag(signal) OVER w, false) AS hold
+            FROM (SELECT *, coalesce(close > sma, false) AS signal
+                  FROM (SELECT symbol, bar_start, open, high, low, close,
+                               CASE WHEN row_number() OVER w >= 6 THEN avg(close) OVER (
+                                 PARTITION BY symbol ORDER BY bar_start
+                                 ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) END AS sma
+                        FROM ({HOURLY_BARS_SQL})
+                        WINDOW w AS (PARTITION BY symbol ORDER BY bar_start)))
+            WINDOW w AS (PARTITION BY symbol ORDER BY bar_start))
+      WINDOW w AS (PARTITION BY symbol ORDER BY bar_start))
+"""
+
+
+HOURLY_SMA_SIGNALS_SQL = _signals_sql()

@@ -117,3 +117,77 @@ def enrich_by_file_windows(lines: DataFrame) -> DataFrame:
     ticks = T.parse_ticks(lines)
     return W.window_indicators(ticks, {"sma": W.sma()}, by=("path",),
                                floor_latest_at_zero=True)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names): the same results stated directly, used by the tests.
+
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_FLOAT_RE = (r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)|"
+             r"(0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))")
+
+
+def _float_sql(field: str) -> str:
+    t = _TRIM.format(x=field)
+    return (f"CASE WHEN regexp_full_match({t}, '{_FLOAT_RE}') "
+            f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END")
+
+
+TYPED_LINES_SQL = f"""
+SELECT path, line_no, value,
+  CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+')
+        AND TRY_CAST(f[1] AS BIGINT) BETWEEN -9000000000000 AND 9000000000000
+       THEN TRY_CAST(f[1] AS BIGINT) END AS "timestamp",
+  CASE WHEN len(f) >= 5 THEN {_float_sql('f[2]')} END AS open,
+  CASE WHEN len(f) >= 5 THEN {_float_sql('f[3]')} END AS high,
+  CASE WHEN len(f) >= 5 THEN {_float_sql('f[4]')} END AS low,
+  CASE WHEN len(f) >= 5 THEN {_float_sql('f[5]')} END AS close,
+  CASE WHEN len(f) >= 6 THEN {_float_sql('f[6]')} END AS volume
+FROM (SELECT path, line_no, value, string_split(value, ',') AS f FROM tick_lines)
+"""
+
+KEPT_TICKS_SQL = f"""
+SELECT path, line_no, "timestamp", open, high, low, close
+FROM ({TYPED_LINES_SQL})
+WHERE "timestamp" IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+  AND low IS NOT NULL AND close IS NOT NULL
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT path, line_no, value FROM ({TYPED_LINES_SQL})
+WHERE "timestamp" IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+"""
+
+KEPT_TICKS_WITH_VOLUME_SQL = f"""
+SELECT path, line_no, "timestamp", close, volume FROM ({TYPED_LINES_SQL})
+WHERE "timestamp" IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+  AND low IS NOT NULL AND close IS NOT NULL
+"""
+
+SLIDING_WINDOW_SMA_SQL = f"""
+SELECT t - ((t % 60) + 60) % 60 - 60 * k AS window_start,
+       greatest(max(t), 0) AS "timestamp", CAST(count(*) AS INTEGER) AS period,
+       sum(close) / count(*) AS sma
+FROM (SELECT "timestamp" AS t, close FROM ({KEPT_TICKS_SQL})), range(6) r(k)
+GROUP BY 1
+"""
+
+SLIDING_WINDOW_SMA_BY_FILE_SQL = f"""
+SELECT path, t - ((t % 60) + 60) % 60 - 60 * k AS window_start,
+       greatest(max(t), 0) AS "timestamp", CAST(count(*) AS INTEGER) AS period,
+       sum(close) / count(*) AS sma
+FROM (SELECT path, "timestamp" AS t, close FROM ({KEPT_TICKS_SQL})), range(6) r(k)
+GROUP BY 1, 2
+"""
+
+FILE_SUMMARY_SQL = f"""
+SELECT path, count(*) AS lines,
+  count(*) FILTER (WHERE kept) AS kept, count(*) FILTER (WHERE NOT kept) AS rejected,
+  count(*) FILTER (WHERE value = '' OR value = chr(13)) AS empty_lines,
+  count(*) - count(DISTINCT value) AS duplicate_lines,
+  min("timestamp") FILTER (WHERE kept) AS min_ts, max("timestamp") FILTER (WHERE kept) AS max_ts,
+  count(DISTINCT "timestamp") FILTER (WHERE kept) AS distinct_ts
+FROM (SELECT *, ("timestamp" IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+                 AND low IS NOT NULL AND close IS NOT NULL) AS kept FROM ({TYPED_LINES_SQL}))
+GROUP BY path
+"""
