@@ -67,6 +67,51 @@ def signals(bars: DataFrame, keys: Sequence[str] = ("symbol",), sma_rows: int =
                            "trade_id")
 
 
+def signal_variants(bars: DataFrame, keys: Sequence[str], sma_rows: Sequence[int],
+                    chunk_seconds: int = 60 * series.DAY) -> DataFrame:
+    """Signals of the close-above-SMA rule for several SMA lengths in one pass.
+
+    Adds ``sma_<n>, signal_<n>, hold_<n>, entry_<n>`` for each ``n``; one
+    trailing pass with the largest look-back evaluates them all.
+    """
+    keys, lengths = list(keys), sorted(set(sma_rows))
+
+    def build(w: Window, part: list[str]) -> dict[str, Column]:
+        cols: dict[str, Column] = {}
+        for n in lengths:
+            sig = F.col(f"signal_{n}")
+            cols[f"sma_{n}"] = F.when(F.col("_pos") >= n - 1,
+                                      F.avg("close").over(w.rowsBetween(-(n - 1), 0)))
+            cols[f"signal_{n}"] = F.coalesce(F.col("close") > F.col(f"sma_{n}"), F.lit(False))
+            cols[f"hold_{n}"] = F.coalesce(F.lag(sig, 1).over(w), F.lit(False))
+            cols[f"entry_{n}"] = F.col(f"hold_{n}") & ~F.coalesce(F.lag(sig, 2).over(w),
+                                                                 F.lit(False))
+        return cols
+
+    return series.trailing(bars, keys, ["bar_start"], max(lengths) + 1, build,
+                           chunk_seconds=chunk_seconds)
+
+
+def pick_variant(variants: DataFrame, keys: Sequence[str], length: Column,
+                 sma_rows: Sequence[int], chunk_seconds: int = 60 * series.DAY) -> DataFrame:
+    """Keep the signal columns of the SMA length in column ``length`` as
+    ``sma, signal, hold, entry`` and number the trades per key."""
+    keys, lengths = list(keys), sorted(set(sma_rows))
+
+    def choose(name: str) -> Column:
+        out = None
+        for n in lengths:
+            out = (F.when(length == n, F.col(f"{name}_{n}")) if out is None
+                   else out.when(length == n, F.col(f"{name}_{n}")))
+        return out.alias(name)
+
+    drop = [f"{name}_{n}" for n in lengths for name in ("sma", "signal", "hold", "entry")]
+    picked = variants.select(*[c for c in variants.columns if c not in drop],
+                             *[choose(name) for name in ("sma", "signal", "hold", "entry")])
+    return series.running(picked, keys, ["bar_start"],
+                          {"trade_id": ("sum", F.col("entry").cast("long"))}, chunk_seconds)
+
+
 def trades(sig: DataFrame, keys: Sequence[str] = ("symbol",),
            stop_pct: Column | float | None = 0.125) -> DataFrame:
     """One row per trade: entry bar and price, stop level, and how it ended.

@@ -174,62 +174,65 @@ def vendor_backtest(spark: SparkSession, root: str, output_path: str | None = No
 GRID_KEY = ["strategy_id", "symbol"]
 
 
-def _grid_groups(spark: SparkSession, root: str) -> dict[tuple[int, int], list[int]]:
-    """Active settings grouped by bar length and SMA rows.
+def _grid_parameters(spark: SparkSession, root: str) -> dict[int, list[tuple[int, int]]]:
+    """Active settings as ``{bar_seconds: [(strategy_id, sma_rows), ...]}``.
 
-    The settings table is a small, fixed configuration table; its ids and two
-    integer parameters are read to build one sub-plan per distinct
-    (bar length, SMA rows) pair, since a window frame's length is part of the
-    plan.  Everything else stays in DataFrames.
+    The settings table is a small, fixed configuration table.  Its ids and
+    two integer parameters are read because a bar length and a window frame's
+    length are part of the plan; every other setting stays in DataFrames.
     """
     rows = (read_table(spark, root, "strategies").where(F.col("active"))
             .select("strategy_id", "bar_seconds", "sma_rows").collect())
-    groups: dict[tuple[int, int], list[int]] = defaultdict(list)
+    groups: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for r in rows:
-        groups[(int(r["bar_seconds"]), int(r["sma_rows"]))].append(int(r["strategy_id"]))
-    return groups
+        groups[int(r["bar_seconds"])].append((int(r["strategy_id"]), int(r["sma_rows"])))
+    return dict(groups)
 
 
 def grid_balances(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Signals-to-balances for every active setting and applicable symbol.
 
-    Returns ``(balances, trades)`` keyed by ``strategy_id, symbol``.  Bars of
-    each bar length are built once from clean prints and their signals once
-    per SMA length; each signal row is then copied to the settings sharing
-    that pair, and settings naming one symbol keep only its rows.
+    Returns ``(balances, trades)`` keyed by ``strategy_id, symbol``.  Clean
+    prints are bucketed into every bar length in one aggregation (each print
+    counted once per bar length), the close-above-SMA signals of every SMA
+    length are computed in one trailing pass per bar series, and each bar is
+    then copied to the settings that use its bar length, keeping only the
+    named symbol for settings that name one.
     """
+    params = _grid_parameters(spark, root)
+    lengths = sorted({n for group in params.values() for _, n in group})
     settings = (read_table(spark, root, "strategies").where(F.col("active"))
-                .select("strategy_id", F.col("symbol").alias("_only"), "size", "stop_pct",
-                        "initial_balance"))
+                .select("strategy_id", F.col("symbol").alias("_only"), "sma_rows", "size",
+                        "stop_pct", "initial_balance"))
     clean = print_plans.print_clean(spark, root)
-    bal_parts, trade_parts = [], []
-    for (bar_seconds, sma_rows), ids in sorted(_grid_groups(spark, root).items()):
-        chunk = bar_seconds * 1440
-        bars = P.to_bars(clean, P.epoch_bucket(F.col("ts"), bar_seconds)).select(
-            "symbol", "bar_start", "open", "high", "low", "close")
-        sig = materialize(S.signals(bars, KEY, sma_rows, chunk_seconds=chunk))
-        spread = (sig.withColumn("strategy_id", F.explode(F.array(*[F.lit(i) for i in ids])))
-                  .join(settings, "strategy_id")
-                  .where(F.col("_only").isNull() | (F.col("_only") == F.col("symbol"))))
-        t = materialize(S.trades(spread, GRID_KEY, F.col("stop_pct")))
-        b = materialize(S.balances(spread, t, GRID_KEY, F.col("size"), F.col("initial_balance"),
-                                   chunk))
-        bal_parts.append(b.withColumn("_chunk_seconds", F.lit(chunk)))
-        trade_parts.append(t)
-    bal = bal_parts[0]
-    for part in bal_parts[1:]:
-        bal = bal.unionByName(part)
-    trade_table = trade_parts[0]
-    for part in trade_parts[1:]:
-        trade_table = trade_table.unionByName(part)
-    return bal.drop("_chunk_seconds"), trade_table
+    seconds = F.explode(F.array(*[F.lit(b) for b in sorted(params)])).alias("bar_seconds")
+    micros = F.unix_micros("ts")
+    size = F.col("bar_seconds").cast("long") * 1_000_000
+    bucket = F.timestamp_micros(micros - F.pmod(micros, size))
+    bars = P.to_bars(clean.select("*", seconds), bucket, by=("bar_seconds", "symbol")).select(
+        "bar_seconds", "symbol", "bar_start", "open", "high", "low", "close")
+    variants = materialize(S.signal_variants(bars, ["bar_seconds", "symbol"], lengths,
+                                             series.DAY))
+    ids = None
+    for b, group in sorted(params.items()):
+        arr = F.array(*[F.lit(i) for i, _ in group])
+        ids = F.when(F.col("bar_seconds") == b, arr) if ids is None else ids.when(
+            F.col("bar_seconds") == b, arr)
+    spread = (variants.withColumn("strategy_id", F.explode(ids))
+              .join(settings, "strategy_id")
+              .where(F.col("_only").isNull() | (F.col("_only") == F.col("symbol"))))
+    sig = materialize(S.pick_variant(spread, GRID_KEY, F.col("sma_rows"), lengths, series.DAY))
+    t = materialize(S.trades(sig, GRID_KEY, F.col("stop_pct")))
+    bal = materialize(S.balances(sig, t, GRID_KEY, F.col("size"), F.col("initial_balance"),
+                                 series.DAY))
+    return bal, t
 
 
 def strategy_grid(spark: SparkSession, root: str) -> DataFrame:
     """Ending balance, result, drawdown, orders and stops per active setting
     and instrument it applies to."""
     bal, trade_table = grid_balances(spark, root)
-    return summary(bal, trade_table, GRID_KEY, 3600 * 1440)
+    return summary(bal, trade_table, GRID_KEY, series.DAY)
 
 
 def walk_forward(spark: SparkSession, root: str) -> DataFrame:
