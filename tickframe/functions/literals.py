@@ -1,9 +1,9 @@
 """The line grammar of tick exports.
 
 A tick line is ``timestamp,open,high,low,close[,volume][,...]``, split at
-every comma with no quoting.  The acceptance rules are those of a Java
-program that reads each field with ``Long.parseLong`` and
-``Double.parseDouble``; Spark's own casts are looser (they accept padded
+every comma with no quoting.  A field is accepted exactly when Java's
+``Long.parseLong`` (timestamp) or ``Double.parseDouble`` (prices) accepts it;
+Spark's own casts are looser (they accept padded
 integers, ``nan`` and ``Inf``), so each field is first matched against the
 exact grammar and only then cast.  Everything stays a JVM-side expression.
 """
