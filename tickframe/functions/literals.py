@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Integer timestamp: optional sign, then ASCII digits only.
-TIMESTAMP_PATTERN = r"^[+-]?[0-9]+$"
-
 #: Largest accepted magnitude of a timestamp in epoch seconds.
 TIMESTAMP_LIMIT = 9_000_000_000_000
 
@@ -28,6 +25,18 @@ FLOAT_PATTERN = (
     r"(0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))$"
 )
 
+_FLOAT_BODY = (
+    r"[+-]?(?:NaN|Infinity|"
+    r"(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)|"
+    r"(?:0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))"
+)
+_PADDED_FLOAT = r"[\x00-\x20]*" + _FLOAT_BODY + r"[\x00-\x20]*"
+
+#: A whole readable line: an integer timestamp, four padded floating
+#: literals, then optionally a comma and anything at all.  One anchored match
+#: per line decides whether it is kept.
+LINE_PATTERN = (r"(?s)\A[+-]?[0-9]+," + ",".join([_PADDED_FLOAT] * 4) + r"(?:,.*)?\z")
+
 #: Characters trimmed from both ends of a price field: U+0000 to U+0020.
 EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
@@ -37,11 +46,14 @@ def split_fields(value: Column) -> Column:
     return F.split(value, ",", -1)
 
 
-def parse_timestamp(field: Column) -> Column:
-    """Epoch seconds of a timestamp field, or NULL when it is not readable."""
-    as_long = field.try_cast("bigint")
-    return (F.when(field.rlike(TIMESTAMP_PATTERN)
-                   & as_long.between(-TIMESTAMP_LIMIT, TIMESTAMP_LIMIT), as_long))
+def is_tick_line(value: Column) -> Column:
+    """True when the line's first five fields are a readable tick."""
+    return value.rlike(LINE_PATTERN)
+
+
+def cast_float(field: Column) -> Column:
+    """The double value of a field already known to be a floating literal."""
+    return F.regexp_replace(field, EDGE_CONTROL_PATTERN, "").try_cast("double")
 
 
 def parse_float(field: Column) -> Column:

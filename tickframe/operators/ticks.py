@@ -11,33 +11,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.literals import (java_double_text, parse_float, parse_timestamp,
-                                          split_fields)
+from tickframe.functions.literals import (TIMESTAMP_LIMIT, cast_float, is_tick_line,
+                                          java_double_text, parse_float, split_fields)
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
 
-def _typed_fields(value: Column, volume: bool) -> list[Column]:
+def _readable(value: Column) -> Column:
+    """The keep rule: the line grammar matches and the timestamp is in range."""
+    ts = F.get(split_fields(value), 0).try_cast("bigint")
+    return F.coalesce(is_tick_line(value) & ts.between(-TIMESTAMP_LIMIT, TIMESTAMP_LIMIT),
+                      F.lit(False))
+
+
+def _casts(value: Column, volume: bool) -> list[Column]:
+    """Typed fields of a line known to be readable."""
     fields = split_fields(value)
-    cols = [parse_timestamp(F.get(fields, 0)).alias("timestamp")]
-    cols += [parse_float(F.get(fields, i + 1)).alias(name)
+    cols = [F.get(fields, 0).try_cast("bigint").alias("timestamp")]
+    cols += [cast_float(F.get(fields, i + 1)).alias(name)
              for i, name in enumerate(PRICE_COLUMNS)]
     if volume:
         cols.append(parse_float(F.get(fields, 5)).alias("volume"))
     return cols
 
 
+def _typed_fields(value: Column, volume: bool) -> list[Column]:
+    ok = _readable(value)
+    names = ["timestamp", *PRICE_COLUMNS] + (["volume"] if volume else [])
+    casts = _casts(value, volume)
+    return [ok.alias("kept")] + [F.when(ok, c).alias(n) for c, n in zip(casts, names)]
+
+
 def with_tick_fields(lines: DataFrame, volume: bool = False) -> DataFrame:
-    """Add the typed fields of each line; unreadable fields are NULL."""
-    carried = [c for c in lines.columns if c not in ("timestamp", *PRICE_COLUMNS, "volume")]
+    """Add ``kept`` and the typed fields of each line (NULL unless kept)."""
+    carried = [c for c in lines.columns
+               if c not in ("kept", "timestamp", *PRICE_COLUMNS, "volume")]
     return lines.select(*carried, *_typed_fields(F.col("value"), volume))
 
 
 def is_kept() -> Column:
     """True for a line whose timestamp and four prices all read."""
-    return (F.col("timestamp").isNotNull() & F.col("open").isNotNull()
-            & F.col("high").isNotNull() & F.col("low").isNotNull()
-            & F.col("close").isNotNull())
+    return F.col("kept")
 
 
 def parse_ticks(lines: DataFrame, volume: bool = False, keep_value: bool = False) -> DataFrame:
@@ -49,20 +63,21 @@ def parse_ticks(lines: DataFrame, volume: bool = False, keep_value: bool = False
     ``volume`` and is NULL when absent or unreadable, without dropping the line.
     NaN and infinite prices are kept, and prices are not otherwise checked.
     """
-    typed = with_tick_fields(lines, volume).where(is_kept())
+    carried = [c for c in lines.columns if c not in ("timestamp", *PRICE_COLUMNS, "volume")]
+    typed = lines.where(_readable(F.col("value"))).select(*carried,
+                                                          *_casts(F.col("value"), volume))
     return typed if keep_value else typed.drop("value")
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
     """Exactly the lines :func:`parse_ticks` drops, with their columns unchanged."""
-    typed = with_tick_fields(lines).where(~is_kept())
-    return typed.select(*lines.columns)
+    return lines.where(~_readable(F.col("value")))
 
 
 def split_lines(lines: DataFrame, volume: bool = True) -> DataFrame:
     """Every line once, typed, with a ``kept`` flag, for jobs that route lines
     to the tick table or the quarantine in one pass."""
-    return with_tick_fields(lines, volume).withColumn("kept", is_kept())
+    return with_tick_fields(lines, volume)
 
 
 def instrument_of_path(path: Column) -> Column:
