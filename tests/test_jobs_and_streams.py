@@ -13,6 +13,7 @@ from tests.conftest import data_dir
 from tests.frames import assert_frames_match
 from tickframe import streaming
 from tickframe.plans import bar_store, bars, jobs, prints, ticks
+from tickframe.sources import snapshots
 from tickframe.sources.tables import read_table
 
 ROOT = "sf0.01"
@@ -46,7 +47,13 @@ def test_bar_merge_is_idempotent_and_applies_corrections(spark, tmp_path):
         [(one.symbol, one.bar_start.to_pydatetime(), 1.0, 2.0, 0.5, 1.5, 10.0, 3, 99,
           one.received_at.to_pydatetime())],
         feed.schema)
+    before = {(r["part"], r["day"]): r["folder"]
+              for r in spark.read.parquet(snapshots.versions(spark, table)[-1][1]).collect()}
     after = bar_store.merge_bars(spark, corrected, table)
+    now = {(r["part"], r["day"]): r["folder"]
+           for r in spark.read.parquet(snapshots.versions(spark, table)[-1][1]).collect()}
+    changed = {day for (part, day), folder in now.items() if before.get((part, day)) != folder}
+    assert changed == {one.bar_start.date()}
     row = after.where((F.col("symbol") == one.symbol) & (F.col("bar_start") == one.bar_start)
                       ).first()
     assert row["revision"] == 99 and row["close"] == 1.5

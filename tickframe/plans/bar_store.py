@@ -1,13 +1,13 @@
 """The clean bar table: an idempotent, keyed merge of the vendor bar feed.
 
-Each committed snapshot (see :mod:`tickframe.sources.snapshots`) holds
+Each committed version (see :mod:`tickframe.sources.snapshots`) holds
 ``current`` (the newest delivered version of every bar seen, valid or not)
 and the two tables split from it: ``clean`` (valid bars) and ``quarantine``
-(invalid bars with the first failed check).  A merge combines the latest
-snapshot's ``current`` with the new rows, resolves each ``(symbol,
-bar_start)`` to its newest version and commits the next snapshot.  Merging
-rows already seen gives the same content again, and a higher revision
-replaces the stored bar.
+(invalid bars with the first failed check), all partitioned by day.  A merge
+reads the current rows of the days its new rows fall on, resolves each
+``(symbol, bar_start)`` to its newest version and commits those days again;
+other days are untouched.  Merging rows already seen gives the same content
+again, and a higher revision replaces the stored bar.
 """
 
 from __future__ import annotations
@@ -17,36 +17,47 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.operators import bars as B
 from tickframe.sources import snapshots
 
-LAST_PART = "quarantine"
 
-
-def read_part(spark: SparkSession, table: str, part: str = "clean") -> DataFrame | None:
-    """The latest committed ``current``, ``clean`` or ``quarantine`` table."""
-    return snapshots.read(spark, table, part, LAST_PART)
+def read_part(spark: SparkSession, table: str, part: str = "clean",
+              days: list | None = None) -> DataFrame | None:
+    """The latest committed ``current``, ``clean`` or ``quarantine`` rows."""
+    df = snapshots.read(spark, table, part, days)
+    if df is None:
+        return None
+    cols = B.BAR_COLUMNS if part != "quarantine" else ["symbol", "bar_start", "revision",
+                                                       "reason"]
+    return df.select(*cols)
 
 
 def merge_bars(spark: SparkSession, feed: DataFrame, table: str,
                number: int | None = None) -> DataFrame:
     """Merge ``feed`` rows into the bar table and return the new clean table.
 
-    ``number`` names the snapshot (default: one past the latest); when a
-    snapshot of that number is already committed, the merge is skipped.
+    ``number`` names the version (default: one past the latest); when a
+    version of that number is already committed, the merge is skipped.
     """
-    found = snapshots.versions(spark, table, LAST_PART)
-    if number is not None and any(n == number for n, _ in found):
-        folder = [f for n, f in found if n == number][-1]
-        return spark.read.parquet(f"{table}/{folder}/clean")
-    number = number if number is not None else (found[-1][0] + 1 if found else 1)
+    found = snapshots.versions(spark, table)
+    if number is None:
+        number = found[-1][0] + 1 if found else 1
+    elif any(n == number for n, _ in found):
+        return _clean_or_empty(spark, table, feed)
     rows = feed.select(*B.BAR_COLUMNS)
-    if found:
-        rows = rows.unionByName(
-            spark.read.parquet(f"{table}/{found[-1][1]}/current").select(*B.BAR_COLUMNS))
-    folder = snapshots.commit(spark, table, number, [
-        ("current", B.latest_bars(rows)),
-        ("clean", lambda f: B.clean_bars(spark.read.parquet(f"{f}/current"))),
-        ("quarantine", lambda f: B.quarantined_bars(spark.read.parquet(f"{f}/current"))),
+    days = snapshots.touched_days(rows, "bar_start")
+    previous = read_part(spark, table, "current", days)
+    if previous is not None:
+        rows = rows.unionByName(previous)
+    snapshots.commit(spark, table, number, days, [
+        ("current", "bar_start", B.latest_bars(rows)),
+        ("clean", "bar_start", lambda r: B.clean_bars(r("current").select(*B.BAR_COLUMNS))),
+        ("quarantine", "bar_start",
+         lambda r: B.quarantined_bars(r("current").select(*B.BAR_COLUMNS))),
     ])
-    return spark.read.parquet(f"{folder}/clean").select(*B.BAR_COLUMNS)
+    return _clean_or_empty(spark, table, feed)
+
+
+def _clean_or_empty(spark: SparkSession, table: str, feed: DataFrame) -> DataFrame:
+    clean = read_part(spark, table, "clean")
+    return clean if clean is not None else feed.select(*B.BAR_COLUMNS).limit(0)
 
 
 def bars_ingest_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

@@ -1,53 +1,98 @@
-"""Keyed tables kept as committed snapshots.
-
-A table is a folder of snapshots ``v=<n>.<attempt>``, each holding one or
-more Parquet parts.  Writing a new snapshot never touches earlier ones, and a
-snapshot counts only once its last part is committed, so readers see either
-the old or the new table and a failed write leaves nothing half-visible.
-Streams use the micro-batch id as ``n``: replaying a batch after a restart
-finds its snapshot already committed and does nothing.
+"""Keyed tables kept as day-partitioned, committed versions.
+
+A table folder holds data folders ``data/<write id>/<part>/day=<d>`` and
+manifests ``manifest/v=<n>.<attempt>``: small Parquet tables with one row per
+``(part, day)`` naming the data folder that holds the current rows of that
+day.  A new version rewrites only the days it touches and copies the
+manifest rows of every other day, so its cost follows the size of the
+change, not of the table.  Nothing is ever modified or deleted: a version is
+visible once its manifest is committed (Spark's ``_SUCCESS`` marker), so a
+failed write leaves the previous version in place.  Streams use the
+micro-batch id as ``n``; a replayed batch finds its version committed and
+does nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.sources.files import is_committed, list_names
 
+MANIFEST_SCHEMA = "part STRING, day DATE, folder STRING"
+
 
-def versions(spark: SparkSession, table: str, last_part: str) -> list[tuple[int, str]]:
-    """Committed snapshots as ``(n, folder)``, oldest first."""
+def versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Committed versions as ``(n, manifest folder)``, oldest first."""
     out = []
-    for name in list_names(spark, table):
+    for name in list_names(spark, f"{table}/manifest"):
         number = name[2:].split(".", 1)[0]
         if name.startswith("v=") and number.lstrip("-").isdigit():
-            if is_committed(spark, f"{table}/{name}/{last_part}"):
-                out.append((int(number), name))
+            if is_committed(spark, f"{table}/manifest/{name}"):
+                out.append((int(number), f"{table}/manifest/{name}"))
     return sorted(out)
 
 
-def latest(spark: SparkSession, table: str, last_part: str) -> tuple[int, str] | None:
-    found = versions(spark, table, last_part)
-    return found[-1] if found else None
+def has_version(spark: SparkSession, table: str, number: int) -> bool:
+    return any(n == number for n, _ in versions(spark, table))
+
+
+def _manifest(spark: SparkSession, table: str) -> list[tuple[str, dt.date, str]]:
+    found = versions(spark, table)
+    if not found:
+        return []
+    rows = spark.read.parquet(found[-1][1]).collect()
+    return [(r["part"], r["day"], r["folder"]) for r in rows]
 
 
-def read(spark: SparkSession, table: str, part: str, last_part: str) -> DataFrame | None:
-    """The given part of the latest committed snapshot, or None for a new table."""
-    found = latest(spark, table, last_part)
-    return None if found is None else spark.read.parquet(f"{table}/{found[1]}/{part}")
+def read(spark: SparkSession, table: str, part: str,
+         days: list[dt.date] | None = None) -> DataFrame | None:
+    """Current rows of one part, optionally only of ``days``; None when the
+    table has no rows for them."""
+    wanted = None if days is None else set(days)
+    folders = sorted(f for p, d, f in _manifest(spark, table)
+                     if p == part and (wanted is None or d in wanted))
+    if not folders:
+        return None
+    return spark.read.parquet(*folders)
 
 
-def commit(spark: SparkSession, table: str, number: int, parts: list[tuple[str, object]]
-           ) -> str:
-    """Write the parts of snapshot ``number`` in order and return its folder.
+def touched_days(df: DataFrame, column: str) -> list[dt.date]:
+    """The distinct UTC dates of ``column`` in ``df`` (a change set)."""
+    return sorted(r[0] for r in df.select(F.to_date(column)).distinct().collect()
+                  if r[0] is not None)
 
-    Each part is a DataFrame or a function of the folder written so far that
-    returns one, so that later parts can read earlier ones back.
+
+def commit(spark: SparkSession, table: str, number: int, days: list[dt.date],
+           parts: list[tuple[str, str, object]]) -> None:
+    """Commit version ``number``: the parts' rows replace those of ``days``.
+
+    ``parts`` lists ``(name, day column, DataFrame or function)``; a function
+    receives a reader of the parts written so far and returns the DataFrame,
+    so later parts can be derived from an earlier one without recomputing it.
+    Each DataFrame must hold rows of ``days`` only.
     """
-    folder = f"{table}/v={number}.{uuid.uuid4().hex[:12]}"
-    for name, part in parts:
-        df = part(folder) if callable(part) else part
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    return folder
+    write_id = uuid.uuid4().hex[:16]
+    written: dict[str, str] = {}
+    rows = []
+
+    def reader(name: str) -> DataFrame:
+        return spark.read.parquet(written[name])
+
+    for name, day_col, part in parts:
+        df = part(reader) if callable(part) else part
+        folder = f"{table}/data/{write_id}/{name}"
+        df.withColumn("part_day", F.to_date(day_col)).write.mode("errorifexists") \
+            .partitionBy("part_day").parquet(folder)
+        written[name] = folder
+        present = set(list_names(spark, folder))
+        for d in days:
+            if f"part_day={d.isoformat()}" in present:
+                rows.append((name, d, f"{folder}/part_day={d.isoformat()}"))
+    kept = [(p, d, f) for p, d, f in _manifest(spark, table) if d not in set(days)]
+    manifest = spark.createDataFrame(kept + rows, MANIFEST_SCHEMA)
+    manifest.coalesce(1).write.mode("errorifexists").parquet(
+        f"{table}/manifest/v={number}.{write_id}")

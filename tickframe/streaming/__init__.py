@@ -10,6 +10,8 @@ long-running deployment passes a processing-time trigger instead.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,7 +119,8 @@ def run_bar_upsert(spark: SparkSession, source: str, table: str, checkpoint: str
                    interval: str = "1 minute") -> None:
     """Merge each micro-batch of the bar feed into the keyed bar table.
 
-    Batch ``n`` commits snapshot ``n`` of the table (see
+    Batch ``n`` commits version ``n`` of the table, rewriting only the days
+    its rows fall on (see
     :mod:`tickframe.plans.bar_store`); after a restart a replayed batch finds
     its snapshot committed and is skipped, so nothing is lost or doubled.
     Late rows are never dropped: a correction arriving hours later simply
@@ -138,7 +141,8 @@ def read_bar_table(spark: SparkSession, table: str, part: str = "current") -> Da
 
 # --- per-instrument sliding windows over the corrected bar feed -------------
 
-WINDOW_LAST = "windows"
+WINDOW_PART = "windows"
+WINDOW_COLUMNS = ["symbol", "window_start", "timestamp", "period", "sma"]
 
 
 def _affected_windows(changed: DataFrame) -> DataFrame:
@@ -159,29 +163,39 @@ def run_instrument_sma_stream(spark: SparkSession, source: str, table: str, chec
     merged clean bars and commits window snapshot ``n``: the previous
     snapshot minus those windows, plus their recomputed rows.  A correction
     therefore replaces the old version in all six windows it falls in, a bar
-    that became invalid leaves them, and replayed batches are skipped.
+    that became invalid leaves them, and replayed batches are skipped.  Only
+    the days holding affected windows are rewritten.
     """
     bars = _parquet_stream(spark, source, BAR_SCHEMA, files_per_trigger)
     bar_table, win_table = f"{table}/bars", f"{table}/windows"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if any(n == batch_id for n, _ in snapshots.versions(s, win_table, WINDOW_LAST)):
+        if snapshots.has_version(s, win_table, batch_id):
             return
-        clean = bar_store.merge_bars(s, batch, bar_table, number=batch_id)
+        bar_store.merge_bars(s, batch, bar_table, number=batch_id)
         affected = _affected_windows(batch)
+        days = snapshots.touched_days(affected, "window_start")
+        if not days:
+            snapshots.commit(s, win_table, batch_id, [], [])
+            return
+        # A window starting late on a day reaches into the next one.
+        bar_days = sorted(set(days) | {d + datetime.timedelta(days=1) for d in days})
+        clean = bar_store.read_part(s, bar_table, "clean", bar_days)
         lo = F.col("window_start")
-        # Bars that can fall in an affected window: same symbol, start within
-        # the six minutes after the window's start.
         touched = (affected.select("symbol", F.explode(F.sequence(
             lo, lo + F.expr("INTERVAL 5 MINUTES"), F.expr("INTERVAL 1 MINUTE"))).alias("bar_start"))
             .distinct())
-        inputs = clean.join(touched, ["symbol", "bar_start"], "left_semi")
-        fresh = instrument_windows(inputs).join(affected, ["symbol", "window_start"], "left_semi")
-        previous = snapshots.read(s, win_table, WINDOW_LAST, WINDOW_LAST)
-        kept = fresh if previous is None else previous.join(
-            affected, ["symbol", "window_start"], "left_anti").unionByName(fresh)
-        snapshots.commit(s, win_table, batch_id, [(WINDOW_LAST, kept)])
+        fresh = (instrument_windows(clean.join(touched, ["symbol", "bar_start"], "left_semi"))
+                 .join(affected, ["symbol", "window_start"], "left_semi")
+                 if clean is not None else None)
+        previous = snapshots.read(s, win_table, WINDOW_PART, days)
+        kept = None if previous is None else previous.select(*WINDOW_COLUMNS).join(
+            affected, ["symbol", "window_start"], "left_anti")
+        parts = [p for p in (kept, fresh) if p is not None]
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]) if parts else \
+            affected.select("symbol", "window_start").limit(0)
+        snapshots.commit(s, win_table, batch_id, days, [(WINDOW_PART, "window_start", rows)])
 
     writer = bars.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, available_now, interval), available_now)
@@ -195,12 +209,12 @@ def instrument_windows(clean: DataFrame) -> DataFrame:
 
 
 def read_window_table(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read(spark, f"{table}/windows", WINDOW_LAST, WINDOW_LAST)
+    return snapshots.read(spark, f"{table}/windows", WINDOW_PART).select(*WINDOW_COLUMNS)
 
 
 # --- minute bars from a stream of trade prints -----------------------------
 
-PRINT_BAR_LAST = "bars"
+PRINT_BAR_PART = "bars"
 
 
 def _partials(prints: DataFrame) -> DataFrame:
@@ -232,25 +246,28 @@ def run_print_bars(spark: SparkSession, source: str, table: str, checkpoint: str
     (open and close as (ts, print_id, price) structs, extremes, sums and
     counts) are merged with the stored bars of the same minutes and committed
     as snapshot ``n`` of the bar table; however late a print, its minute is
-    simply merged again.
+    simply merged again.  Only the days of the batch's minutes are rewritten.
     """
     prints = _parquet_stream(spark, source, PRINT_SCHEMA, files_per_trigger)
     usable = prints.dropDuplicates(["print_id"]).where(P.is_usable())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if any(n == batch_id for n, _ in snapshots.versions(s, table, PRINT_BAR_LAST)):
+        if snapshots.has_version(s, table, batch_id):
             return
         parts = _partials(batch)
-        previous = snapshots.read(s, table, PRINT_BAR_LAST, PRINT_BAR_LAST)
-        merged = _combine(parts if previous is None else previous.unionByName(parts))
-        snapshots.commit(s, table, batch_id, [(PRINT_BAR_LAST, merged)])
+        days = snapshots.touched_days(parts, "bar_start")
+        previous = snapshots.read(s, table, PRINT_BAR_PART, days)
+        if previous is not None:
+            parts = parts.unionByName(previous.select(*parts.columns))
+        snapshots.commit(s, table, batch_id, days,
+                         [(PRINT_BAR_PART, "bar_start", _combine(parts))])
 
     writer = usable.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, available_now, interval), available_now)
 
 
 def read_print_bars(spark: SparkSession, table: str) -> DataFrame:
-    bars = snapshots.read(spark, table, PRINT_BAR_LAST, PRINT_BAR_LAST)
+    bars = snapshots.read(spark, table, PRINT_BAR_PART)
     return bars.select("symbol", "bar_start", F.col("_open.price").alias("open"), "high", "low",
                        F.col("_close.price").alias("close"), "volume", "notional", "trades")
