@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import numpy as np
 import pytest
 
@@ -11,6 +13,11 @@ from tests.conftest import data_dir
 from tickframe.plans import strategy as P
 
 
+def _exact(x: float) -> Decimal:
+    """A price at 12 decimal places, rounded half up."""
+    return Decimal(x).quantize(Decimal("1e-12"), rounding=ROUND_HALF_UP)
+
+
 def simulate(bars, sma_rows=6, size=10.0, stop_pct=0.125, initial=10_000_000.0):
     """Bar-by-bar account: orders fill at the open, on the previous bar's signal."""
     closes, out, orders = [], [], []
@@ -33,8 +40,8 @@ def simulate(bars, sma_rows=6, size=10.0, stop_pct=0.125, initial=10_000_000.0):
             cash += b["open"] * size
             position = 0.0
             orders.append(("SELL", b["bar_start"], b["open"]))
-        sma = np.mean(closes[-sma_rows:]) if len(closes) >= sma_rows else None
-        signal = sma is not None and b["close"] > sma
+        signal = len(closes) >= sma_rows and _exact(b["close"]) * sma_rows > sum(
+            _exact(c) for c in closes[-sma_rows:])
         balance = cash + position * b["close"]
         out.append((b["bar_start"], position, cash, balance, balance - prev_balance))
         prev_signal, prev_hold, prev_balance = signal, hold, balance

@@ -281,11 +281,16 @@ SELECT symbol, bar_start, open, high, low, close, sma, signal, hold, entry,
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trade_id
 FROM (SELECT *, hold AND NOT coalesce(lag(hold) OVER w, false) AS entry
       FROM (SELECT *, coalesce(lag(signal) OVER w, false) AS hold
-            FROM (SELECT *, coalesce(close > sma, false) AS signal
+            FROM (SELECT *, coalesce(CAST(close AS DECIMAL(26, 12)) * 6 > dsum, false)
+                              AS signal
                   FROM (SELECT symbol, bar_start, open, high, low, close,
                                CASE WHEN row_number() OVER w >= 6 THEN avg(close) OVER (
                                  PARTITION BY symbol ORDER BY bar_start
-                                 ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) END AS sma
+                                 ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) END AS sma,
+                               CASE WHEN row_number() OVER w >= 6
+                                 THEN sum(CAST(close AS DECIMAL(26, 12))) OVER (
+                                 PARTITION BY symbol ORDER BY bar_start
+                                 ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) END AS dsum
                         FROM ({HOURLY_BARS_SQL})
                         WINDOW w AS (PARTITION BY symbol ORDER BY bar_start)))
             WINDOW w AS (PARTITION BY symbol ORDER BY bar_start))
