@@ -13,6 +13,7 @@ again, and a higher revision replaces the stored bar.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators import bars as B
 from tickframe.sources import snapshots
@@ -57,7 +58,7 @@ def merge_bars(spark: SparkSession, feed: DataFrame, table: str,
 
 def _clean_or_empty(spark: SparkSession, table: str, feed: DataFrame) -> DataFrame:
     clean = read_part(spark, table, "clean")
-    return clean if clean is not None else feed.select(*B.BAR_COLUMNS).limit(0)
+    return clean if clean is not None else feed.select(*B.BAR_COLUMNS).where(F.lit(False))
 
 
 def bars_ingest_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

@@ -194,7 +194,7 @@ def run_instrument_sma_stream(spark: SparkSession, source: str, table: str, chec
             affected, ["symbol", "window_start"], "left_anti")
         parts = [p for p in (kept, fresh) if p is not None]
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]) if parts else \
-            affected.select("symbol", "window_start").limit(0)
+            affected.select("symbol", "window_start").where(F.lit(False))
         snapshots.commit(s, win_table, batch_id, days, [(WINDOW_PART, "window_start", rows)])
 
     writer = bars.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
