@@ -147,7 +147,8 @@ STRATEGY_BARS = [  # timestamp, open, high, low, close, expected position, balan
 
 
 def test_strategy_orders_stops_and_balances(spark):
-    bars = (spark.createDataFrame([("X", b[0]) + tuple(float(x) for x in b[1:5]) for b in STRATEGY_BARS],
+    rows = [("X", b[0]) + tuple(float(x) for x in b[1:5]) for b in STRATEGY_BARS]
+    bars = (spark.createDataFrame(rows,
                                   "symbol string, t long, open double, high double, low double, "
                                   "close double")
             .withColumn("bar_start", F.timestamp_seconds("t")).drop("t"))

@@ -19,15 +19,21 @@ PRINT_COLUMNS = ["print_id", "symbol", "venue", "ts", "received_at", "price", "q
                  "conditions"]
 
 
-def first_deliveries(prints: DataFrame) -> DataFrame:
-    """One row per ``print_id``: the delivery with the earliest ``received_at``."""
-    rest = [c for c in PRINT_COLUMNS if c not in ("print_id", "received_at")]
+def first_deliveries(prints: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``print_id``: the delivery with the earliest ``received_at``.
+
+    ``columns`` limits the payload carried through the aggregation; copies
+    of a print differ only in ``received_at``, so any subset gives the same
+    rows, and a narrow subset lets the scan skip wide columns such as
+    ``conditions``.
+    """
+    wanted = [c for c in PRINT_COLUMNS if columns is None or c in columns
+              or c in ("price", "qty")]
+    rest = [c for c in wanted if c not in ("print_id", "received_at")]
     earliest = F.min(F.struct("received_at", *rest)).alias("_p")
     return (prints.groupBy("print_id").agg(earliest)
-            .select("print_id", *[F.col(f"_p.{c}").alias(c) for c in ("symbol", "venue", "ts",
-                                                                      "received_at", "price",
-                                                                      "qty", "side",
-                                                                      "conditions")]))
+            .select("print_id", *[F.col(f"_p.{c}").alias(c)
+                                  for c in wanted if c != "print_id"]))
 
 
 def is_usable() -> Column:
@@ -35,9 +41,10 @@ def is_usable() -> Column:
     return (F.col("price") > 0) & F.col("qty").isNotNull() & (F.col("qty") > 0)
 
 
-def clean_prints(prints: DataFrame) -> DataFrame:
-    """Usable prints, one row each; price outliers are kept."""
-    return first_deliveries(prints).where(is_usable())
+def clean_prints(prints: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Usable prints, one row each; price outliers are kept.  ``columns``
+    narrows the output (``print_id``, ``price`` and ``qty`` are always kept)."""
+    return first_deliveries(prints, columns).where(is_usable())
 
 
 def duplicate_prints(prints: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def late_prints(prints: DataFrame, tolerance_seconds: int = 60,
                 late_code: str = "late_report") -> DataFrame:
     """Prints whose first delivery came more than ``tolerance_seconds`` after the
     trade, and whether the feed coded them late."""
-    first = first_deliveries(prints)
+    first = first_deliveries(prints, ["symbol", "ts", "received_at", "conditions"])
     delay = seconds_between(F.col("received_at"), F.col("ts"))
     flagged = F.coalesce(F.array_contains(F.col("conditions"), F.lit(late_code)), F.lit(False))
     return (first.withColumn("delay_seconds", delay)

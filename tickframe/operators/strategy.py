@@ -3,8 +3,9 @@
 Rules, for each key (a symbol, or a strategy setting and a symbol):
 
 1. ``signal`` = the rule on this bar (default ``close > sma``, decided
-   exactly in decimals), false when the rule is NULL.  ``hold`` is the previous bar's signal: orders fill at the
-   current bar's open, so nothing looks ahead.
+   exactly in decimals), false when the rule is NULL.  ``hold`` is the
+   previous bar's signal: orders fill at the current bar's open, so nothing
+   looks ahead.
 2. ``entry`` when ``hold`` turns true; ``trade_id`` counts entries.
 3. BUY ``size`` at the entry bar's open; ``stop_price = open * (1 - stop_pct)``.
 4. STOP on the first held bar (entry bar included) whose low reaches the stop,
@@ -353,7 +354,8 @@ def portfolio_balance(bal: DataFrame, initial: float = 10_000_000.0,
                 .withColumn("_all", F.lit(0)))
     accounts = bal.agg(F.count_distinct("symbol").alias("_accounts")).withColumn("_all", F.lit(0))
     run = series.running(per_time, ["_all"], ["bar_start"],
-                         {"_cum": ("sum", F.col("_chg")), "accounts_started": ("sum", F.col("_new"))},
+                         {"_cum": ("sum", F.col("_chg")),
+                          "accounts_started": ("sum", F.col("_new"))},
                          chunk_seconds)
     return (run.join(accounts, "_all")
             .select("bar_start",
@@ -364,9 +366,9 @@ def portfolio_balance(bal: DataFrame, initial: float = 10_000_000.0,
 def buy_and_hold(bars: DataFrame, size: float = 10.0, initial: float = 10_000_000.0
                  ) -> DataFrame:
     """Buy ``size`` at the first bar's open and hold to the last close."""
-    agg = bars.groupBy("symbol").agg(F.min(F.struct("bar_start", "open"))["open"].alias("first_open"),
-                                     F.max(F.struct("bar_start", "close"))["close"]
-                                     .alias("last_close"))
+    agg = bars.groupBy("symbol").agg(
+        F.min(F.struct("bar_start", "open"))["open"].alias("first_open"),
+        F.max(F.struct("bar_start", "close"))["close"].alias("last_close"))
     ending = F.lit(initial) + size * (F.col("last_close") - F.col("first_open"))
     return agg.select("symbol", "first_open", "last_close", ending.alias("ending_balance"),
                       (ending - initial).alias("result"))

@@ -24,9 +24,13 @@ def instruments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "instruments")
 
 
-def print_clean(spark: SparkSession, root: str) -> DataFrame:
-    """One usable row per trade."""
-    return P.clean_prints(raw_prints(spark, root))
+def print_clean(spark: SparkSession, root: str,
+                columns: list[str] | None = None) -> DataFrame:
+    """One usable row per trade; ``columns`` narrows it to what a consumer reads."""
+    return P.clean_prints(raw_prints(spark, root), columns)
+
+
+BAR_INPUT = ["symbol", "ts"]
 
 
 def print_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -49,54 +53,56 @@ def unknown_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def ohlc_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute OHLCV bars from clean prints."""
-    return P.minute_bars(print_clean(spark, root))
+    return P.minute_bars(print_clean(spark, root, BAR_INPUT))
 
 
 def ohlc_bars_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly OHLCV bars from clean prints."""
-    return P.hourly_bars(print_clean(spark, root))
+    return P.hourly_bars(print_clean(spark, root, BAR_INPUT))
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily OHLCV bars with VWAP and venue count."""
-    return P.daily_bars(print_clean(spark, root))
+    return P.daily_bars(print_clean(spark, root, BAR_INPUT + ["venue"]))
 
 
 def print_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Prints over 1.5 times away from their minute's median price."""
-    return P.price_outliers(print_clean(spark, root))
+    return P.price_outliers(print_clean(spark, root, ["symbol", "ts"]))
 
 
 def print_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions split by pauses of over five minutes."""
-    return P.sessions(print_clean(spark, root)).select(
+    return P.sessions(print_clean(spark, root, ["symbol", "ts"])).select(
         "symbol", "session_start", "last_print", "prints", "volume")
 
 
 def volume_profile(spark: SparkSession, root: str) -> DataFrame:
     """Volume by 100-tick price level per symbol and day."""
-    return M.volume_profile(print_clean(spark, root), instruments(spark, root))
+    return M.volume_profile(print_clean(spark, root, ["symbol", "ts"]),
+                            instruments(spark, root))
 
 
 def venue_share(spark: SparkSession, root: str) -> DataFrame:
     """Each venue's share of a symbol's daily quantity."""
-    return M.venue_share(print_clean(spark, root)).select("symbol", "day", "venue", "volume",
-                                                          "share")
+    clean = print_clean(spark, root, ["symbol", "ts", "venue"])
+    return M.venue_share(clean).select("symbol", "day", "venue", "volume", "share")
 
 
 def price_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Cross-venue price spread per symbol and minute."""
-    return M.price_dispersion(print_clean(spark, root))
+    return M.price_dispersion(print_clean(spark, root, ["symbol", "ts", "venue"]))
 
 
 def buy_sell_imbalance(spark: SparkSession, root: str) -> DataFrame:
     """Hourly buyer- versus seller-initiated quantity."""
-    return M.buy_sell_imbalance(print_clean(spark, root))
+    return M.buy_sell_imbalance(print_clean(spark, root, ["symbol", "ts", "side"]))
 
 
 def rollup_volume(spark: SparkSession, root: str) -> DataFrame:
     """Notional by asset class, symbol and day with subtotals and total."""
-    return M.rollup_notional(print_clean(spark, root), instruments(spark, root))
+    return M.rollup_notional(print_clean(spark, root, ["symbol", "ts"]),
+                             instruments(spark, root))
 
 
 def intraday_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -106,12 +112,12 @@ def intraday_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile trade size per symbol."""
-    return M.size_quantiles(print_clean(spark, root))
+    return M.size_quantiles(print_clean(spark, root, ["symbol"]))
 
 
 def approx_distinct_prices(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct price levels per symbol and day."""
-    return M.distinct_price_levels(print_clean(spark, root))
+    return M.distinct_price_levels(print_clean(spark, root, ["symbol", "ts"]))
 
 
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
@@ -121,13 +127,15 @@ def top_movers(spark: SparkSession, root: str) -> DataFrame:
 
 def instrument_activity(spark: SparkSession, root: str) -> DataFrame:
     """Prints, notional and bar coverage per listed instrument."""
-    return M.instrument_activity(instruments(spark, root), print_clean(spark, root),
+    return M.instrument_activity(instruments(spark, root),
+                                 print_clean(spark, root, ["symbol", "ts"]),
                                  bar_plans.clean(spark, root))
 
 
 def asof_bar_close(spark: SparkSession, root: str) -> DataFrame:
     """Each clean print with the close of the last completed clean bar before it."""
-    return J.asof_bar_close(print_clean(spark, root), bar_plans.clean(spark, root))
+    return J.asof_bar_close(print_clean(spark, root, ["symbol", "ts"]),
+                            bar_plans.clean(spark, root))
 
 
 def bar_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -204,7 +204,7 @@ def grid_balances(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     settings = (read_table(spark, root, "strategies").where(F.col("active"))
                 .select("strategy_id", F.col("symbol").alias("_only"), "sma_rows", "size",
                         "stop_pct", "initial_balance"))
-    clean = print_plans.print_clean(spark, root)
+    clean = print_plans.print_clean(spark, root, print_plans.BAR_INPUT)
     seconds = F.explode(F.array(*[F.lit(b) for b in sorted(params)])).alias("bar_seconds")
     micros = F.unix_micros("ts")
     size = F.col("bar_seconds").cast("long") * 1_000_000
