@@ -24,6 +24,9 @@ from tickframe.sources.files import is_committed, list_names
 
 MANIFEST_SCHEMA = "part STRING, day DATE, folder STRING"
 
+#: Versions touching more days than this regroup rows by day before writing.
+CONSOLIDATE_DAYS = 31
+
 
 def versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     """Committed versions as ``(n, manifest folder)``, oldest first."""
@@ -85,8 +88,12 @@ def commit(spark: SparkSession, table: str, number: int, days: list[dt.date],
     for name, day_col, part in parts:
         df = part(reader) if callable(part) else part
         folder = f"{table}/data/{write_id}/{name}"
-        df.withColumn("part_day", F.to_date(day_col)).write.mode("errorifexists") \
-            .partitionBy("part_day").parquet(folder)
+        out = df.withColumn("part_day", F.to_date(day_col))
+        if len(days) > CONSOLIDATE_DAYS:
+            # A backfill touching many days: one task per day writes that
+            # day's rows, instead of every task writing a file for every day.
+            out = out.repartition("part_day")
+        out.write.mode("errorifexists").partitionBy("part_day").parquet(folder)
         written[name] = folder
         present = set(list_names(spark, folder))
         for d in days:
