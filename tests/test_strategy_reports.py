@@ -145,6 +145,7 @@ def test_portfolio_and_buy_and_hold(spark, store):
 def test_grid_matches_simulation_per_setting(spark, store):
     root, _ = store
     grid = P.strategy_grid(spark, root).toPandas().set_index(["strategy_id", "symbol"])
+    trades = P.strategy_grid_trades(spark, root).toPandas()
     settings = read_table(spark, root, "strategies").where(F.col("active")).toPandas()
     clean = PP.print_clean(spark, root)
     bars_by_len = {}
@@ -163,6 +164,10 @@ def test_grid_matches_simulation_per_setting(spark, store):
             bal, orders = simulate(grp.to_dict("records"), int(s.sma_rows), float(s["size"]),
                                    stop if stop is not None else 1e300,
                                    float(s.initial_balance))
+            mine = trades[(trades.strategy_id == s.strategy_id) & (trades.symbol == symbol)]
+            exits = [o for o in orders if o[0] != "BUY"]
+            assert len(mine) == sum(o[0] == "BUY" for o in orders)
+            assert sorted(mine.exit_action.dropna()) == sorted(o[0] for o in exits)
             row = grid.loc[(s.strategy_id, symbol)]
             assert row["orders"] == len(orders), (s.to_dict(), symbol)
             assert row["ending_balance"] == pytest.approx(bal[-1][3], rel=1e-12)

@@ -235,6 +235,17 @@ def strategy_grid(spark: SparkSession, root: str) -> DataFrame:
     return summary(bal, trade_table, GRID_KEY, series.DAY)
 
 
+def strategy_grid_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Every round trip of every active setting and instrument it applies to:
+    entry, exit, how it ended and profit at the setting's size."""
+    _, trade_table = grid_balances(spark, root)
+    size = read_table(spark, root, "strategies").select("strategy_id", "size")
+    pnl = (F.col("exit_price") - F.col("entry_price")) * F.col("size")
+    return (trade_table.join(size, "strategy_id")
+            .select("strategy_id", "symbol", "trade_id", "entry_time", "entry_price",
+                    "stop_price", "exit_time", "exit_price", "exit_action", pnl.alias("pnl")))
+
+
 def walk_forward(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward selection over the settings grid, week by week.
 
