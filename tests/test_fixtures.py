@@ -15,6 +15,7 @@ from tickframe.operators import windows as W
 from tickframe.plans.jobs import enrich_job, enrich_lines
 from tickframe import streaming
 
+# Made up for the test: eleven one-minute ticks with prices rising from 4 to 14.
 RAMP = [f"{1325317920 + 60 * i},{4 + i},{4 + i},{4 + i},{4 + i}" for i in range(11)]
 RAMP_EXPECTED = """1325317920,1,4.0
 1325317980,2,4.5
@@ -136,7 +137,10 @@ def test_two_instruments_with_volume(spark):
         (600, 1, 100.0, 101.0, 98.0, None)
 
 
-STRATEGY_BARS = [  # timestamp, open, high, low, close, expected position, balance
+# Made up for the test: bars covering an exit, a stop, a blocked re-entry, a
+# gap through the stop and a stop on the entry bar; columns are timestamp,
+# open, high, low, close, expected position, expected balance.
+STRATEGY_BARS = [
     (0, 80, 80, 80, 80, 0, 2000), (60, 80, 80, 80, 80, 0, 2000), (120, 80, 88, 80, 86, 0, 2000),
     (180, 88, 96, 86, 95, 10, 2070), (240, 96, 110, 95, 107, 10, 2190),
     (300, 106, 106, 97, 98, 10, 2100), (360, 97, 112, 96, 110, 0, 2090),

@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_dir, duck_for
 from tests.frames import assert_frames_match
+from tickframe.plans import bar_store, jobs
 from tickframe.plans import bars as B
 from tickframe.plans import prints as P
 from tickframe.plans import strategy as S
@@ -19,6 +20,9 @@ CASES = [
     ("tick_volume", T.tick_volume, T.KEPT_TICKS_WITH_VOLUME_SQL),
     ("window_sma", T.window_sma, T.SLIDING_WINDOW_SMA_SQL),
     ("file_parse_summary", T.file_parse_summary, T.FILE_SUMMARY_SQL),
+    ("enrich_by_file", jobs.enrich_by_file, T.SLIDING_WINDOW_SMA_BY_FILE_SQL),
+    ("tick_ingest_job", jobs.tick_ingest_job, jobs.TICK_TABLE_SQL),
+    ("bars_ingest_job", bar_store.bars_ingest_job, B.CLEAN_BARS_SQL),
     ("bar_latest", B.bar_latest, B.CURRENT_BARS_SQL),
     ("bar_duplicates", B.bar_duplicates, B.REPEATED_BARS_SQL),
     ("bar_quarantine", B.bar_quarantine, B.QUARANTINED_BARS_SQL),

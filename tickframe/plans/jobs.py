@@ -140,3 +140,20 @@ def tick_ingest_job(spark: SparkSession, root: str, output_path: str | None = No
 
     output_path = output_path or fresh_dir(spark, "tick_ingest")
     return tick_ingest(spark, tick_lines(spark, root), output_path)
+
+
+def _tick_table_sql() -> str:
+    from tickframe.plans.ticks import TYPED_LINES_SQL
+
+    return f"""
+SELECT path, line_no, regexp_extract(path, '^[^/]*/([^/]*)/', 1) AS instrument,
+       "timestamp", open, high, low, close, volume
+FROM ({TYPED_LINES_SQL})
+WHERE "timestamp" IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+  AND low IS NOT NULL AND close IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names): the rows of the tick table written by the ingest job.
+TICK_TABLE_SQL = _tick_table_sql()
