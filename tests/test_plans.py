@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tests.conftest import data_dir
 from tickframe.operators import windows as W
 from tickframe.plans import bars, prints, ticks

@@ -8,9 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import series

@@ -7,7 +7,6 @@ positive price or quantity.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickframe.operators import joins as J
 from tickframe.operators import market as M
