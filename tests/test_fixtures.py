@@ -15,24 +15,25 @@ from tickframe.operators import windows as W
 from tickframe.plans.jobs import enrich_job, enrich_lines
 from tickframe import streaming
 
-# Made up for the test: eleven one-minute ticks with prices rising from 4 to 14.
-RAMP = [f"{1325317920 + 60 * i},{4 + i},{4 + i},{4 + i},{4 + i}" for i in range(11)]
-RAMP_EXPECTED = """1325317920,1,4.0
-1325317980,2,4.5
-1325318040,3,5.0
-1325318100,4,5.5
-1325318160,5,6.0
-1325318220,6,6.5
-1325318280,6,7.5
-1325318340,6,8.5
-1325318400,6,9.5
-1325318460,6,10.5
-1325318520,6,11.5
-1325318520,5,12.0
-1325318520,4,12.5
-1325318520,3,13.0
-1325318520,2,13.5
-1325318520,1,14.0""".splitlines()
+# Made up for the test: five ticks with a gap of half an hour; each line has four
+# different prices.  The windows are worked out by hand.
+SPARSE = ["7290,10.5,12,9,11", "7350,11,13.5,10,12", "7400,12,12.5,8,10", "7535,9.5,10,9,9.75", "9300,20,21,19.5,20.5"]
+SPARSE_EXPECTED = """7290,1,11.0
+7350,2,11.5
+7400,3,11.0
+7400,3,11.0
+7535,4,10.6875
+7535,4,10.6875
+7535,3,10.583333333333334
+7535,2,9.875
+7535,1,9.75
+7535,1,9.75
+9300,1,20.5
+9300,1,20.5
+9300,1,20.5
+9300,1,20.5
+9300,1,20.5
+9300,1,20.5""".splitlines()
 
 
 def lines_df(spark, values):
@@ -43,26 +44,26 @@ def result_lines(spark, values):
     return Counter(r["line"] for r in enrich_lines(lines_df(spark, values)).collect())
 
 
-def test_ramp_gives_one_row_per_window(spark):
-    assert result_lines(spark, RAMP) == Counter(RAMP_EXPECTED)
+def test_sparse_ticks_give_one_row_per_window(spark):
+    assert result_lines(spark, SPARSE) == Counter(SPARSE_EXPECTED)
 
 
-def test_ramp_file_to_file(spark, tmp_path):
+def test_sparse_ticks_file_to_file(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
-    (src / "test.csv").write_text("\n".join(RAMP))
+    (src / "test.csv").write_text("\n".join(SPARSE))
     enrich_job(spark, str(src), str(tmp_path / "out"))
     written = [r["value"] for r in spark.read.text(str(tmp_path / "out" / "lines")).collect()]
-    assert Counter(written) == Counter(RAMP_EXPECTED)
+    assert Counter(written) == Counter(SPARSE_EXPECTED)
 
 
 def test_header_and_close_column(spark):
-    values = ["Timestamp,Open,High,Low,Close", "1579492440,8635,8638.82,8635,8637"]
-    assert result_lines(spark, values) == Counter({"1579492440,1,8637.0": 6})
+    values = ["time,open,high,low,close", "86460,31.25,33,30.5,32"]
+    assert result_lines(spark, values) == Counter({"86460,1,32.0": 6})
     ticks = T.parse_ticks(lines_df(spark, values).withColumn("line_no", F.lit(1))
                           .withColumn("path", F.lit("p")))
     exported = [r["line"] for r in T.export_lines(ticks).collect()]
-    assert exported == ["1579492440,8635.0,8638.82,8635.0,8637.0"]
+    assert exported == ["86460,31.25,33.0,30.5,32.0"]
 
 
 # Made up for the test: one line per acceptance rule of the tick grammar.
@@ -71,7 +72,7 @@ DIRTY_KEEP = [("60,1,2,3,4", 4.0), ("120,1,2,3,4,9,x", 4.0), ("420,1,2,3, 4 ", 4
               ("720,1,2,3,Infinity", float("inf")), ("840,1,2,3,1e3", 1000.0),
               ("900,1,2,3,4d", 4.0), ("960,1,2,3,0x1p2", 4.0), ("1080,1,0,9,-4", -4.0),
               ("1140,1,2,3,-NaN", float("nan")), ("-60,1,2,3,4", 4.0),
-              ("1579492440000,1,2,3,4", 4.0)]
+              ("1712000000000,1,2,3,4", 4.0)]
 DIRTY_DROP = ["Timestamp,Open,High,Low,Close", "180,1,2,3", "240,1,2,3,", "300,x,2,3,4",
               " 360,1,2,3,4", "480.0,1,2,3,4", "660,1,2,3,nan", "780,1,2,3,Inf",
               '1020,1,2,3,"4"', "9223372036854775807,1,2,3,4", "١٢,1,2,3,4", ""]
@@ -187,8 +188,11 @@ def test_enrich_stream_appends_closed_windows_across_restarts(spark, tmp_path):
         out = spark.read.parquet(sink)
         return out.count(), out.agg(F.sum("period")).first()[0]
 
-    assert step("1.txt", "\n".join(RAMP)) == (10, 45)
-    assert step("2.txt", "1325317920,0,0,0,1000") == (10, 45)
-    assert step("3.txt", "1325318880,0,0,0,0") == (16, 66)
+    # The watermark is the latest time so far; a window is written once it ends before that.
+    assert step("1.txt", "\n".join(SPARSE[:4])) == (4, 9)
+    assert step("2.txt", "6900,1,1,1,1000\n1712000000000,1,1,1,1") == (4, 9)
+    assert step("3.txt", SPARSE[4]) == (10, 24)
+    assert step("4.txt", "9900,1,1,1,1") == (16, 30)
     lines = Counter(r["line"] for r in spark.read.parquet(sink).collect())
-    assert lines == Counter(RAMP_EXPECTED)
+    assert lines == Counter(SPARSE_EXPECTED)
+    assert [r["timestamp"] for r in spark.read.parquet(f"{sink}-ahead").collect()] == [1712000000000]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -23,17 +24,42 @@ def _root():
     return os.path.join(data_dir(), ROOT)
 
 
-def test_tick_ingest_routes_every_line_once_and_reruns_cleanly(spark, tmp_path):
+def test_tick_ingest_takes_new_lines_and_each_line_once(spark, tmp_path):
     lines = read_table(spark, _root(), "tick_lines")
     out = str(tmp_path / "ingest")
-    first = jobs.tick_ingest(spark, lines, out).count()
-    again = jobs.tick_ingest(spark, lines, out).count()
-    quarantine = spark.read.parquet(f"{out}/quarantine").count()
-    assert first == again == ticks.tick_parse(spark, _root()).count()
-    assert first + quarantine == lines.count()
-    assert {p.split("=", 1)[1] for p in os.listdir(f"{out}/ticks") if "=" in p} == {
-        r[0] for r in spark.read.parquet(f"{out}/ticks").select("instrument").distinct()
-        .collect()}
+    part = lines.where("line_no % 3 = 0")
+    first = jobs.tick_ingest(spark, part, out).count()
+    assert first + spark.read.parquet(f"{out}/quarantine").count() == part.count()
+    for _ in range(2):
+        loaded = jobs.tick_ingest(spark, lines, out)
+        keys = loaded.select("path", "line_no").unionByName(
+            spark.read.parquet(f"{out}/quarantine").select("path", "line_no"))
+        assert loaded.count() == ticks.tick_parse(spark, _root()).count()
+        assert keys.count() == keys.distinct().count() == lines.count()
+
+
+def test_outputs_are_never_old_ones(spark, tmp_path):
+    out = str(tmp_path / "export")
+    jobs.tick_export_job(spark, _root(), out)
+    with pytest.raises(Exception, match="(?i)exist"):
+        jobs.tick_export_job(spark, _root(), out)
+
+
+def test_batch_and_stream_merges_share_a_table(spark, tmp_path):
+    feed, folder = read_table(spark, _root(), "bars_1m"), str(tmp_path)
+    parts = [feed.where(F.pmod(F.xxhash64("symbol", "bar_start", "revision"), F.lit(3)) == i) for i in range(3)]
+    table = f"{folder}/table"
+    bar_store.merge_bars(spark, parts[0], table)
+    for i in (1, 2):
+        parts[i].write.parquet(f"{folder}/source{i}")
+        streaming.run_bar_upsert(spark, f"{folder}/source{i}", table, f"{folder}/checkpoint{i}", files_per_trigger=4)
+    want = bars.bar_latest(spark, _root()).toPandas()
+    assert_frames_match(streaming.read_bar_table(spark, table).toPandas(), want)
+    at = snapshots.newest(spark, table)
+    bar_store.merge_bars(spark, feed.limit(5), table, f"{folder}/checkpoint1", 0)
+    assert snapshots.newest(spark, table) == at
+    with pytest.raises(Exception, match="(?i)exist"):
+        snapshots.commit(spark, table, at - 1, [], [])
 
 
 def test_bar_merge_is_idempotent_and_applies_corrections(spark, tmp_path):
@@ -47,11 +73,9 @@ def test_bar_merge_is_idempotent_and_applies_corrections(spark, tmp_path):
         [(one.symbol, one.bar_start.to_pydatetime(), 1.0, 2.0, 0.5, 1.5, 10.0, 3, 99,
           one.received_at.to_pydatetime())],
         feed.schema)
-    before = {(r["part"], r["day"]): r["folder"]
-              for r in spark.read.parquet(snapshots.versions(spark, table)[-1][1]).collect()}
+    before = {r[:2]: r[2] for r in snapshots.manifest(spark, table)}
     after = bar_store.merge_bars(spark, corrected, table)
-    now = {(r["part"], r["day"]): r["folder"]
-           for r in spark.read.parquet(snapshots.versions(spark, table)[-1][1]).collect()}
+    now = {r[:2]: r[2] for r in snapshots.manifest(spark, table)}
     changed = {day for (part, day), folder in now.items() if before.get((part, day)) != folder}
     assert changed == {one.bar_start.date()}
     row = after.where((F.col("symbol") == one.symbol) & (F.col("bar_start") == one.bar_start)

@@ -31,28 +31,27 @@ def read_part(spark: SparkSession, table: str, part: str = "clean",
 
 
 def merge_bars(spark: SparkSession, feed: DataFrame, table: str,
-               number: int | None = None) -> DataFrame:
+               writer: str | None = None, batch: int | None = None) -> DataFrame:
     """Merge ``feed`` rows into the bar table and return the new clean table.
 
-    ``number`` names the version (default: one past the latest); when a
-    version of that number is already committed, the merge is skipped.
+    A stream names itself and its batch; a batch that it has already merged is
+    skipped.  Batch jobs and streams can write to the same table: when two merge
+    at the same time, the second fails and has to be repeated.
     """
-    found = snapshots.versions(spark, table)
-    if number is None:
-        number = found[-1][0] + 1 if found else 1
-    elif any(n == number for n, _ in found):
+    if writer is not None and snapshots.is_applied(spark, table, writer, batch):
         return _clean_or_empty(spark, table, feed)
+    base = snapshots.newest(spark, table)
     rows = feed.select(*B.BAR_COLUMNS)
     days = snapshots.touched_days(rows, "bar_start")
     previous = read_part(spark, table, "current", days)
     if previous is not None:
         rows = rows.unionByName(previous)
-    snapshots.commit(spark, table, number, days, [
+    snapshots.commit(spark, table, base, days, [
         ("current", "bar_start", B.latest_bars(rows)),
         ("clean", "bar_start", lambda r: B.clean_bars(r("current").select(*B.BAR_COLUMNS))),
         ("quarantine", "bar_start",
          lambda r: B.quarantined_bars(r("current").select(*B.BAR_COLUMNS))),
-    ])
+    ], writer, batch)
     return _clean_or_empty(spark, table, feed)
 
 

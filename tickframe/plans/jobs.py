@@ -53,37 +53,26 @@ def enrich_by_file_job(spark: SparkSession, lines: DataFrame, output_path: str)
     written = spark.read.parquet(windows_path)
     (written.select("path", W.result_line(F.col("timestamp"), F.col("period"), F.col("sma"))
                     .alias("value"))
-     .repartition("path")
      .write.mode("errorifexists").partitionBy("path").text(f"{output_path}/lines"))
     return written.select("path", "window_start", "timestamp", "period", "sma")
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
-               partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` unless a completed write is already there, and
-    read the table back.  Re-running a job therefore neither duplicates nor
-    deletes anything: Spark's commit protocol publishes a write's files only
-    when the whole write succeeds, marked by ``_SUCCESS``."""
-    from tickframe.sources.files import is_committed
-
-    if not is_committed(spark, path):
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.format(fmt).save(path)
+def write_new(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to a folder that must not exist yet, and read it back."""
+    df.write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
 
 
 def tick_export_job(spark: SparkSession, root: str, output_path: str | None = None
                     ) -> DataFrame:
     """Write the cleaned ticks as normalised five-field text lines (no header)
-    and return them keyed by path and line number."""
+    to a new folder and return them keyed by path and line number."""
     from tickframe.plans.ticks import tick_export
     from tickframe.session import fresh_dir
 
     output_path = output_path or fresh_dir(spark, "tick_export")
-    lines = write_once(spark, tick_export(spark, root), f"{output_path}/table")
-    write_once(spark, lines.select(F.col("line").alias("value")), f"{output_path}/lines", "text")
+    lines = write_new(spark, tick_export(spark, root), f"{output_path}/table")
+    write_new(spark, lines.select(F.col("line").alias("value")), f"{output_path}/lines", "text")
     return lines
 
 
@@ -95,7 +84,7 @@ def text_sink(spark: SparkSession, root: str, output_path: str | None = None) ->
 
     output_path = output_path or fresh_dir(spark, "text_sink")
     lines = result_format(spark, root).select(F.col("line").alias("value"))
-    back = write_once(spark, lines, f"{output_path}/lines", "text")
+    back = write_new(spark, lines, f"{output_path}/lines", "text")
     return back.select(F.col("value").alias("line"))
 
 
@@ -109,27 +98,35 @@ def enrich_by_file(spark: SparkSession, root: str, output_path: str | None = Non
     return enrich_by_file_job(spark, tick_lines(spark, root), output_path)
 
 
+TICK_TABLE = ("path STRING, line_no BIGINT, instrument STRING, timestamp BIGINT, open DOUBLE, "
+              "high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE")
+QUARANTINE_TABLE = "path STRING, line_no BIGINT, value STRING"
+
+
 def tick_ingest(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
-    """Route every line to exactly one of two tables in one pass over the input.
+    """Add every line that isn't loaded yet to exactly one of two tables.
 
-    Kept lines become typed ticks in ``output_path/ticks`` partitioned by
+    Readable lines become typed ticks in ``output_path/ticks`` partitioned by
     instrument (the second path component); the rest go unchanged to
-    ``output_path/quarantine``.  The routed lines are written once to
-    ``output_path/routed`` and both tables are split from that, so the
-    parse runs once.  Re-running on the same folder leaves both tables as
-    they are.
+    ``output_path/quarantine``.  A line is known by its path and number, so the
+    job can be run again over old and new files together, also after a run that
+    failed half-way.  Run one job at a time on a folder.
     """
-    routed = T.split_lines(lines, volume=True).withColumn(
-        "instrument", T.instrument_of_path(F.col("path")))
-    routed = write_once(spark, routed, f"{output_path}/routed", partition_by=("kept",))
-    kept = F.col("kept").cast("boolean")
-    ticks = routed.where(kept).select(
-        "path", "line_no", "instrument", "timestamp", "open", "high", "low", "close", "volume")
-    write_once(spark, ticks, f"{output_path}/ticks", partition_by=("instrument",))
-    quarantine = routed.where(~kept).select("path", "line_no", "value")
-    write_once(spark, quarantine, f"{output_path}/quarantine")
-    return spark.read.parquet(f"{output_path}/ticks").select(
+    from tickframe.session import materialize
+    from tickframe.sources.files import list_names
+
+    ticks_path, quarantine_path = f"{output_path}/ticks", f"{output_path}/quarantine"
+    for path, schema in ((ticks_path, TICK_TABLE), (quarantine_path, QUARANTINE_TABLE)):
+        if list_names(spark, path):
+            loaded = spark.read.schema(schema).parquet(path).select("path", "line_no")
+            lines = lines.join(loaded, ["path", "line_no"], "left_anti")
+    routed = materialize(T.split_lines(lines, volume=True).withColumn(
+        "instrument", T.instrument_of_path(F.col("path"))))
+    ticks = routed.where("kept").select(
         "path", "line_no", "instrument", "timestamp", "open", "high", "low", "close", "volume")
+    ticks.write.mode("append").partitionBy("instrument").parquet(ticks_path)
+    routed.where("not kept").select("path", "line_no", "value").write.mode("append").parquet(quarantine_path)
+    return spark.read.schema(TICK_TABLE).parquet(ticks_path).select(ticks.columns)
 
 
 def tick_ingest_job(spark: SparkSession, root: str, output_path: str | None = None

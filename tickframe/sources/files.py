@@ -12,14 +12,15 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename a finished folder to its final name, which must still be free."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    fs, source = _fs_path(spark, draft)
+    target = fs.makeQualified(hadoop.Path(path))
+    fs.mkdirs(target.getParent())
+    context = hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(source), target, sc._gateway.new_array(hadoop.Options.Rename, 0))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -1,15 +1,17 @@
 """Keyed tables kept as day-partitioned, committed versions.
 
-A table folder holds data folders ``data/<write id>/<part>/day=<d>`` and
-manifests ``manifest/v=<n>.<attempt>``: small Parquet tables with one row per
-``(part, day)`` naming the data folder that holds the current rows of that
-day.  A new version rewrites only the days it touches and copies the
-manifest rows of every other day, so its cost follows the size of the
-change, not of the table.  Nothing is ever modified or deleted: a version is
-visible once its manifest is committed (Spark's ``_SUCCESS`` marker), so a
-failed write leaves the previous version in place.  Streams use the
-micro-batch id as ``n``; a replayed batch finds its version committed and
-does nothing.
+A table folder holds data folders ``data/<write id>/<part>/part_day=<d>`` and
+manifests ``manifest/v=<n>``: small Parquet tables with one row per ``(part,
+day)`` naming the data folder that holds the current rows of that day.  A new
+version rewrites only the days it touches and copies the manifest rows of every
+other day, so its cost follows the size of the change, not of the table.
+Nothing is ever modified or deleted.
+
+Any number of writers can share a table.  A version becomes visible by renaming
+its finished manifest to the next free number; when another writer took that
+number meanwhile, the commit fails and can be repeated on the new state.  The
+manifest also remembers the last batch of every writer, so that a stream which
+replays a batch after a restart finds it applied.
 """
 
 from __future__ import annotations
@@ -20,35 +22,36 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.sources.files import is_committed, list_names
+from tickframe.sources.files import list_names, publish
 
-MANIFEST_SCHEMA = "part STRING, day DATE, folder STRING"
+MANIFEST_SCHEMA = "part STRING, day DATE, folder STRING, batch BIGINT"
 
-#: Versions touching more days than this regroup rows by day before writing.
-CONSOLIDATE_DAYS = 31
+#: Marks manifest rows that hold a writer's last batch instead of data.
+WRITER = "#writer"
 
+#: A day's rows are written by up to this many tasks, by symbol.
+DAY_FILES = 16
 
-def versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """Committed versions as ``(n, manifest folder)``, oldest first."""
-    out = []
-    for name in list_names(spark, f"{table}/manifest"):
-        number = name[2:].split(".", 1)[0]
-        if name.startswith("v=") and number.lstrip("-").isdigit():
-            if is_committed(spark, f"{table}/manifest/{name}"):
-                out.append((int(number), f"{table}/manifest/{name}"))
-    return sorted(out)
 
+def newest(spark: SparkSession, table: str) -> int:
+    """The number of the newest version; 0 for a new table."""
+    names = list_names(spark, f"{table}/manifest")
+    return max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
 
-def has_version(spark: SparkSession, table: str, number: int) -> bool:
-    return any(n == number for n, _ in versions(spark, table))
 
-
-def _manifest(spark: SparkSession, table: str) -> list[tuple[str, dt.date, str]]:
-    found = versions(spark, table)
-    if not found:
+def manifest(spark: SparkSession, table: str, number: int | None = None) -> list[tuple]:
+    """The manifest rows of a version, by default the newest."""
+    number = newest(spark, table) if number is None else number
+    if not number:
         return []
-    rows = spark.read.parquet(found[-1][1]).collect()
-    return [(r["part"], r["day"], r["folder"]) for r in rows]
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifest/v={number}").collect()
+    return [tuple(r) for r in rows]
+
+
+def is_applied(spark: SparkSession, table: str, writer: str, batch: int) -> bool:
+    """Whether a writer has already committed this batch, or a later one."""
+    return any(part == WRITER and name == writer and last >= batch
+               for part, _, name, last in manifest(spark, table))
 
 
 def read(spark: SparkSession, table: str, part: str,
@@ -56,7 +59,7 @@ def read(spark: SparkSession, table: str, part: str,
     """Current rows of one part, optionally only of ``days``; None when the
     table has no rows for them."""
     wanted = None if days is None else set(days)
-    folders = sorted(f for p, d, f in _manifest(spark, table)
+    folders = sorted(f for p, d, f, _ in manifest(spark, table)
                      if p == part and (wanted is None or d in wanted))
     if not folders:
         return None
@@ -69,14 +72,17 @@ def touched_days(df: DataFrame, column: str) -> list[dt.date]:
                   if r[0] is not None)
 
 
-def commit(spark: SparkSession, table: str, number: int, days: list[dt.date],
-           parts: list[tuple[str, str, object]]) -> None:
-    """Commit version ``number``: the parts' rows replace those of ``days``.
+def commit(spark: SparkSession, table: str, base: int, days: list[dt.date],
+           parts: list[tuple[str, str, object]],
+           writer: str | None = None, batch: int | None = None) -> None:
+    """Commit the version after ``base``: the parts' rows replace those of ``days``.
 
-    ``parts`` lists ``(name, day column, DataFrame or function)``; a function
-    receives a reader of the parts written so far and returns the DataFrame,
-    so later parts can be derived from an earlier one without recomputing it.
-    Each DataFrame must hold rows of ``days`` only.
+    ``base`` is the version that the new rows were made from; the commit fails
+    when there is a newer one.  ``parts`` lists ``(name, day column, DataFrame or
+    function)``; a function receives a reader of the parts written so far and
+    returns the DataFrame, so later parts can be derived from an earlier one
+    without recomputing it.  Each DataFrame must hold rows of ``days`` only and
+    have a ``symbol``.
     """
     write_id = uuid.uuid4().hex[:16]
     written: dict[str, str] = {}
@@ -89,17 +95,16 @@ def commit(spark: SparkSession, table: str, number: int, days: list[dt.date],
         df = part(reader) if callable(part) else part
         folder = f"{table}/data/{write_id}/{name}"
         out = df.withColumn("part_day", F.to_date(day_col))
-        if len(days) > CONSOLIDATE_DAYS:
-            # A backfill touching many days: one task per day writes that
-            # day's rows, instead of every task writing a file for every day.
-            out = out.repartition("part_day")
+        out = out.repartition("part_day", F.pmod(F.xxhash64("symbol"), F.lit(DAY_FILES)))
         out.write.mode("errorifexists").partitionBy("part_day").parquet(folder)
         written[name] = folder
         present = set(list_names(spark, folder))
         for d in days:
             if f"part_day={d.isoformat()}" in present:
-                rows.append((name, d, f"{folder}/part_day={d.isoformat()}"))
-    kept = [(p, d, f) for p, d, f in _manifest(spark, table) if d not in set(days)]
-    manifest = spark.createDataFrame(kept + rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").parquet(
-        f"{table}/manifest/v={number}.{write_id}")
+                rows.append((name, d, f"{folder}/part_day={d.isoformat()}", None))
+    kept = [r for r in manifest(spark, table, base) if r[1] not in set(days) and (r[0], r[2]) != (WRITER, writer)]
+    if writer is not None:
+        rows.append((WRITER, None, writer, batch))
+    draft = f"{table}/drafts/{write_id}"
+    spark.createDataFrame(kept + rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(draft)
+    publish(spark, draft, f"{table}/manifest/v={base + 1}")

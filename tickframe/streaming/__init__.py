@@ -11,10 +11,11 @@ long-running deployment passes a processing-time trigger instead.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickframe.operators import bars as B
 from tickframe.operators import prints as P
@@ -31,17 +32,33 @@ PRINT_SCHEMA = ("print_id BIGINT, symbol STRING, venue STRING, ts TIMESTAMP, "
                 "conditions ARRAY<STRING>")
 
 
+#: Keeps the state of a stream on disk instead of in the executors' memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _kept_batch(work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``work`` on a micro-batch that is computed once for all its actions."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            work(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _trigger(writer: DataStreamWriter, available_now: bool, interval: str) -> DataStreamWriter:
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
 
 
-def _run(writer: DataStreamWriter, available_now: bool) -> None:
+def _run(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
     query = writer.start()
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query
 
 
 def _parquet_stream(spark: SparkSession, source: str, schema: str,
@@ -52,6 +69,21 @@ def _parquet_stream(spark: SparkSession, source: str, schema: str,
 
 # --- the windowed indicator job on a stream of tick lines -----------------
 
+#: Ticks dated later than this after their arrival aren't of the present feed.
+AHEAD = "1 day"
+
+
+def stream_ticks(lines: DataFrame) -> DataFrame:
+    """The readable ticks of a stream of lines with their ``event_time``, and
+    whether they are ``ahead``: dated long after they arrived.
+
+    The tick rules accept timestamps in milliseconds as seconds, which lie
+    thousands of years ahead.
+    """
+    ticks = TK.parse_ticks(lines).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    return ticks.withColumn("ahead", F.col("event_time") > F.current_timestamp() + F.expr(f"INTERVAL {AHEAD}"))
+
+
 def enrich_stream(lines: DataFrame, watermark: str = "1 hour") -> DataFrame:
     """Window results of a stream of text lines, emitted once a window closes.
 
@@ -59,9 +91,10 @@ def enrich_stream(lines: DataFrame, watermark: str = "1 hour") -> DataFrame:
     slide, latest time never below 0, tick count, mean close), grouped on
     event time with a watermark, so a window is appended once the watermark
     passes its end and its state is then dropped.  Ticks later than the
-    watermark are ignored.
+    watermark are ignored.  Ticks dated far ahead are left out, because one of
+    them would close all windows of the present.
     """
-    ticks = TK.parse_ticks(lines).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    ticks = stream_ticks(lines).where(~F.col("ahead"))
     win = F.window("event_time", "6 minutes", "1 minute")
     agg = (ticks.withWatermark("event_time", watermark).groupBy(win.alias("w"))
            .agg(F.max("timestamp").alias("_latest"), F.count(F.lit(1)).alias("_n"),
@@ -75,13 +108,26 @@ def enrich_stream(lines: DataFrame, watermark: str = "1 hour") -> DataFrame:
 
 def run_enrich_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                       watermark: str = "1 hour", files_per_trigger: int = 1,
-                      available_now: bool = True, interval: str = "1 minute") -> None:
-    """Text files under ``source`` to window rows appended to a Parquet sink."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger)
-             .load(source))
-    writer = (enrich_stream(lines, watermark).writeStream.outputMode("append")
-              .format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
-    _run(_trigger(writer, available_now, interval), available_now)
+                      available_now: bool = True, interval: str = "1 minute") -> int:
+    """Text files under ``source`` to window rows appended to a Parquet sink.
+
+    Ticks dated far ahead go to the table ``<sink>-ahead``.  Returns how many
+    window entries were dropped because their ticks came after the watermark; a
+    continuous run returns 0 at once.
+    """
+    def lines() -> DataFrame:
+        return spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger).load(source)
+
+    late = 0
+    for name, out in (("windows", enrich_stream(lines(), watermark)),
+                      ("ahead", stream_ticks(lines()).where("ahead").drop("ahead", "event_time"))):
+        folders = {"path": sink, "checkpointLocation": checkpoint} if name == "windows" else {
+            "path": f"{sink}-ahead", "checkpointLocation": f"{checkpoint}-ahead"}
+        query = _run(_trigger(out.writeStream.outputMode("append").format("parquet").options(**folders),
+                              available_now, interval), available_now)
+        late += sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress
+                    for state in progress["stateOperators"]) if available_now else 0
+    return late
 
 
 # --- tick lines to the tick table and the quarantine ----------------------
@@ -117,19 +163,19 @@ def run_bar_upsert(spark: SparkSession, source: str, table: str, checkpoint: str
                    interval: str = "1 minute") -> None:
     """Merge each micro-batch of the bar feed into the keyed bar table.
 
-    Batch ``n`` commits version ``n`` of the table, rewriting only the days
-    its rows fall on (see
-    :mod:`tickframe.plans.bar_store`); after a restart a replayed batch finds
-    its snapshot committed and is skipped, so nothing is lost or doubled.
+    Every batch commits a version of the table, rewriting only the days its
+    rows fall on (see :mod:`tickframe.plans.bar_store`).  The stream is known to
+    the table by its checkpoint folder; after a restart a replayed batch is
+    found applied and skipped, so nothing is lost or doubled.
     Late rows are never dropped: a correction arriving hours later simply
     wins in the merge.
     """
     bars = _parquet_stream(spark, source, BAR_SCHEMA, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        bar_store.merge_bars(batch.sparkSession, batch, table, number=batch_id)
+        bar_store.merge_bars(batch.sparkSession, batch, table, checkpoint, batch_id)
 
-    writer = bars.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = bars.writeStream.foreachBatch(_kept_batch(merge)).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, available_now, interval), available_now)
 
 
@@ -156,10 +202,9 @@ def run_instrument_sma_stream(spark: SparkSession, source: str, table: str, chec
     """Keep per-symbol 6-minute sliding-window SMAs current as bars and
     corrections arrive.
 
-    Each micro-batch merges its rows into the bar table (snapshot ``n``), then
-    recomputes only the windows that contain a bar of the batch from the
-    merged clean bars and commits window snapshot ``n``: the previous
-    snapshot minus those windows, plus their recomputed rows.  A correction
+    Each micro-batch merges its rows into the bar table, then recomputes only
+    the windows that contain a bar of the batch from the merged clean bars and
+    commits the next version of the window table: the previous one minus those windows, plus their recomputed rows.  A correction
     therefore replaces the old version in all six windows it falls in, a bar
     that became invalid leaves them, and replayed batches are skipped.  Only
     the days holding affected windows are rewritten.
@@ -169,13 +214,14 @@ def run_instrument_sma_stream(spark: SparkSession, source: str, table: str, chec
 
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if snapshots.has_version(s, win_table, batch_id):
+        if snapshots.is_applied(s, win_table, checkpoint, batch_id):
             return
-        bar_store.merge_bars(s, batch, bar_table, number=batch_id)
+        bar_store.merge_bars(s, batch, bar_table, checkpoint, batch_id)
+        base = snapshots.newest(s, win_table)
         affected = _affected_windows(batch)
         days = snapshots.touched_days(affected, "window_start")
         if not days:
-            snapshots.commit(s, win_table, batch_id, [], [])
+            snapshots.commit(s, win_table, base, [], [], checkpoint, batch_id)
             return
         # A window starting late on a day reaches into the next one.
         bar_days = sorted(set(days) | {d + datetime.timedelta(days=1) for d in days})
@@ -193,9 +239,10 @@ def run_instrument_sma_stream(spark: SparkSession, source: str, table: str, chec
         parts = [p for p in (kept, fresh) if p is not None]
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]) if parts else \
             affected.select("symbol", "window_start").where(F.lit(False))
-        snapshots.commit(s, win_table, batch_id, days, [(WINDOW_PART, "window_start", rows)])
+        snapshots.commit(s, win_table, base, days, [(WINDOW_PART, "window_start", rows)],
+                         checkpoint, batch_id)
 
-    writer = bars.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = bars.writeStream.foreachBatch(_kept_batch(update)).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, available_now, interval), available_now)
 
 
@@ -239,29 +286,31 @@ def run_print_bars(spark: SparkSession, source: str, table: str, checkpoint: str
     """One-minute OHLCV bars from a stream of trade prints.
 
     Re-delivered prints are dropped by ``print_id`` with Spark's streaming
-    deduplication, whose seen-id state lives in the checkpoint; prints
+    deduplication, whose seen-id state lives on disk and in the checkpoint; prints
     failing the usability rule are dropped.  Each micro-batch's bar partials
     (open and close as (ts, print_id, price) structs, extremes, sums and
     counts) are merged with the stored bars of the same minutes and committed
-    as snapshot ``n`` of the bar table; however late a print, its minute is
+    as the next version of the bar table; however late a print, its minute is
     simply merged again.  Only the days of the batch's minutes are rewritten.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     prints = _parquet_stream(spark, source, PRINT_SCHEMA, files_per_trigger)
     usable = prints.dropDuplicates(["print_id"]).where(P.is_usable())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if snapshots.has_version(s, table, batch_id):
+        if snapshots.is_applied(s, table, checkpoint, batch_id):
             return
+        base = snapshots.newest(s, table)
         parts = _partials(batch)
         days = snapshots.touched_days(parts, "bar_start")
         previous = snapshots.read(s, table, PRINT_BAR_PART, days)
         if previous is not None:
             parts = parts.unionByName(previous.select(*parts.columns))
-        snapshots.commit(s, table, batch_id, days,
-                         [(PRINT_BAR_PART, "bar_start", _combine(parts))])
+        snapshots.commit(s, table, base, days,
+                         [(PRINT_BAR_PART, "bar_start", _combine(parts))], checkpoint, batch_id)
 
-    writer = usable.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = usable.writeStream.foreachBatch(_kept_batch(merge)).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, available_now, interval), available_now)
 
 
