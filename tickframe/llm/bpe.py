@@ -23,6 +23,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickframe.llm.batches import short_batches
+
 #: Ends the last token of a word.
 WORD_END = "</w>"
 #: Distinct words and token pairs that a task remembers before it starts anew.
@@ -193,6 +195,7 @@ def read_vocabulary(path: str) -> str:
 def encoded(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """The token ids of a text column, as little-endian unsigned numbers of four
     bytes each in one binary value; empty for a null text or one without words."""
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("binary")
@@ -204,6 +207,7 @@ def encoded(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
 def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     """The text of such a binary value; empty for null or no ids."""
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("string")

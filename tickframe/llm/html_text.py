@@ -11,9 +11,11 @@ import re
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.batches import short_batches
+
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that browsers don't show.
@@ -197,8 +199,9 @@ def visible_text(html: str | None) -> str:
     return "\n".join(rendered(TreeBuilder(html).root)).strip("\n") if html else ""
 
 
-def page_text(html: Column) -> Column:
+def page_text(spark: SparkSession, html: Column) -> Column:
     """``visible_text`` of a column."""
+    short_batches(spark)
 
     @F.pandas_udf("string")
     def text(pages: pd.Series) -> pd.Series:

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.batches import short_batches
 from tickframe.llm.labelled import fit_logistic, labelled_texts, logistic
 
 SYMBOLS = re.compile(rb"[!-+/:-@\[-`{-~]")
@@ -164,6 +165,7 @@ def with_quality(spark: SparkSession, docs: DataFrame, field: LineField, text: s
     Null and empty texts are scored as one empty line, and repeated rows alike.
     A column named ``into`` is replaced.
     """
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(field)
 
     @F.pandas_udf("double")

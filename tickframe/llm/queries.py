@@ -72,7 +72,7 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def visible_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every page."""
-    return table(spark, root, "pages").select("page_id", html_text.page_text(F.col("html")).alias("text"))
+    return table(spark, root, "pages").select("page_id", html_text.page_text(spark, F.col("html")).alias("text"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.batches import short_batches
 from tickframe.session import materialize
 
 #: A window's anchor lies within this many bytes from its start.
@@ -175,6 +176,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, group_rows: int = 20_000
     than ``group_rows`` different units have the same text at their anchor,
     windows that start at different distances from it are compared apart.
     """
+    short_batches(texts.sparkSession)
     units = _units(texts, length)
     busy = units.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     live = materialize(units.join(busy, "key"))

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.batches import short_batches
 from tickframe.llm.components import connected_components, smallest_linked
 from tickframe.session import materialize
 
@@ -51,6 +52,7 @@ def shingle_fingerprint(text: bytes | None, words: int) -> int:
 
 def with_fingerprint(docs: DataFrame, text: str = "text", words: int = 3) -> DataFrame:
     """``docs`` with its SimHash as the signed 64-bit column ``simhash``."""
+    short_batches(docs.sparkSession)
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:

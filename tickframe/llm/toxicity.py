@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.batches import short_batches
 from tickframe.llm.labelled import fit_logistic, labelled_texts
 
 #: Letters that the language model tells apart; anything else ends a word.
@@ -50,6 +51,7 @@ def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     A task adds up its own texts and passes on at most one row for each three
     letters, so what reaches the driver is bounded by the alphabet.
     """
+    short_batches(docs.sparkSession)
     size = len(LETTERS) + 1
     code = np.zeros(257, np.int64)
     code[[ord(c) for c in LETTERS]] = np.arange(1, size)
@@ -210,6 +212,7 @@ def with_toxicity(spark: SparkSession, docs: DataFrame, model: ToxicityModel, te
     Null and empty texts have no evidence and get the lowest score.  Repeated
     rows are scored alike.  A column named ``into`` is replaced.
     """
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
