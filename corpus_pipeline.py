@@ -7,8 +7,10 @@ costs more than the stage at hand.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickframe.llm import bpe, packing, quality, repeats, simhash, toxicity
 from tickframe.llm.queries import ACCEPTED, END_ID, SEQUENCE_TOKENS, table, word_vocabulary
@@ -46,8 +48,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
-@F.pandas_udf("string")
-def whole_characters(texts):
+@F.pandas_udf(StringType())
+def whole_characters(texts: pd.Series) -> pd.Series:
     """UTF-8 bytes as text, without incomplete characters."""
     return texts.map(lambda text: bytes(text).decode("utf-8", "ignore"))
 

@@ -32,6 +32,8 @@ IMPLIED_ENDS = {
     **{part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+#: A tag that the page breaks off in.
+UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 #: Deeper elements become siblings.
 DEEPEST = 200
 #: A table column is padded up to this width; longer cells run over.
@@ -50,7 +52,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.stack = [self.root]
-        self.feed(html)
+        self.feed(UNFINISHED.sub("", html))
         self.close()
 
     def _end(self, tags: set[str], bounds: set[str]) -> None:
