@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import count
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -54,13 +55,14 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str) -> None:
         parts = json.loads(vocabulary)
-        self.ids: dict[str, int] = parts["model"]["vocab"]
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): rank
+        self.ids: dict[str, int] = {intern(token): i for token, i in parts["model"]["vocab"].items()}
+        self.ranks = {tuple(map(intern, m if isinstance(m, list) else m.split(" "))): rank
                       for rank, m in enumerate(parts["model"]["merges"])}
         self.longest = max(map(len, self.ids))
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.normalise = Tokenizer.from_str(vocabulary).normalizer.normalize_str
+        bare = {**parts, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.normalise = Tokenizer.from_str(json.dumps(bare)).normalizer.normalize_str
         self.lowers = [n["type"] for n in parts["normalizer"].get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.split_special = regex.compile(f"({'|'.join(map(regex.escape, self.special))})").split
