@@ -1,11 +1,12 @@
-"""Command-line entry point for ``spark-submit``.
+"""Command-line entry point, for ``spark-submit --py-files tickframe.zip
+tickframe/__main__.py`` or ``python -m tickframe``.
 
-Examples::
+Examples of arguments::
 
-    spark-submit -m tickframe enrich --input /data/exports --output /out/enrich
-    spark-submit -m tickframe backtest --store /data/store --output /out/backtest
-    spark-submit -m tickframe query instrument_sma --store /data/store --output /out/sma
-    spark-submit -m tickframe stream-bars --source /feeds/bars --table /tables/bars \\
+    enrich --input /data/exports --output /out/enrich
+    backtest --store /data/store --output /out/backtest
+    query instrument_sma --store /data/store --output /out/sma
+    stream-bars --source /feeds/bars --table /tables/bars \\
         --checkpoint /chk/bars --continuous
 """
 
@@ -29,7 +30,7 @@ def _queries() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            if params[:2] == ["spark", "root"] and inspect.signature(fn).return_annotation == "DataFrame":
                 out[name] = fn
     return out
 
