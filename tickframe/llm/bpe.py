@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
 from sys import intern
@@ -68,9 +68,10 @@ class WordEncoder:
         self.split_special = regex.compile(f"({'|'.join(map(regex.escape, self.special))})").split
         self.letters = _byte_letters()
         self.fits: dict[int, bool] = {}
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all remembered words."""
         self.words: dict[str, list[int]] = {}
         self.chunks: dict[str, int] = defaultdict(count().__next__)
         self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -135,7 +136,7 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text, as int32; none for a null or empty text."""
         if len(self.chunks) > REMEMBERED:
-            self._forget()
+            self.forget()
         if len(self.fits) > REMEMBERED:
             self.fits.clear()
         before, number = len(self.chunks), self.chunks.__getitem__
@@ -201,8 +202,13 @@ def encoded(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([own.astype("<u4").tobytes() for own in encoder(shared.value).encode(texts)], dtype=object)
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = encoder(shared.value)
+        try:
+            for texts in batches:
+                yield pd.Series([own.astype("<u4").tobytes() for own in words.encode(texts)], dtype=object)
+        finally:
+            words.forget()  # an idle worker keeps no words
 
     return ids(text)
 
