@@ -29,7 +29,7 @@ from tickframe.llm.batches import short_batches
 #: Ends the last token of a word.
 WORD_END = "</w>"
 #: Distinct words and token pairs that a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Words that are their own byte letters.
 PRINTABLE = regex.compile("[!-~]*").fullmatch
 #: Letters that are lower-cased alike everywhere and have no combining forms.
