@@ -74,6 +74,5 @@ def test_query_matches_reference_sql(spark, store, name, query, sql):
     root = os.path.join(data_dir(), store)
     actual = query(spark, root).toPandas()
     expected = duck_for(root).execute(sql).fetchdf()
-    expected.columns = list(actual.columns) if len(expected.columns) == len(actual.columns) \
-        else expected.columns
+    assert list(actual.columns) == list(expected.columns)
     assert_frames_match(actual, expected)

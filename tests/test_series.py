@@ -61,11 +61,9 @@ def test_running_previous_trailing_match_pandas(spark, rows):
 
 @settings(max_examples=5, deadline=None)
 @given(series_rows, st.floats(0.05, 0.95))
-def test_affine_scan_is_the_recurrence(spark, rows, alpha):
+def test_smoothed_is_the_recurrence(spark, rows, alpha):
     df, pdf = _frame(spark, rows)
-    x = F.col("x")
-    out = series.affine_scan(df, ["k"], "ts", {"ema": (F.lit(1 - alpha), alpha * x, x)},
-                             chunk_seconds=11)
+    out = series.smoothed(df, ["k"], "ts", {"ema": (alpha, F.col("x"))}, chunk_seconds=11)
     got = out.toPandas().sort_values(["k", "t"]).reset_index(drop=True)
     want = []
     for _, grp in pdf.groupby("k", sort=True):

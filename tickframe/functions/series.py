@@ -14,10 +14,8 @@ bridge the chunk boundaries through a small table with one row per chunk:
 * :func:`trailing` - window expressions that look back at most ``lookback``
   rows, evaluated in fixed-size position blocks that each carry a halo copy
   of the ``lookback`` rows before them;
-* :func:`affine_scan` - the first-order recurrence ``y = a * y_prev + b``
-  (exponential averages, Wilder smoothing), solved per chunk from zero and
-  then corrected by each chunk's incoming value, which is itself a recurrence
-  over the small chunk table.
+* :func:`smoothed` - exponential averages, which enter each chunk with the value
+  that all earlier chunks add up to.
 
 The chunk tables hold one row per key and chunk, so they are tiny next to the
 data; Spark's adaptive execution broadcasts them when their measured size is
@@ -164,84 +162,55 @@ def trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str], lookback:
     return out.where(~F.col("_halo")).drop("_block", "_halo")
 
 
-def _local_scan(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """y0[i] = a[i] * y0[i-1] + b[i] from y0[-1] = 0, and the running product of a."""
-    n = len(a)
-    y0 = np.empty(n)
-    gain = np.empty(n)
-    y, g = 0.0, 1.0
-    for i in range(n):
-        y = a[i] * y + b[i]
-        g = a[i] * g
-        y0[i] = y
-        gain[i] = g
-    return y0, gain
-
-
-def affine_scan(df: DataFrame, keys: Sequence[str], order: str,
-                specs: dict[str, tuple[Column, Column, Column | None]],
-                chunk_seconds: int = DAY) -> DataFrame:
-    """Add one column per spec with ``y[t] = a[t] * y[t-1] + b[t]`` per key.
-
-    ``specs`` maps an output name to ``(a, b, init)``; ``y[-1]`` is ``init``
-    evaluated on the key's first row (0 when ``None``).  ``a`` and ``b`` must
-    not be NULL.  Each ``(key, chunk)`` group is solved from zero in an
-    Arrow-batched pandas function, keeping the running product ("gain") of
-    ``a``; the value entering each chunk comes from the same recurrence over
-    the per-chunk summaries (one small group per key, one row per chunk) and
-    is folded in as ``y = y0 + gain * carry_in``.  Several recurrences share
-    one pass.
+def smoothed(df: DataFrame, keys: Sequence[str], order: str,
+             specs: dict[str, tuple[float, Column]], chunk_seconds: int = DAY) -> DataFrame:
+    """Add exponential averages ``y = (1 - alpha) * y_previous + alpha * x`` per key.
+
+    ``specs`` maps an output name to ``(alpha, x)``.  An average starts with the
+    key's first value that isn't NULL, exactly as it is, and is NULL before it;
+    later NULLs leave it unchanged.
+
+    What a chunk adds to an average is a weighted sum, so built-in aggregates
+    give one row per key and chunk.  The value that enters each chunk comes from
+    these, and one pandas pass over the rows then averages every chunk from its
+    entering value on.
     """
-    keys = list(keys)
-    names = list(specs)
-    d = _chunked(df, [order], chunk_seconds)
-    for i, (a, b, init) in enumerate(specs.values()):
-        d = (d.withColumn(f"_a{i}", a.cast("double")).withColumn(f"_b{i}", b.cast("double"))
-             .withColumn(f"_i{i}", (init if init is not None else F.lit(0.0)).cast("double")))
-    base_cols = [c for c in df.columns]
-    extra = [T.StructField(f"_y{i}", T.DoubleType()) for i in range(len(names))] + \
-            [T.StructField(f"_g{i}", T.DoubleType()) for i in range(len(names))]
-    local_schema = T.StructType(list(d.schema.fields) + extra)
-
-    def solve_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        out = {}
-        for i in range(len(names)):
-            y0, gain = _local_scan(pdf[f"_a{i}"].to_numpy(float), pdf[f"_b{i}"].to_numpy(float))
-            out[f"_y{i}"], out[f"_g{i}"] = y0, gain
-        return pdf.assign(**out)
-
-    local = d.groupBy(*keys, "_chunk").applyInPandas(solve_chunk, local_schema)
-
-    ends = [F.col(f"_y{i}") for i in range(len(names))] + \
-           [F.col(f"_g{i}") for i in range(len(names))]
-    inits = [F.col(f"_i{i}") for i in range(len(names))]
-    summary = (local.groupBy(*keys, "_chunk")
-               .agg(F.max(F.struct(F.col(order), *ends)).alias("_end"),
-                    F.min(F.struct(F.col(order), *inits)).alias("_first"))
-               .select(*keys, "_chunk",
-                       *[F.col(f"_end._y{i}").alias(f"_ye{i}") for i in range(len(names))],
-                       *[F.col(f"_end._g{i}").alias(f"_ge{i}") for i in range(len(names))],
-                       *[F.col(f"_first._i{i}").alias(f"_f{i}") for i in range(len(names))]))
-    carry_schema = T.StructType(
-        [f for f in summary.schema.fields if f.name in keys or f.name == "_chunk"]
-        + [T.StructField(f"_c{i}", T.DoubleType()) for i in range(len(names))])
-
-    def carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        out = {}
-        for i in range(len(names)):
-            y = float(pdf[f"_f{i}"].iloc[0])
-            carries = np.empty(len(pdf))
-            ye, ge = pdf[f"_ye{i}"].to_numpy(float), pdf[f"_ge{i}"].to_numpy(float)
-            for j in range(len(pdf)):
-                carries[j] = y
-                y = ye[j] + ge[j] * y
-            out[f"_c{i}"] = carries
-        return pdf[[*keys, "_chunk"]].assign(**out)
-
-    carry = summary.groupBy(*keys).applyInPandas(carry_in, carry_schema)
-    joined = local.join(carry, [*keys, "_chunk"], "left")
-    results = [(F.col(f"_y{i}") + F.col(f"_g{i}") * F.col(f"_c{i}")).alias(n)
-               for i, n in enumerate(names)]
-    return joined.select(*base_cols, *results)
+    keys, names, alphas = list(keys), list(specs), [alpha for alpha, _ in specs.values()]
+    d = _chunked(df, [order], chunk_seconds).withColumns(
+        {f"_x{i}": x.cast("double") for i, (_, x) in enumerate(specs.values())})
+    later = (Window.partitionBy(*keys, "_chunk").orderBy(F.col(order).desc())
+             .rowsBetween(_UNBOUNDED, _CURRENT))
+    weighted, ends = [], []
+    for i, alpha in enumerate(alphas):
+        x = F.col(f"_x{i}")
+        weight = alpha * F.pow(F.lit(1.0 - alpha), F.count(x).over(later) - 1)
+        weighted.append((x * weight).alias(f"_w{i}"))
+        ends += [F.coalesce(F.sum(f"_w{i}"), F.lit(0.0)).alias(f"_added{i}"),
+                 F.count(x).alias(f"_n{i}"),
+                 F.min(F.when(x.isNotNull(), F.struct(order, x.alias("x"))))["x"].alias(f"_first{i}")]
+    chunks = d.select("*", *weighted).groupBy(*keys, "_chunk").agg(*ends)
+
+    def entering(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        out = pdf[[*keys, "_chunk"]].copy()
+        for i, alpha in enumerate(alphas):
+            y, values = np.nan, []
+            for added, n, first in zip(pdf[f"_added{i}"], pdf[f"_n{i}"], pdf[f"_first{i}"], strict=True):
+                values.append(y)
+                y = added + (1.0 - alpha) ** n * (first if np.isnan(y) else y)
+            out[f"_y{i}"] = values
+        return out
+
+    carried = T.StructType([*chunks.select(*keys, "_chunk").schema.fields,
+                            *[T.StructField(f"_y{i}", T.DoubleType()) for i in range(len(alphas))]])
+    carry = chunks.groupBy(*keys).applyInPandas(entering, carried)
+    result = T.StructType([*df.schema.fields, *[T.StructField(n, T.DoubleType()) for n in names]])
+
+    def average(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        for i, (name, alpha) in enumerate(zip(names, alphas, strict=True)):
+            values = pd.Series(np.append(pdf[f"_y{i}"].iloc[0], pdf[f"_x{i}"]).astype(float))
+            pdf[name] = values.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()[1:]
+        return pdf[result.names]
+
+    return d.join(carry, [*keys, "_chunk"], "left").groupBy(*keys, "_chunk").applyInPandas(average, result)

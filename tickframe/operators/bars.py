@@ -115,30 +115,21 @@ def gaps(bars: DataFrame, bar_seconds: int = 60) -> DataFrame:
 def fill_gaps(bars: DataFrame, chunk_seconds: int = series.DAY) -> DataFrame:
     """A bar for every minute from each symbol's first to its last bar.
 
-    Minutes are generated per symbol and day (never one row per symbol holding
-    its whole range), joined to the bars, and a missing minute takes the close
-    of the latest earlier bar as open, high, low and close, with volume 0 and
-    trades 0.
+    The bar that ends a gap adds the minutes before it, with the close of the bar
+    before the gap as open, high, low and close, volume 0 and trades 0.  So gaps
+    are filled wherever their bars lie, without a table of all minutes.
     """
-    span = bars.groupBy("symbol").agg(F.min("bar_start").alias("_first"),
-                                      F.max("bar_start").alias("_last"))
-    day = F.explode(F.sequence(F.date_trunc("day", "_first"), F.date_trunc("day", "_last"),
-                               F.expr("INTERVAL 1 DAY"))).alias("_day")
-    days = span.select("symbol", "_first", "_last", day)
-    lo = F.greatest(F.col("_first"), F.col("_day"))
-    hi = F.least(F.col("_last"), F.col("_day") + F.expr("INTERVAL 1439 MINUTES"))
-    minutes = days.select("symbol", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MINUTE")))
-                          .alias("bar_start"))
-    joined = minutes.join(bars.select("symbol", "bar_start", *_PAYLOAD),
-                          ["symbol", "bar_start"], "left")
-    carried = series.running(joined, ["symbol"], ["bar_start"],
-                             {"_last_close": ("last", F.col("close"))}, chunk_seconds)
-    filled = F.col("close").isNull()
-    fill_price = F.col("_last_close")
-    return carried.select(
-        "symbol", "bar_start",
-        *[F.when(filled, fill_price).otherwise(F.col(c)).alias(c)
-          for c in ("open", "high", "low", "close")],
+    own = bars.select("symbol", "bar_start", *_PAYLOAD)
+    before = series.previous(own, ["symbol"], ["bar_start"],
+                             {"_start": F.col("bar_start"), "_close": F.col("close")}, chunk_seconds)
+    minute = F.expr("INTERVAL 1 MINUTE")
+    missing = F.when(F.col("bar_start") > F.col("_start") + minute,
+                     F.sequence(F.col("_start") + minute, F.col("bar_start") - minute, minute))
+    minutes = F.concat(F.coalesce(missing, F.array().cast("array<timestamp>")), F.array("bar_start"))
+    filled = F.col("_minute") < F.col("bar_start")
+    return before.select("*", F.explode(minutes).alias("_minute")).select(
+        "symbol", F.col("_minute").alias("bar_start"),
+        *[F.when(filled, F.col("_close")).otherwise(F.col(c)).alias(c) for c in ("open", "high", "low", "close")],
         F.when(filled, F.lit(0.0)).otherwise(F.col("volume")).alias("volume"),
         F.when(filled, F.lit(0)).otherwise(F.col("trades")).cast("int").alias("trades"),
         filled.alias("filled"))

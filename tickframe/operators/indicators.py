@@ -1,8 +1,8 @@
 """Per-bar indicators over each instrument's bar series.
 
 Row-count frames and lags run in position blocks with halo rows
-(:func:`tickframe.functions.series.trailing`); recursive averages run as
-chunked affine scans (:func:`tickframe.functions.series.affine_scan`).  In
+(:func:`tickframe.functions.series.trailing`); recursive averages run in
+time chunks (:func:`tickframe.functions.series.smoothed`).  In
 both, a symbol's series is split over many tasks.
 """
 
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions import series
+from tickframe.session import materialize
 
 KEY = ["symbol"]
 ORDER = ["bar_start"]
+#: Variance below this share of the mean square is rounding, not movement.
+ROUNDING = 1e-12
 
 
 def trailing_indicators(bars: DataFrame, rows: int = 6, seconds: int = 360) -> DataFrame:
@@ -117,10 +120,7 @@ def bollinger_bands(bars: DataFrame, n: int = 20, width: float = 2.0) -> DataFra
 def ema(bars: DataFrame, n: int = 20, column: str = "close", name: str = "ema_20") -> DataFrame:
     """Exponential moving average, seeded with the first value; gaps between
     bars neither reset nor decay it."""
-    alpha = 2.0 / (n + 1)
-    x = F.col(column)
-    spec = {name: (F.lit(1.0 - alpha), alpha * x, x)}
-    return series.affine_scan(bars, KEY, "bar_start", spec)
+    return series.smoothed(bars, KEY, "bar_start", {name: (2.0 / (n + 1), F.col(column))})
 
 
 def _previous_close(bars: DataFrame) -> DataFrame:
@@ -140,15 +140,12 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
                                        "_cg": ("sum", F.col("_gain")),
                                        "_cl": ("sum", F.col("_loss"))})
     p = F.col("_pos") - 1
-    keep = (n - 1.0) / n
 
-    def spec(x: str, cum: str):
-        a = F.when(p > n, F.lit(keep)).otherwise(F.lit(0.0))
-        bb = (F.when(p > n, F.col(x) / n).when(p == n, F.col(cum) / n).otherwise(F.lit(0.0)))
-        return a, bb, None
+    def averaged(x: str, total: str):
+        return 1.0 / n, F.when(p > n, F.col(x)).when(p == n, F.col(total) / n)
 
-    s = series.affine_scan(b.withColumn("_p", p), KEY, "bar_start",
-                           {"_ag": spec("_gain", "_cg"), "_al": spec("_loss", "_cl")})
+    s = series.smoothed(b.withColumn("_p", p), KEY, "bar_start",
+                        {"_ag": averaged("_gain", "_cg"), "_al": averaged("_loss", "_cl")})
     ag, al = F.col("_ag"), F.col("_al")
     value = (F.when(al == 0, F.when(ag > 0, F.lit(100.0)).otherwise(F.lit(50.0)))
              .otherwise(100.0 - 100.0 / (1.0 + ag / al)))
@@ -165,25 +162,19 @@ def atr(bars: DataFrame, n: int = 14) -> DataFrame:
     b = b.withColumn("tr", tr)
     b = series.running(b, KEY, ORDER, {"_pos": ("count", F.lit(1)), "_ct": ("sum", F.col("tr"))})
     p = F.col("_pos") - 1
-    a = F.when(p > n - 1, F.lit((n - 1.0) / n)).otherwise(F.lit(0.0))
-    bb = F.when(p > n - 1, F.col("tr") / n).when(p == n - 1, F.col("_ct") / n).otherwise(0.0)
-    s = series.affine_scan(b.withColumn("_p", p), KEY, "bar_start", {"_atr": (a, bb, None)})
+    x = F.when(p > n - 1, F.col("tr")).when(p == n - 1, F.col("_ct") / n)
+    s = series.smoothed(b.withColumn("_p", p), KEY, "bar_start", {"_atr": (1.0 / n, x)})
     return s.select("symbol", "bar_start", "tr",
                     F.when(F.col("_p") >= n - 1, F.col("_atr")).alias("atr_14"))
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """MACD line (fast minus slow EMA of close), its signal EMA and histogram."""
-    def ema_spec(x: Column, k: int):
-        a = 2.0 / (k + 1)
-        return F.lit(1.0 - a), a * x, x
-
     c = F.col("close")
-    lines = series.affine_scan(bars.select("symbol", "bar_start", "close"), KEY, "bar_start",
-                               {"_fast": ema_spec(c, fast), "_slow": ema_spec(c, slow)})
-    lines = lines.withColumn("macd", F.col("_fast") - F.col("_slow"))
-    sig = series.affine_scan(lines.select("symbol", "bar_start", "macd"), KEY, "bar_start",
-                             {"signal": ema_spec(F.col("macd"), signal)})
+    lines = series.smoothed(bars.select("symbol", "bar_start", "close"), KEY, "bar_start",
+                            {"_fast": (2.0 / (fast + 1), c), "_slow": (2.0 / (slow + 1), c)})
+    line = materialize(lines.select("symbol", "bar_start", (F.col("_fast") - F.col("_slow")).alias("macd")))
+    sig = ema(line, signal, "macd", "signal")
     return sig.select("symbol", "bar_start", "macd", "signal",
                       (F.col("macd") - F.col("signal")).alias("histogram"))
 
@@ -229,11 +220,12 @@ def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     return out[out["n"] > 0]
 
 
-def return_correlation(returns: DataFrame, min_matches: int = 30,
+def return_correlation(returns: DataFrame, symbols: int, min_matches: int = 30,
                        block_symbols: int = 256) -> DataFrame:
     """Pearson correlation of log returns for every symbol pair, over the
     minutes both have a return; pairs with fewer than ``min_matches`` matched
-    minutes are left out.
+    minutes are left out.  ``symbols`` is about how many there are.  The
+    correlation is NULL where either side's returns don't vary beyond rounding.
 
     Instead of joining every minute's returns with each other (all pairs per
     minute), symbols are hashed into blocks of about ``block_symbols`` and
@@ -243,8 +235,7 @@ def return_correlation(returns: DataFrame, min_matches: int = 30,
     """
     r = (returns.where(F.col("log_ret").isNotNull())
          .select("symbol", "bar_start", F.col("log_ret").alias("x")))
-    n_symbols = r.select("symbol").distinct().count()
-    blocks = max(1, math.ceil(n_symbols / block_symbols))
+    blocks = max(1, math.ceil(symbols / block_symbols))
     blk = F.pmod(F.xxhash64("symbol"), F.lit(blocks))
     day = F.to_date("bar_start")
     tagged = r.withColumn("_blk", blk).withColumn("_day", day)
@@ -260,6 +251,7 @@ def return_correlation(returns: DataFrame, min_matches: int = 30,
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")
     va = n * F.col("saa") - F.col("sa") * F.col("sa")
     vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
-    corr = F.when((va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    varies = (va > ROUNDING * n * F.col("saa")) & (vb > ROUNDING * n * F.col("sbb"))
+    corr = F.when(varies, cov / F.sqrt(va * vb))
     return totals.where(F.col("n") >= min_matches).select("symbol_a", "symbol_b", "n",
                                                           corr.alias("corr"))

@@ -34,7 +34,7 @@ def asof_bar_close(prints: DataFrame, bars: DataFrame, bar_seconds: int = 60,
             .select("print_id", "symbol", "ts", "price",
                     F.col("_asof.bar_start").alias("bar_start"),
                     F.col("_asof.bar_close").alias("bar_close"),
-                    (F.col("price") / F.col("_asof.bar_close") - 1).alias("deviation")))
+                    (F.try_divide("price", "_asof.bar_close") - 1).alias("deviation")))
 
 
 def reconcile(vendor: DataFrame, built: DataFrame) -> DataFrame:
@@ -48,4 +48,4 @@ def reconcile(vendor: DataFrame, built: DataFrame) -> DataFrame:
                     F.coalesce("in_vendor", F.lit(False)).alias("in_vendor"),
                     F.coalesce("in_prints", F.lit(False)).alias("in_prints"),
                     "vendor_close", "print_close", "vendor_volume", "print_volume",
-                    (F.col("print_close") / F.col("vendor_close") - 1).alias("close_diff"))
+                    (F.try_divide("print_close", "vendor_close") - 1).alias("close_diff"))

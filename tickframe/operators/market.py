@@ -101,15 +101,16 @@ def size_quantiles(prints: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
-def distinct_price_levels(prints: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct traded prices per symbol and day (HyperLogLog++).
+def distinct_price_levels(prints: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct traded prices per symbol and day (HyperLogLog).
 
-    ``rsd`` 0.005 is the finest sketch Spark offers (about 48 KB per group);
-    at 0.01 small groups were measured up to 5.4 % off.
+    A sketch grows with the prices it has seen, up to ``2 ** lg_registers``
+    registers, where its standard error is about 0.8 %.
     """
+    price = F.when(F.col("price").isNotNull(), F.xxhash64(F.col("price") + F.lit(0.0)))
     return (prints.groupBy("symbol", F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("prints"),
-                 F.approx_count_distinct(F.col("price") + F.lit(0.0), rsd)
+                 F.hll_sketch_estimate(F.hll_sketch_agg(price, lg_registers))
                  .cast("double").alias("distinct_prices_est")))
 
 

@@ -2,8 +2,7 @@
 
 Rules, for each key (a symbol, or a strategy setting and a symbol):
 
-1. ``signal`` = the rule on this bar (default ``close > sma``, decided
-   exactly in decimals), false when the rule is NULL.  ``hold`` is the
+1. ``signal`` = the rule on this bar (default ``close > sma``), false when the rule is NULL.  ``hold`` is the
    previous bar's signal: orders fill at the current bar's open, so nothing
    looks ahead.
 2. ``entry`` when ``hold`` turns true; ``trade_id`` counts entries.
@@ -38,18 +37,15 @@ def _col(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x).cast("double")
 
 
-#: Decimal type for the exact close-above-average comparison: prices are
-#: compared at 12 decimal places, so the outcome never depends on the order
-#: in which a floating-point sum was added up.
+#: Closes are added up as decimals with 12 places, so an average never depends on
+#: the order of its rows, and that of equal closes is exactly their close.
 EXACT = "decimal(26,12)"
 
 
-def above_average(n: int, frame: Window) -> Column:
-    """``close > mean(close)`` over ``frame`` (``n`` rows), decided exactly as
-    ``n * close > sum(close)`` in decimals; false until ``n`` rows exist."""
-    c = F.col("close").cast(EXACT)
-    return F.coalesce(F.when(F.col("_pos") >= n - 1, c * n > F.sum(c).over(frame)),
-                      F.lit(False))
+def average_close(n: int, frame: Window) -> Column:
+    """Mean close over ``frame`` (``n`` rows); NULL until ``n`` rows exist."""
+    total = F.sum(F.col("close").cast(EXACT)).over(frame)
+    return F.when(F.col("_pos") >= n - 1, (total / F.lit(n)).cast("double"))
 
 
 def signals(bars: DataFrame, keys: Sequence[str] = ("symbol",), sma_rows: int = 6,
@@ -58,8 +54,7 @@ def signals(bars: DataFrame, keys: Sequence[str] = ("symbol",), sma_rows: int =
 
     ``sma`` is the mean close of this and the ``sma_rows - 1`` previous bars,
     NULL before that many exist.  ``rule`` is a boolean column over the bar
-    and its ``sma``; by default it is close above the SMA, decided exactly
-    (see :func:`above_average`).
+    and its ``sma``; by default it is close above the SMA.
     """
     keys = list(keys)
     carried = [c for c in bars.columns if c not in keys and c != "bar_start"]
@@ -68,9 +63,8 @@ def signals(bars: DataFrame, keys: Sequence[str] = ("symbol",), sma_rows: int =
         sig = F.col("signal")
         frame = w.rowsBetween(-(sma_rows - 1), 0)
         return {
-            "sma": F.when(F.col("_pos") >= sma_rows - 1, F.avg("close").over(frame)),
-            "signal": (F.coalesce(rule, F.lit(False)) if rule is not None
-                       else above_average(sma_rows, frame)),
+            "sma": average_close(sma_rows, frame),
+            "signal": F.coalesce(F.col("close") > F.col("sma") if rule is None else rule, F.lit(False)),
             "hold": F.coalesce(F.lag(sig, 1).over(w), F.lit(False)),
             "entry": F.col("hold") & ~F.coalesce(F.lag(sig, 2).over(w), F.lit(False)),
         }
@@ -97,8 +91,8 @@ def signal_variants(bars: DataFrame, keys: Sequence[str], sma_rows: Sequence[int
         for n in lengths:
             sig = F.col(f"signal_{n}")
             frame = w.rowsBetween(-(n - 1), 0)
-            cols[f"sma_{n}"] = F.when(F.col("_pos") >= n - 1, F.avg("close").over(frame))
-            cols[f"signal_{n}"] = above_average(n, frame)
+            cols[f"sma_{n}"] = average_close(n, frame)
+            cols[f"signal_{n}"] = F.coalesce(F.col("close") > F.col(f"sma_{n}"), F.lit(False))
             cols[f"hold_{n}"] = F.coalesce(F.lag(sig, 1).over(w), F.lit(False))
             cols[f"entry_{n}"] = F.col(f"hold_{n}") & ~F.coalesce(F.lag(sig, 2).over(w),
                                                                  F.lit(False))

@@ -6,12 +6,10 @@ an element at time ``t`` falls into the ``size / slide`` windows starting at
 60 s slide) each tick joins six windows and each non-empty window gives one
 row; gaps are never filled.
 
-Indicators are mergeable aggregates.  With a small fan-out (six windows
-per element by default) each element is copied into its windows and Spark's
+Indicators are mergeable aggregates.  By default each element is copied into its windows and Spark's
 map-side partial aggregation merges a window's elements before the single
 exchange; measured on tick exports this beats pre-aggregating panes, which
-costs a second shuffle.  With a large fan-out (``size / slide`` above
-:data:`PANE_FANOUT`) elements are first aggregated per ``slide``-long pane
+costs a second shuffle.  With ``panes``, for windows many slides long, elements are first aggregated per ``slide``-long pane
 and only pane partials are copied into windows ("No Pane, No Gain", Li et
 al., SIGMOD Record 2005), so the copy step shrinks by the pane density.
 Times are integer epoch seconds throughout, which also keeps far-future
@@ -26,11 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-#: Fan-out (windows per element) above which elements are pre-aggregated
-#: into panes before being copied into their windows.
-PANE_FANOUT = 16
-
-
 @dataclass(frozen=True)
 class Indicator:
     """A named, mergeable indicator over the elements of a window.
@@ -97,7 +90,7 @@ def _final(name: str, ind: Indicator) -> Column:
 
 def window_indicators(ticks: DataFrame, indicators: dict[str, Indicator] | None = None,
                       time_col: str = "timestamp", by: tuple[str, ...] = (),
-                      size: int = 360, slide: int = 60, panes: bool | None = None,
+                      size: int = 360, slide: int = 60, panes: bool = False,
                       floor_latest_at_zero: bool = False) -> DataFrame:
     """One row per key and non-empty sliding window.
 
@@ -106,14 +99,11 @@ def window_indicators(ticks: DataFrame, indicators: dict[str, Indicator] | None
     ``timestamp`` (the latest element time in the window) are epoch seconds
     too.  ``period`` counts the window's elements, duplicates included.  With
     ``floor_latest_at_zero`` the latest time never reports below 0.
-    ``panes`` forces or skips the pane step; by default it is used for large
-    fan-outs only.
+    ``panes`` adds the pane step, which pays off when ``size`` is many slides.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("window size must be a positive multiple of the slide")
     indicators = indicators if indicators is not None else {"sma": sma()}
-    if panes is None:
-        panes = size // slide > PANE_FANOUT
     t = F.col(time_col)
     pane = (t - F.pmod(t, F.lit(slide))).alias("_pane")
     by_cols = [F.col(c) for c in by]

@@ -134,7 +134,8 @@ def macd(spark: SparkSession, root: str) -> DataFrame:
 
 def return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of minute log returns for every symbol pair."""
-    return I.return_correlation(minute_returns(spark, root))
+    symbols = raw_bars(spark, root).select("symbol").distinct().count()
+    return I.return_correlation(minute_returns(spark, root), symbols)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their
