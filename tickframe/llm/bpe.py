@@ -14,9 +14,10 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count
-from sys import intern
+from itertools import chain, count, islice
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -34,8 +35,6 @@ REMEMBERED = 400_000
 PRINTABLE = regex.compile("[!-~]*").fullmatch
 #: Letters that are lower-cased alike everywhere and have no combining forms.
 LATIN = regex.compile("[\\x00-\u024f]*").fullmatch
-#: White space to Python but not to split patterns, or the other way round.
-ODD_SPACE = regex.compile("[\\x1c-\\x1f\\x85]").search
 
 
 def _byte_letters() -> list[str]:
@@ -46,6 +45,21 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def _matcher(ids: dict[str, int]) -> ahocorasick.Automaton:
+    """Finds the longest token at every place of words that end in line feeds.
+
+    A match is twice the token's id, and one more where it ends a word.  A line
+    feed that no token takes in is -1.
+    """
+    tokens = ahocorasick.Automaton()
+    for token, i in ids.items():
+        ends = token.endswith(WORD_END)
+        tokens.add_word(token.removesuffix(WORD_END) + "\n" * ends, 2 * i + ends)
+    tokens.add_word("\n", -1)
+    tokens.make_automaton()
+    return tokens
+
+
 class WordEncoder:
     """Encodes with a byte-level vocabulary that marks the ends of words.
 
@@ -55,10 +69,11 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str) -> None:
         parts = json.loads(vocabulary)
-        self.ids: dict[str, int] = {intern(token): i for token, i in parts["model"]["vocab"].items()}
-        self.ranks = {tuple(map(intern, m if isinstance(m, list) else m.split(" "))): rank
-                      for rank, m in enumerate(parts["model"]["merges"])}
-        self.longest = max(map(len, self.ids))
+        self.ids: dict[str, int] = parts["model"]["vocab"]
+        self.longest = _matcher(self.ids)
+        self.merge_word = Tokenizer.from_str(vocabulary).model.tokenize
+        inner = {**parts["model"], "end_of_word_suffix": None}
+        self.merge_inner = Tokenizer.from_str(json.dumps({**parts, "added_tokens": [], "model": inner})).model.tokenize
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         bare = {**parts, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
@@ -72,59 +87,34 @@ class WordEncoder:
 
     def forget(self) -> None:
         """Drop all remembered words."""
-        self.words: dict[str, list[int]] = {}
-        self.chunks: dict[str, int] = defaultdict(count().__next__)
-        self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.words: dict[str, int] = defaultdict(count().__next__)
+        self.flat = np.zeros(0, np.int32)  # ids of all words; each word's own are a slice
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def merge(self, word: str) -> list[int]:
-        """The ids of a word, in byte letters, by its merge rules: always the
-        earliest rule that applies, from left to right."""
-        parts = [*word.removesuffix(WORD_END)]
-        if word.endswith(WORD_END):
-            parts[-1] += WORD_END
-        rank, never = self.ranks.get, len(self.ranks)
-        waiting = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
-        while waiting and (first := min(waiting)) < never:
-            at = waiting.index(first)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del waiting[at]
-            if at:
-                waiting[at - 1] = rank((parts[at - 1], parts[at]), never)
-            if at < len(waiting):
-                waiting[at] = rank((parts[at], parts[at + 1]), never)
-        return [self.ids[p] for p in parts]
-
-    def propose(self, word: str) -> list[int]:
-        """The longest known token at every place of a word, from the left."""
-        out, at, ids = [], 0, self.ids
-        while at < len(word):
-            if (last := ids.get(word[at:] + WORD_END)) is not None:
-                out.append(last)
-                break
-            end = min(len(word) - 1, at + self.longest)
-            while word[at:end] not in ids:
-                end -= 1
-            out.append(ids[word[at:end]])
-            at = end
-        return out
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of distinct words."""
+        """The ids of letters, in byte letters, by the merge rules."""
+        whole = word.endswith(WORD_END)
+        return [t.id for t in (self.merge_word(word.removesuffix(WORD_END)) if whole else self.merge_inner(word))]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words, with the start and size of each word's slice."""
         spelled = [w if PRINTABLE(w) else "".join(self.letters[b] for b in w.encode()) for w in words]
-        found = [self.propose(w) for w in spelled]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))
-        ends = np.cumsum(sizes) - 1
-        following = np.append(flat[1:], 0)
+        matches = np.fromiter(map(itemgetter(1), self.longest.iter_long("\n".join(spelled) + "\n")), np.int64)
+        flat, ends = matches >> 1, np.flatnonzero(matches & 1)
+        starts = np.append(0, ends[:-1] + 1)
+        following = np.append(flat[1:], -1)
         following[ends] = -1  # a word's last token is tested with its left neighbour
         tested = np.ones(len(flat), bool)
-        tested[ends[sizes > 1]] = False
+        tested[ends[ends > starts]] = False
         pairs, place = np.unique(flat[tested] << 20 | (following[tested] + 1), return_inverse=True)
-        good = np.ones(len(flat), bool)
+        good = flat >= 0
         good[tested] = np.fromiter(map(self._fits, pairs.tolist()), bool, len(pairs))[place]
-        for i in np.flatnonzero(~np.logical_and.reduceat(good, ends - sizes + 1)) if len(found) else ():
-            found[i] = self.merge(spelled[i] + WORD_END)
-        return found
+        sizes = ends - starts + 1
+        failing = np.flatnonzero(~np.logical_and.reduceat(good, starts))
+        merged = [self.merge(spelled[i] + WORD_END) for i in failing]
+        sizes[failing] = list(map(len, merged))
+        starts[failing] = len(flat) + np.cumsum(sizes[failing]) - sizes[failing]
+        return np.append(flat, np.fromiter(chain.from_iterable(merged), np.int64)), starts, sizes
 
     def _fits(self, pair: int) -> bool:
         """Whether two tokens, or one alone, come out of the merge rules as they are."""
@@ -135,44 +125,34 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text, as int32; none for a null or empty text."""
-        if len(self.chunks) > REMEMBERED:
+        if len(self.words) > REMEMBERED:
             self.forget()
         if len(self.fits) > REMEMBERED:
             self.fits.clear()
-        before, number = len(self.chunks), self.chunks.__getitem__
-        spelled: list[np.ndarray] = []
+        before, number = len(self.words), self.words.__getitem__
+        spelled = []
         for text in texts:
-            places: list[int] = []
+            places = [np.zeros(0, np.int64)]
             for part in self.split_special(text or ""):
                 if part in self.special:
-                    places.append(-self.special[part])
+                    places.append(np.array([-self.special[part]]))
                 elif part:
-                    places += map(number, self._chunks(part))
-            spelled.append(np.array(places, np.int64))
-        self._learn(list(self.chunks)[before:])
+                    words = self.split(part.lower() if self.lowers and LATIN(part) else self.normalise(part))
+                    places.append(np.fromiter(map(number, words), np.int64, len(words)))
+            spelled.append(np.concatenate(places))
+        if len(self.words) > before:
+            flat, starts, sizes = self.encode_words(list(islice(self.words, before, None)))
+            self.starts = np.append(self.starts, starts + len(self.flat))
+            self.sizes = np.append(self.sizes, sizes)
+            self.flat = np.append(self.flat, flat.astype(np.int32))
         return [self._joined(places) for places in spelled]
 
-    def _chunks(self, text: str) -> list[str]:
-        """The normalised text between white space."""
-        text = text.lower() if self.lowers and LATIN(text) else self.normalise(text)
-        return regex.split(r"\s+", text) if ODD_SPACE(text) else text.split()
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Append the ids of new chunks to the table of all chunks."""
-        words = list(map(self.split, chunks))
-        new = list({w for chunk in words for w in chunk if w not in self.words})
-        self.words.update(zip(new, self.encode_words(new), strict=True))
-        ids = [[i for w in chunk for i in self.words[w]] for chunk in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.flat = np.concatenate([self.flat, np.fromiter((i for own in ids for i in own), np.int32, int(sizes.sum()))])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-
     def _joined(self, places: np.ndarray) -> np.ndarray:
         special = places < 0
         if special.all():
             return (-places).astype(np.int32)
         known = np.where(special, 0, places)
-        sizes = np.where(special, 1, self.starts[known + 1] - self.starts[known])
+        sizes = np.where(special, 1, self.sizes[known])
         ends = np.cumsum(sizes)
         ids = self.flat.take(np.arange(ends[-1]) + np.repeat(self.starts[known] - ends + sizes, sizes), mode="clip")
         ids[ends[special] - 1] = -places[special]
