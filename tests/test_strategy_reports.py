@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -176,3 +177,15 @@ def test_grid_matches_simulation_per_setting(spark, store):
             peak = np.maximum(float(s.initial_balance), np.maximum.accumulate([b[3] for b in bal]))
             assert row["max_drawdown"] == pytest.approx(
                 float((peak - np.array([b[3] for b in bal])).max()), abs=1e-6)
+
+
+def test_backtest_job_agrees_with_the_single_reports(spark, tmp_path):
+    root = os.path.join(data_dir(), "sf0.001")
+    summary = {r["symbol"]: r for r in P.backtest_job(spark, root, str(tmp_path / "out")).collect()}
+    results = {r["symbol"]: r for r in P.strategy_result(spark, root).collect()}
+    orders = Counter(r["symbol"] for r in P.strategy_orders(spark, root).collect())
+    assert summary.keys() == results.keys()
+    for symbol, row in summary.items():
+        assert row["ending_balance"] == pytest.approx(results[symbol]["ending_balance"])
+        assert row["orders"] == orders[symbol]
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"trades", "orders", "stop_losses", "balances", "summary"}

@@ -131,9 +131,8 @@ def summary(bal: DataFrame, trade_table: DataFrame, keys: list[str],
 
 def _run_and_write(spark: SparkSession, sig: DataFrame, output_path: str, chunk: int,
                    write_stops: bool) -> DataFrame:
-    trade_table = _trades(sig)
     trade_path = f"{output_path}/trades"
-    trade_table.write.mode("errorifexists").parquet(trade_path)
+    S.trades(sig, KEY, F.lit(STOP_PCT)).write.mode("errorifexists").parquet(trade_path)
     trade_table = spark.read.parquet(trade_path)
     S.orders(trade_table, KEY, F.lit(SIZE)).write.mode("errorifexists").parquet(
         f"{output_path}/orders")
@@ -141,7 +140,7 @@ def _run_and_write(spark: SparkSession, sig: DataFrame, output_path: str, chunk:
         S.stop_losses(trade_table, KEY).write.mode("errorifexists").parquet(
             f"{output_path}/stop_losses")
     bal_path = f"{output_path}/balances"
-    _balances(sig, trade_table, chunk).write.mode("errorifexists").parquet(bal_path)
+    S.balances(sig, trade_table, KEY, F.lit(SIZE), F.lit(INITIAL), chunk).write.mode("errorifexists").parquet(bal_path)
     bal = spark.read.parquet(bal_path)
     summary_path = f"{output_path}/summary"
     summary(bal, trade_table, KEY, chunk).write.mode("errorifexists").parquet(summary_path)
@@ -189,10 +188,10 @@ def _grid_parameters(spark: SparkSession, root: str) -> dict[int, list[tuple[int
     return dict(groups)
 
 
-def grid_balances(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Signals-to-balances for every active setting and applicable symbol.
+def grid_trades(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Signals and trades of every active setting and applicable symbol.
 
-    Returns ``(balances, trades)`` keyed by ``strategy_id, symbol``.  Clean
+    Returns ``(signals, trades)`` keyed by ``strategy_id, symbol``.  Clean
     prints are bucketed into every bar length in one aggregation (each print
     counted once per bar length), the close-above-SMA signals of every SMA
     length are computed in one trailing pass per bar series, and each bar is
@@ -222,7 +221,12 @@ def grid_balances(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
               .join(settings, "strategy_id")
               .where(F.col("_only").isNull() | (F.col("_only") == F.col("symbol"))))
     sig = materialize(S.pick_variant(spread, GRID_KEY, F.col("sma_rows"), lengths, series.DAY))
-    t = materialize(S.trades(sig, GRID_KEY, F.col("stop_pct")))
+    return sig, materialize(S.trades(sig, GRID_KEY, F.col("stop_pct")))
+
+
+def grid_balances(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """``(balances, trades)`` of every active setting and applicable symbol."""
+    sig, t = grid_trades(spark, root)
     bal = materialize(S.balances(sig, t, GRID_KEY, F.col("size"), F.col("initial_balance"),
                                  series.DAY))
     return bal, t
@@ -238,7 +242,7 @@ def strategy_grid(spark: SparkSession, root: str) -> DataFrame:
 def strategy_grid_trades(spark: SparkSession, root: str) -> DataFrame:
     """Every round trip of every active setting and instrument it applies to:
     entry, exit, how it ended and profit at the setting's size."""
-    _, trade_table = grid_balances(spark, root)
+    _, trade_table = grid_trades(spark, root)
     size = read_table(spark, root, "strategies").select("strategy_id", "size")
     pnl = (F.col("exit_price") - F.col("entry_price")) * F.col("size")
     return (trade_table.join(size, "strategy_id")
