@@ -30,6 +30,7 @@ CASES = [
     ("bars_resample", B.bars_resample, B.HOURLY_FROM_MINUTES_SQL),
     ("bar_gaps", B.bar_gaps, B.MISSING_MINUTES_SQL),
     ("bar_gap_fill", B.bar_gap_fill, B.FILLED_MINUTES_SQL),
+    ("bar_session_coverage", B.bar_session_coverage, B.SESSION_COVERAGE_SQL),
     ("instrument_sma", B.instrument_sma, B.INSTRUMENT_WINDOW_SMA_SQL),
     ("named_indicators", B.named_indicators, B.INSTRUMENT_WINDOW_INDICATORS_SQL),
     ("trailing_indicators", B.trailing_indicators, B.TRAILING_BAR_INDICATORS_SQL),
@@ -72,7 +73,11 @@ STORES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, store, name, query, sql):
     root = os.path.join(data_dir(), store)
-    actual = query(spark, root).toPandas()
-    expected = duck_for(root).execute(sql).fetchdf()
+    table = query(spark, root).toArrow()
+    actual, duck = table.to_pandas(), duck_for(root)
+    expected = duck.execute(sql).fetchdf()
     assert list(actual.columns) == list(expected.columns)
     assert_frames_match(actual, expected)
+    # pandas shows NULL and NaN alike, so NULLs are counted before the conversion
+    missing = ", ".join(f'count(*) - count("{c}")' for c in table.column_names)
+    assert tuple(c.null_count for c in table.columns) == duck.execute(f"SELECT {missing} FROM ({sql})").fetchone()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions import series
+from tickframe.session import materialize
 
 BAR_COLUMNS = ["symbol", "bar_start", "open", "high", "low", "close", "volume", "trades",
                "revision", "received_at"]
@@ -133,3 +134,26 @@ def fill_gaps(bars: DataFrame, chunk_seconds: int = series.DAY) -> DataFrame:
         F.when(filled, F.lit(0.0)).otherwise(F.col("volume")).alias("volume"),
         F.when(filled, F.lit(0)).otherwise(F.col("trades")).cast("int").alias("trades"),
         filled.alias("filled"))
+
+
+def session_coverage(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Share of each day's session minutes that have a bar, per instrument.
+
+    Crypto pairs trade around the clock, everything else from 14:30 to 21:00 UTC
+    on weekdays.  Days run from the first to the last bar of any symbol, so an
+    instrument without bars has days with none covered.  Bars are counted per
+    symbol and day first; only these counts meet the instruments.
+    """
+    on_minute = F.col("bar_start") == F.date_trunc("minute", "bar_start")
+    minute_of_day = F.hour("bar_start") * 60 + F.minute("bar_start")
+    in_session = on_minute & minute_of_day.between(14 * 60 + 30, 21 * 60 - 1)
+    counts = materialize(bars.groupBy("symbol", F.to_date("bar_start").alias("day")).agg(
+        F.count(F.when(on_minute, 1)).alias("_all_day"), F.count(F.when(in_session, 1)).alias("_in_session")))
+    first, last = (F.lit(d).cast("date") for d in counts.agg(F.min("day"), F.max("day")).first())
+    crypto = F.col("asset_class") == "crypto"
+    days = instruments.select("instrument_id", "symbol", "asset_class", F.explode(F.sequence(first, last)).alias("day"))
+    covered = F.coalesce(F.when(crypto, F.col("_all_day")).otherwise(F.col("_in_session")), F.lit(0))
+    return (days.where(crypto | F.weekday("day").between(0, 4)).join(counts, ["symbol", "day"], "left")
+            .select("instrument_id", "symbol", "day", F.when(crypto, 1440).otherwise(390).cast("long").alias("expected"),
+                    covered.cast("long").alias("covered"))
+            .withColumn("coverage", F.col("covered") / F.col("expected")))

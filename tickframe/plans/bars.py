@@ -59,6 +59,11 @@ def bar_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return B.fill_gaps(clean(spark, root))
 
 
+def bar_session_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each instrument's session minutes with a clean bar, per day."""
+    return B.session_coverage(clean(spark, root), read_table(spark, root, "instruments"))
+
+
 def _windowed(spark: SparkSession, root: str, indicators: dict) -> DataFrame:
     c = clean(spark, root).withColumn("_t", F.unix_seconds("bar_start"))
     out = W.window_indicators(c, indicators, time_col="_t", by=("symbol",), panes=False)
@@ -225,6 +230,21 @@ FROM (SELECT symbol, CAST(epoch(bar_start) AS BIGINT) AS t, close, high, low, vo
       FROM ({CLEAN_BARS_SQL})), range(6) r(k)
 """
 
+SESSION_COVERAGE_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+days AS (SELECT unnest(generate_series(CAST(CAST(min(bar_start) AS DATE) AS TIMESTAMP),
+                                       CAST(CAST(max(bar_start) AS DATE) AS TIMESTAMP), INTERVAL 1 DAY)) AS day FROM clean),
+minutes AS (SELECT instrument_id, symbol, asset_class, day,
+                   unnest(generate_series(day, day + INTERVAL 1439 MINUTES, INTERVAL 1 MINUTE)) AS minute
+            FROM instruments, days)
+SELECT m.instrument_id, m.symbol, CAST(m.day AS DATE) AS day, count(*) AS expected,
+       count(c.symbol) AS covered, count(c.symbol) / count(*) AS coverage
+FROM minutes m LEFT JOIN clean c ON m.symbol = c.symbol AND m.minute = CAST(c.bar_start AS TIMESTAMP)
+WHERE m.asset_class = 'crypto' OR (isodow(m.day) <= 5 AND m.minute >= m.day + INTERVAL 870 MINUTES
+                                   AND m.minute < m.day + INTERVAL 1260 MINUTES)
+GROUP BY 1, 2, 3
+"""
+
 INSTRUMENT_WINDOW_SMA_SQL = f"""
 SELECT symbol, to_timestamp(ws) AS window_start, to_timestamp(max(t)) AS "timestamp",
        CAST(count(*) AS INTEGER) AS period, avg(close) AS sma
