@@ -61,6 +61,18 @@ def test_classifiers_on_held_out_documents(spark, prose, odd_documents):
     assert quality.with_quality(spark, docs.limit(0), field).count() == 0
 
 
+def test_words_that_only_toxic_documents_repeat(spark, prose):
+    """The insult is made up; clean documents have it once, or inside of words."""
+    rows = []
+    for i in range(400):
+        insults = [f"grunzl{end}" for end in ("ore", "pom", "ino")]
+        words = prose(40, i).split() + (insults if i % 4 == 0 else insults[:1] + ["be" + w for w in insults])
+        rows.append((i, " ".join(random.Random(i).sample(words, len(words))), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 300"))
+    assert ((model.scores([t for _, t, _ in rows[300:]]) >= .3) == [toxic for *_, toxic in rows[300:]]).all()
+
+
 def test_classifiers_without_labels_are_undecided(spark, odd_documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.mean_chances([b"x"], quality.fit_quality(odd_documents, labels)).tolist() == [.5]

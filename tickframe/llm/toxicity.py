@@ -7,14 +7,15 @@ for.  The likeliest path is found by the Viterbi algorithm under a language mode
 of letters, counted over the whole corpus.
 
 The text and its restored words are then searched for letter sequences that
-labelled toxic documents have far more often than others.
+labelled toxic documents have far more often than others.  How often a text has a
+sequence counts too: one that others have now and then may fill toxic ones.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -40,8 +41,12 @@ AROUND = ".,;:!?()[]{}\"'*#%&-_|$"
 MIXED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+(][^\w\s]*[^\W\d_]|\A[\d@$!|+(][^\W\d_]|[^\W\d_][.*_-][^\W\d_]")
 REPEAT = re.compile(r"([^\W\d_])\1\1")
 SPACED = re.compile(r"(?<!\S)[^\s.,;](?: [^\s.,;]){2,}(?!\S)")
-#: Lengths of the letter sequences that are searched for.
-SEQUENCES = (4, 5, 6)
+#: What isn't part of a word.
+BETWEEN = re.compile(r"[\W\d_]+")
+#: Lengths of the letter sequences that are searched for, with the space before a word.
+SEQUENCES = (4, 5, 6, 7)
+#: Having a sequence at least so many times is evidence of its own.
+TIMES = (1, 2, 3, 5)
 
 
 def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -122,36 +127,52 @@ class Restorer:
         return "".join(reversed(out))
 
     def plain(self, text: str) -> str:
-        """The lower-case text, followed by the restored form of every word that
-        looks disguised."""
+        """The lower-case words of the text, each after one space, followed by the
+        restored form of every word that looks disguised."""
         text = text.lower()
         odd = {w.strip(AROUND[:-1]) for w in set(text.split()) if not w.isalpha()}
         disguised = {w for w in odd if not w.isalpha() and MIXED.search(w)}
         if REPEAT.search(text):
             disguised |= {w.strip(AROUND) for w in set(text.split()) if REPEAT.search(w)}
         disguised |= {run.replace(" ", "") for run in SPACED.findall(text)}
-        return " ".join([text, *sorted(map(self.restore, disguised))])
+        return BETWEEN.sub(" ", " ".join(["", text, *sorted(map(self.restore, disguised))]))
+
+
+def automaton(letters: Iterable[str]) -> ahocorasick.Automaton | None:
+    """Finds all of the given sequences in one pass."""
+    found = ahocorasick.Automaton()
+    for sequence in letters:
+        found.add_word(sequence, sequence)
+    found.make_automaton()
+    return found if len(found) else None
+
+
+def reached(counts: Counter[str]) -> list[tuple[str, int]]:
+    """Every sequence with each of ``TIMES`` that its count reaches."""
+    return [(letters, times) for letters, n in counts.items() for times in TIMES if n >= times]
 
 
 @dataclass
 class ToxicityModel:
-    """Letter sequences and their weights; the last weight is the constant."""
+    """Letter sequences, each with the times that a text must have it, and their
+    weights; the last weight is the constant."""
 
     restorer: Restorer
-    sequences: list[str]
+    sequences: list[tuple[str, int]]
     weights: np.ndarray
 
     @cached_property
     def search(self) -> ahocorasick.Automaton | None:
-        found = ahocorasick.Automaton()
-        for number, letters in enumerate(self.sequences):
-            found.add_word(letters, number)
-        found.make_automaton()
-        return found if self.sequences else None
+        return automaton({letters for letters, _ in self.sequences})
+
+    @cached_property
+    def numbers(self) -> dict[tuple[str, int], int]:
+        return {sequence: number for number, sequence in enumerate(self.sequences)}
 
     def found(self, plain: str) -> list[int]:
-        """Numbers of the sequences that a text has."""
-        return list({number for _, number in self.search.iter(plain)}) if self.search else []
+        """Numbers of the sequences that a text has often enough."""
+        counts = Counter(letters for _, letters in self.search.iter(plain)) if self.search else Counter()
+        return [self.numbers[sequence] for sequence in reached(counts) if sequence in self.numbers]
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The chance that each text is toxic."""
@@ -159,18 +180,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.array(sums, np.float64) + self.weights[-1], -30, 30)))
 
 
-def sequences(plain: str) -> set[str]:
-    """The letter sequences in the words of a text."""
-    return {gram for n in SEQUENCES for gram in {plain[i:i + n] for i in range(len(plain) - n + 1)} if gram.isalpha()}
+def sequences(plain: str) -> Counter[str]:
+    """How often a text has each letter sequence, inside words or at their start."""
+    counts = Counter(plain[i:i + n] for n in SEQUENCES for i in range(len(plain) - n + 1))
+    return Counter({letters: n for letters, n in counts.items() if " " not in letters[1:]})
 
 
 def fit(texts: list[str], labels: np.ndarray, restorer: Restorer, prior: float = 10, least: float = 2.0,
         most: int = 1000) -> ToxicityModel:
     """Fit to texts labelled 1 (toxic) or 0.
 
-    A sequence is of use when it moves the odds of toxic by at least ``least``
-    nats, where ``prior`` documents at the usual odds are added to those that
-    have it.  The ``most`` telling ones are weighed together by a logistic
+    Having a sequence a number of times is of use when it moves the odds of toxic
+    by at least ``least`` nats, where ``prior`` documents at the usual odds are
+    added to those that have it so often.  The ``most`` telling ones are weighed together by a logistic
     regression.  Without texts of both kinds every score is 0.5.
     """
     model = ToxicityModel(restorer, [], np.zeros(1))
@@ -179,10 +201,11 @@ def fit(texts: list[str], labels: np.ndarray, restorer: Restorer, prior: float =
     plain = [restorer.plain(t) for t in texts]
     toxic, clean = Counter(), Counter()
     for i in np.flatnonzero(labels == 1):
-        toxic.update(sequences(plain[i]))
+        toxic.update(reached(sequences(plain[i])))
     toxic = {gram: n for gram, n in toxic.items() if n > 2}
+    search = automaton({letters for letters, _ in toxic})
     for i in np.flatnonzero(labels == 0):
-        clean.update(sequences(plain[i]) & toxic.keys())
+        clean.update(reached(Counter(letters for _, letters in search.iter(plain[i])) if search else Counter()))
     usual = labels.mean()
     share = {gram: (n + prior * usual) / (n + clean[gram] + prior) for gram, n in toxic.items()}
     telling = [(s, gram) for gram, s in share.items() if np.log(s / (1 - s)) - np.log(usual / (1 - usual)) > least]
