@@ -17,6 +17,10 @@ from tickframe.llm.queries import ACCEPTED, END_ID, SEQUENCE_TOKENS, table, word
 from tickframe.session import checkpoint_root, fresh_dir
 
 
+#: Passages of so many words are removed where they repeat.
+PASSAGE_WORDS = 51
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't toxic."""
     model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
@@ -39,10 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once.  A character
-    that lost some of its bytes goes whole; a document that lost all its text is
+    """Documents without the passages of over 50 words, or of 400 bytes where words
+    are long, that occur more than once.  A character that lost some of its bytes goes whole; a document that lost all its text is
     dropped."""
-    rest = repeats.without_repeats(docs, into="_repeats")
+    rest = repeats.without_repeats(docs, into="_repeats", words=PASSAGE_WORDS)
     text = F.when(F.col("_repeats.n_removed") == 0, F.col("text")).otherwise(whole_characters(F.col("_repeats.kept")))
     return (rest.where("_repeats.n_removed = 0 or _repeats.n_removed < _repeats.n_bytes").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))

@@ -44,6 +44,26 @@ def test_repeated_passages_match_counting_all_strings(spark, prose, odd_document
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_many_short_words(spark):
+    """Passages are made up: 51 words in fewer than 400 bytes, and 50 words."""
+    def words(n, seed):
+        return " ".join(f"{seed}{chr(97 + i % 26)}{i}" for i in range(n))
+    long, short = words(51, "p"), words(50, "q")
+    texts = [f"{words(20, 'a')} {long}\n{words(9, 'b')}", f"{words(7, 'c')} {long.replace(' ', '  ')}", f"{words(30, 'd')} {short} end",
+             f"{words(3, 'e')} {short}", long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: bytes(r["repeats"]["kept"]).decode() for r in repeats.without_repeats(docs, words=51).collect()}
+    assert len(long) < 400 and got == {0: f"{words(20, 'a')} {words(9, 'b')}", 1: f"{words(7, 'c')} ", 2: texts[2], 3: texts[3], 4: ""}
+    assert [r["repeats"]["n_removed"] for r in repeats.without_repeats(docs).collect()] == [0] * 5
+
+
+@pytest.mark.parametrize("length", [24, 90])
+def test_short_passages_match_counting_all_strings(spark, prose, length):
+    texts = [prose(9 + i, i) + prose(30, 50)[i:60 + 9 * i] + prose(5, 90 + i) for i in range(9)]
+    rows = repeats.without_repeats(spark.createDataFrame([(t,) for t in texts], "text string"), length=length).collect()
+    assert [bytes(r["repeats"]["kept"]) for r in rows] == plainly_kept([r["text"].encode() for r in rows], length)
+
+
 def test_suffix_arrays_stay_few_and_miss_nothing():
     rng = np.random.default_rng(5)
     values = rng.integers(300, size=900)

@@ -1,7 +1,9 @@
 """Removal of long passages that occur more than once in a corpus.
 
 A byte goes when it is covered by a string of ``length`` bytes that also starts
-somewhere else, in the same text or in another.
+somewhere else, in the same text or in another.  Passages can be measured in words
+too; then the same search runs over texts in which each word is a digest of eight
+bytes.
 
 Comparing every suffix of a corpus with every other isn't needed.  Each window
 of ``length`` bytes has an anchor, the place of the smallest hash in its first
@@ -31,13 +33,17 @@ from pyspark.sql import functions as F
 from tickframe.llm.batches import short_batches
 from tickframe.session import materialize
 
-#: A window's anchor lies within this many bytes from its start.
-REACH = 256
 #: Bytes of text that are worked on at once.
 CHUNK = 1 << 21
 UNIT = "key long, unit_one long, unit_two long, one long, two long, place long"
 
 
+def reach_of(length: int) -> int:
+    """A window's anchor lies within so many bytes from its start: a power of two
+    that leaves at least a third of the window behind it."""
+    return min(512, 1 << (2 * length // 3).bit_length() - 1)
+
+
 def anchored_units(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(first, last, anchor)``: runs of window starts that share an anchor."""
     windows = len(text) - length + 1
@@ -46,8 +52,8 @@ def anchored_units(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     eights = np.ndarray(len(text) - 7, "<u8", np.ascontiguousarray(text), strides=(1,))
     least = (eights * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF00000000)
     least |= np.arange(len(least), dtype=np.uint64)
-    step = 1
-    while step < REACH:
+    step, reach = 1, reach_of(length)
+    while step < reach:
         least = np.minimum(least[:-step], least[step:])
         step *= 2
     anchors = (least[:windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -56,9 +62,10 @@ def anchored_units(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _units(texts: DataFrame, length: int) -> DataFrame:
-    """One row for each unit of each text: a digest of the ``length - REACH + 1``
-    bytes after its anchor, which all its windows hold; a digest of all its
-    bytes; and its place, made of first start, anchor and last start."""
+    """One row for each unit of each text: a digest of the bytes after its
+    anchor that all its windows hold; a digest of all its bytes; and its place,
+    made of first start, anchor and last start."""
+    held = length - reach_of(length) + 1
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,7 +75,7 @@ def _units(texts: DataFrame, length: int) -> DataFrame:
                 for at in range(0, len(text) - length + 1, CHUNK):
                     view = memoryview(text)[at:at + CHUNK + length - 1]
                     for first, last, anchor in zip(*(x.tolist() for x in anchored_units(whole[at:at + len(view)], length)), strict=True):
-                        key = xxhash.xxh3_64_intdigest(view[anchor:anchor + length - REACH + 1])
+                        key = xxhash.xxh3_64_intdigest(view[anchor:anchor + held])
                         unit = xxhash.xxh3_128_intdigest(view[first:last + length])
                         rows.append((key, unit >> 64, unit & 0xFFFFFFFFFFFFFFFF, one & 0xFFFFFFFFFFFFFFFF, two & 0xFFFFFFFFFFFFFFFF,
                                      at + first << 20 | anchor - first << 10 | last - first))
@@ -117,22 +124,24 @@ class SuffixArrays:
         return np.unique(np.concatenate(found))
 
 
-def suffix_keys(text: np.ndarray, length: int) -> np.ndarray:
-    """For every window of ``text``, its first eight bytes and a digest of it all.
-
-    The digest is a polynomial in wrapping arithmetic, taken for all windows
-    from running sums.
-    """
+def digests(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Digests of many parts of a text: polynomials in wrapping arithmetic, taken
+    from running sums."""
     letters = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64)
     base = np.uint64(0xD1342543DE82EF95)
     inverse = np.uint64(pow(int(base), -1, 1 << 64))
     n = len(text)
     down, up = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, b)])) for b in (inverse, base))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[text] * down[:n])])
-    windows = n - length + 1
+    return (sums[ends] - sums[starts]) * up[starts]
+
+
+def suffix_keys(text: np.ndarray, length: int) -> np.ndarray:
+    """For every window of ``text``, its first eight bytes and a digest of it all."""
+    windows = len(text) - length + 1
     keys = np.zeros((windows, 17), np.uint8)
     keys[:, :8] = np.lib.stride_tricks.sliding_window_view(text, 8)[:windows]
-    keys[:, 8:16] = ((sums[length:] - sums[:windows]) * up[:windows]).astype(">u8").view(np.uint8).reshape(-1, 8)
+    keys[:, 8:16] = digests(text, np.arange(windows), np.arange(length, len(text) + 1)).astype(">u8").view(np.uint8).reshape(-1, 8)
     keys[:, 16] = 1  # a last byte that isn't zero keeps all others in comparisons
     return keys.view("S17").ravel()
 
@@ -177,6 +186,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, group_rows: int = 20_000
     windows that start at different distances from it are compared apart.
     """
     short_batches(texts.sparkSession)
+    reach = reach_of(length)
     units = _units(texts, length)
     busy = units.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     live = materialize(units.join(busy, "key"))
@@ -189,7 +199,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, group_rows: int = 20_000
 
     mixed = distinct.groupBy("key").agg(F.count("*").alias("units")).where("units > 1")
     wanted = distinct.join(mixed, "key").select(
-        "key", "at.*", F.least(F.ceil(F.col("units") / group_rows), F.lit(REACH)).alias("parts"))
+        "key", "at.*", F.least(F.ceil(F.col("units") / group_rows), F.lit(reach)).alias("parts"))
     by_text = wanted.groupBy("one", "two").agg(
         F.collect_list("key").alias("keys"), F.collect_list("place").alias("places"), F.collect_list("parts").alias("parts"))
 
@@ -199,7 +209,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, group_rows: int = 20_000
                 rows = []
                 for key, place, parts in zip(*lists, strict=True):
                     begin, ahead, last = int(place) >> 20, int(place) >> 10 & 1023, int(place) & 1023
-                    width = -(-REACH // int(parts))  # distances from the anchor that stay together
+                    width = -(-reach // int(parts))  # distances from the anchor that stay together
                     near, far = ahead - last, ahead
                     for part in range(near // width, far // width + 1):
                         start = begin + ahead - min(far, part * width + width - 1)
@@ -213,29 +223,65 @@ def repeated_spans(texts: DataFrame, length: int = 400, group_rows: int = 20_000
     return whole.unionByName(ends)
 
 
-def without_repeats(docs: DataFrame, text: str = "text", length: int = 400, into: str = "repeats") -> DataFrame:
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end; white space is between them."""
+    inside = np.concatenate([[False], np.frombuffer(text, np.uint8) > 32, [False]])
+    return np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+
+
+def repeated_words(texts: DataFrame, words: int) -> DataFrame:
+    """Like ``repeated_spans`` for runs of ``words`` words, which may be set apart
+    by other white space; ``start`` and ``end`` are numbers of words."""
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(text=[digests(np.frombuffer(t, np.uint8), *word_bounds(t)).tobytes() for t in batch["text"]])
+
+    coded = texts.select("one", "two", "text").mapInPandas(code, "one long, two long, text binary")
+    whole = repeated_spans(materialize(coded.where(F.octet_length("text") >= 8 * words)), 8 * words).select(
+        "one", "two", F.expr("(start + 7) div 8").alias("start"), F.expr("end div 8").alias("end"))
+    return whole.where(F.col("end") - F.col("start") >= words)
+
+
+def without_repeats(docs: DataFrame, text: str = "text", length: int = 400, into: str = "repeats",
+                    words: int | None = None) -> DataFrame:
     """``docs`` with the struct ``into`` of ``n_bytes``, ``n_removed``,
     ``n_spans`` and ``kept``, the UTF-8 bytes of the text that aren't repeated.
 
     All occurrences of a repeated string go, also the first.  A null text counts
     as empty; a text shorter than ``length`` keeps all bytes; of equal longer
-    texts and repeated rows nothing is kept.  A column named ``into`` is
-    replaced, and other columns stay as they are.
+    texts and repeated rows nothing is kept.  With ``words``, repeated runs of so
+    many words go too, however short they are, with the white space after them.
+    A column named ``into`` is replaced, and other columns stay as they are.
     """
     content = F.coalesce(F.col(text).cast("binary"), F.lit(bytearray()))
     one, two = F.xxhash64(content), F.xxhash64(F.lit(1), content)
-    texts = docs.where(F.octet_length(text) >= length).select(one.alias("one"), two.alias("two"), content.alias("text"))
-    spans = materialize(repeated_spans(texts, length).groupBy("one", "two").agg(
-        F.collect_set(F.shiftleft("start", 32).bitwiseOR(F.col("end"))).alias("_spans")))
+    least = length if words is None else min(length, 2 * words - 1)
+    texts = docs.where(F.octet_length(text) >= least).select(one.alias("one"), two.alias("two"), content.alias("text"))
+    found = repeated_spans(texts.where(F.octet_length("text") >= length), length).withColumn("by_word", F.lit(False))
+    if words is not None:
+        found = found.unionByName(repeated_words(texts, words).withColumn("by_word", F.lit(True)))
+    span = F.shiftleft("start", 32).bitwiseOR(F.col("end"))
+    spans = materialize(found.groupBy("one", "two").agg(
+        F.collect_set(F.when(~F.col("by_word"), span)).alias("_spans"), F.collect_set(F.when(F.col("by_word"), span)).alias("_runs")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def keep(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_kept(*row) for row in zip(texts, spans, strict=True)],
+    def keep(texts: pd.Series, spans: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_kept(text, _with_runs(text, *found)) for text, *found in zip(texts, spans, runs, strict=True)],
                             columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = docs.withColumns({"_one": one, "_two": two}).join(
         spans.withColumnsRenamed({"one": "_one", "two": "_two"}), ["_one", "_two"], "left")
-    return marked.withColumn(into, keep(content, "_spans")).drop("_one", "_two", "_spans")
+    return marked.withColumn(into, keep(content, "_spans", "_runs")).drop("_one", "_two", "_spans", "_runs")
+
+
+def _with_runs(text: bytes, spans: np.ndarray | None, runs: np.ndarray | None) -> np.ndarray | None:
+    """Spans of bytes, with those of runs of words up to the next word."""
+    if runs is None or not len(runs):
+        return spans
+    starts = np.append(word_bounds(text)[0], len(text))
+    starts[0] = 0
+    return np.concatenate([spans, starts[runs >> 32] << 32 | starts[runs & 0xFFFFFFFF]]).astype(np.int64)
 
 
 def _kept(text: bytes, spans: np.ndarray | None) -> tuple[int, int, int, bytes]:
