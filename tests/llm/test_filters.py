@@ -61,6 +61,17 @@ def test_classifiers_on_held_out_documents(spark, prose, odd_documents):
     assert quality.with_quality(spark, docs.limit(0), field).count() == 0
 
 
+def test_common_disguises_are_restored(spark):
+    """Words and their disguises are made up for the test."""
+    words = ["idiot", "fool", "killjoy", "loser", "losers", "żółw", "дурак", "idioty"]
+    docs = spark.createDataFrame([(" ".join(words * 50),)], "text string")
+    restorer = toxicity.Restorer(*toxicity.letter_counts(docs))
+    for disguised, word in [("id10t", "idiot"), ("f00l", "fool"), ("ki11joy", "killjoy"), ("idio7", "idiot"), ("loser5", "losers"),
+                            ("iddiot", "idiot"), ("!diot", "idiot"), ("żó1w", "żółw"), ("дур@к", "дурак")]:
+        assert word in restorer.restore(disguised).split(), disguised
+    assert restorer.plain("(loser) fool!")[1].split() == ["loser", "fool"]
+
+
 def test_words_that_only_toxic_documents_repeat(spark, prose):
     """The insult is made up; clean documents have it once, or inside of words."""
     rows = []

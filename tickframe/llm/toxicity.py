@@ -28,18 +28,21 @@ from pyspark.sql import functions as F
 from tickframe.llm.batches import short_batches
 from tickframe.llm.labelled import fit_logistic, labelled_texts
 
-#: Letters that the language model tells apart; anything else ends a word.
-LETTERS = "".join(c for c in map(chr, range(0x61, 0x100)) if c.islower())
-#: Letters that digits and signs commonly stand for.
-DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-             "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
+#: So many of a corpus's letters are told apart by the language model; all rarer ones count as one.
+MOST_LETTERS = 150
+#: Letters that digits and signs commonly stand for, Latin ones and then others.
+DISGUISES = {"0": "o\u043e\u03bf", "1": "il\u0142", "3": "e\u0437", "4": "a\u0447", "5": "s", "7": "t", "8": "b\u0432", "9": "g",
+             "@": "a\u0430\u03b1", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
+#: Disguises that may also be punctuation before and after a word.
+BEFORE, AFTER = "(|", "!|"
 #: Costs in nats of a disguised letter and of dropping a repeated one.
 DISGUISED, REPEATED = 1.0, 1.0
-#: Punctuation around a word that is no part of it.
-AROUND = ".,;:!?()[]{}\"'*#%&-_|$"
+#: Other punctuation around a word.
+AROUND = ".,;:?)[]{}\"'*#%&-_"
 
-MIXED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+(][^\w\s]*[^\W\d_]|\A[\d@$!|+(][^\W\d_]|[^\W\d_][.*_-][^\W\d_]")
-REPEAT = re.compile(r"([^\W\d_])\1\1")
+LETTER, SIGN = r"[^\W\d_]", f"[{re.escape(''.join(DISGUISES))}]"
+#: Words that may be disguised: letters with signs among or beside them, set apart or repeated.
+ODD = re.compile(rf"(?s){LETTER}.*{SIGN}|{SIGN}.*{LETTER}|{LETTER}[.*_-]{LETTER}|({LETTER})\1")
 SPACED = re.compile(r"(?<!\S)[^\s.,;](?: [^\s.,;]){2,}(?!\S)")
 #: What isn't part of a word.
 BETWEEN = re.compile(r"[\W\d_]+")
@@ -49,40 +52,55 @@ SEQUENCES = (4, 5, 6, 7)
 TIMES = (1, 2, 3, 5)
 
 
-def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each letter follows each two others in all texts, as an array
-    of three dimensions; place 0 is the edge of a word.
+def _summed(docs: DataFrame, text: str, code: np.ndarray | None, size: int, width: int) -> pd.Series:
+    """How often each run of ``width`` characters occurs in all texts, where
+    ``code`` gives each character's place among ``size``.
 
-    A task adds up its own texts and passes on at most one row for each three
-    letters, so what reaches the driver is bounded by the alphabet.
+    A task adds up its own texts and passes on at most one row for each run, so
+    what reaches the driver is bounded by the alphabet.
     """
-    short_batches(docs.sparkSession)
-    size = len(LETTERS) + 1
-    code = np.zeros(257, np.int64)
-    code[[ord(c) for c in LETTERS]] = np.arange(1, size)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size ** 3, np.int64)
+        total = np.zeros(size ** width, np.int64)
         for batch in batches:
             texts = [t for t in batch["text"] if t]
             for at in range(0, len(texts), 200):
-                joined = "  ".join(["", *texts[at:at + 200], ""]).lower().encode("utf-32-le", "replace")
-                own = code[np.minimum(np.frombuffer(joined, "<u4"), 256)]
-                total += np.bincount((own[:-2] * size + own[1:-1]) * size + own[2:], minlength=size ** 3)
+                own = np.frombuffer("  ".join(["", *texts[at:at + 200], ""]).lower().encode("utf-32-le", "replace"), "<u4")
+                own = (own if code is None else code[own]).astype(np.int64)
+                runs = own[:len(own) - width + 1]
+                for k in range(1, width):
+                    runs = runs * size + own[k:len(own) - width + 1 + k]
+                total += np.bincount(runs, minlength=len(total))
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"letters": seen, "n": total[seen]})
+        yield pd.DataFrame({"run": seen, "n": total[seen]})
+
+    return docs.select(F.col(text).alias("text")).mapInPandas(count, "run long, n long").groupBy("run").agg(
+        F.sum("n").alias("n")).toPandas().set_index("run")["n"]
 
+
+def letter_counts(docs: DataFrame, text: str = "text") -> tuple[str, np.ndarray]:
+    """The commonest letters of all texts, and how often each follows each two
+    others, as an array of three dimensions.  Place 0 is the edge of a word, and
+    the last place is any other letter."""
+    short_batches(docs.sparkSession)
+    seen = _summed(docs, text, None, 0x110000, 1)
+    seen = seen[[chr(c).isalpha() for c in seen.index]].reset_index().sort_values(["n", "run"], ascending=[False, True])["run"]
+    letters = "".join(map(chr, seen[:MOST_LETTERS]))
+    size = len(letters) + 2
+    code = np.zeros(0x110000, np.uint8)
+    code[seen.to_numpy(np.int64)] = size - 1
+    code[[ord(c) for c in letters]] = np.arange(1, size - 1)
+    found = _summed(docs, text, code, size, 3)
     counts = np.zeros(size ** 3)
-    found = docs.select(F.col(text).alias("text")).mapInPandas(count, "letters long, n long").groupBy(
-        "letters").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["letters"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
-    return counts.reshape(size, size, size)
+    counts[found.index.to_numpy(np.int64)] = found.to_numpy(np.float64)
+    return letters, counts.reshape(size, size, size)
 
 
 @dataclass
 class Restorer:
     """Turns disguised words back, given ``letter_counts``."""
 
+    letters: str
     counts: np.ndarray
     known: dict[str, str] = field(default_factory=dict)
 
@@ -92,29 +110,38 @@ class Restorer:
         one = self.counts.sum(axis=(0, 1)) + 1
         two = self.counts.sum(axis=0) + 5 * one / one.sum()
         three = self.counts + 5 * two / two.sum(axis=1, keepdims=True)
-        return -np.log(three / three.sum(axis=2, keepdims=True))
+        return -np.log(three / three.sum(axis=2, keepdims=True)).astype(np.float32)
+
+    @cached_property
+    def places(self) -> dict[str, int]:
+        return {letter: place for place, letter in enumerate(self.letters, 1)}
 
     def restore(self, word: str) -> str:
-        """The likeliest plain word behind a lower-case word."""
+        """The likeliest plain words behind a lower-case word, with and without its
+        repeated letters."""
         if (plain := self.known.get(word)) is None:
             if len(self.known) > 200_000:
                 self.known.clear()
-            plain = self.known[word] = self._decode(word)
+            bare = word.strip(AROUND)
+            repeats = any(a == b for a, b in zip(bare, bare[1:], strict=False) if a in DISGUISES)
+            forms = {self._decode(bare, True), *([self._decode(bare, False)] if repeats else [])} if ODD.search(bare) else {word}
+            plain = self.known[word] = " ".join(sorted(forms))
         return plain
 
-    def _decode(self, word: str) -> str:
+    def _decode(self, word: str, shorten: bool) -> str:
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
-        last = ""
-        for sign in word:
-            letters = [(sign, 0.0)] if sign in LETTERS else [(c, DISGUISED) for c in DISGUISES.get(sign, "")]
+        last, other = "", len(self.letters) + 1
+        for at, sign in enumerate(word):
+            letters = [(sign, 0.0)] if sign.isalpha() else [(c, DISGUISED) for c in DISGUISES.get(sign, "")]
             if not letters:
                 continue  # a separator
+            around = sign in BEFORE and not word[:at].strip(BEFORE) or sign in AFTER and not word[at:].strip(AFTER)
             after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, path) in paths.items():
-                steps = [((b, c), cost + more + self.costs[a, b, c], (path, letter))
-                         for letter, more in letters for c in (LETTERS.index(letter) + 1,)]
-                if sign == last:
-                    steps.append(((a, b), cost + REPEATED, path))
+                steps = [((b, c), cost + more + float(self.costs[a, b, c]), (path, letter))
+                         for letter, more in letters for c in (self.places.get(letter, other),)]
+                if around or shorten and sign == last:
+                    steps.append(((a, b), cost + (DISGUISED if around else REPEATED), path))
                 for state, total, way in steps:
                     if state not in after or total < after[state][0]:
                         after[state] = total, way
@@ -126,16 +153,12 @@ class Restorer:
             out.append(letter)
         return "".join(reversed(out))
 
-    def plain(self, text: str) -> str:
-        """The lower-case words of the text, each after one space, followed by the
-        restored form of every word that looks disguised."""
+    def plain(self, text: str) -> tuple[str, str]:
+        """The lower-case words of a text, each after one space, as they stand and
+        with disguised ones restored."""
         text = text.lower()
-        odd = {w.strip(AROUND[:-1]) for w in set(text.split()) if not w.isalpha()}
-        disguised = {w for w in odd if not w.isalpha() and MIXED.search(w)}
-        if REPEAT.search(text):
-            disguised |= {w.strip(AROUND) for w in set(text.split()) if REPEAT.search(w)}
-        disguised |= {run.replace(" ", "") for run in SPACED.findall(text)}
-        return BETWEEN.sub(" ", " ".join(["", text, *sorted(map(self.restore, disguised))]))
+        runs = [self._decode(run.replace(" ", ""), True) for run in SPACED.findall(text)]
+        return BETWEEN.sub(" ", " " + text), BETWEEN.sub(" ", " ".join(["", *map(self.restore, text.split()), *runs]))
 
 
 def automaton(letters: Iterable[str]) -> ahocorasick.Automaton | None:
@@ -147,6 +170,12 @@ def automaton(letters: Iterable[str]) -> ahocorasick.Automaton | None:
     return found if len(found) else None
 
 
+def occurrences(search: ahocorasick.Automaton | None, plain: tuple[str, str]) -> Counter[str]:
+    """How often each sequence occurs in a text as it stands or restored, whichever is more."""
+    as_is, restored = (Counter(letters for _, letters in search.iter(t)) if search else Counter() for t in plain)
+    return as_is | restored
+
+
 def reached(counts: Counter[str]) -> list[tuple[str, int]]:
     """Every sequence with each of ``TIMES`` that its count reaches."""
     return [(letters, times) for letters, n in counts.items() for times in TIMES if n >= times]
@@ -169,10 +198,9 @@ class ToxicityModel:
     def numbers(self) -> dict[tuple[str, int], int]:
         return {sequence: number for number, sequence in enumerate(self.sequences)}
 
-    def found(self, plain: str) -> list[int]:
+    def found(self, plain: tuple[str, str]) -> list[int]:
         """Numbers of the sequences that a text has often enough."""
-        counts = Counter(letters for _, letters in self.search.iter(plain)) if self.search else Counter()
-        return [self.numbers[sequence] for sequence in reached(counts) if sequence in self.numbers]
+        return [self.numbers[sequence] for sequence in reached(occurrences(self.search, plain)) if sequence in self.numbers]
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The chance that each text is toxic."""
@@ -201,11 +229,12 @@ def fit(texts: list[str], labels: np.ndarray, restorer: Restorer, prior: float =
     plain = [restorer.plain(t) for t in texts]
     toxic, clean = Counter(), Counter()
     for i in np.flatnonzero(labels == 1):
-        toxic.update(reached(sequences(plain[i])))
+        as_is, restored = map(sequences, plain[i])
+        toxic.update(reached(as_is | restored))
     toxic = {gram: n for gram, n in toxic.items() if n > 2}
     search = automaton({letters for letters, _ in toxic})
     for i in np.flatnonzero(labels == 0):
-        clean.update(reached(Counter(letters for _, letters in search.iter(plain[i])) if search else Counter()))
+        clean.update(reached(occurrences(search, plain[i])))
     usual = labels.mean()
     share = {gram: (n + prior * usual) / (n + clean[gram] + prior) for gram, n in toxic.items()}
     telling = [(s, gram) for gram, s in share.items() if np.log(s / (1 - s)) - np.log(usual / (1 - usual)) > least]
@@ -225,7 +254,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
     for part in (slice(60), slice(-60, None)):
         sample = sample[~sample["text"].map(lambda t, part=part: bytes(t)[part]).duplicated()]
     return fit([bytes(t).decode("utf-8", "replace") for t in sample["text"]], sample["label"].to_numpy(np.int64),
-               Restorer(letter_counts(docs, text)))
+               Restorer(*letter_counts(docs, text)))
 
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, model: ToxicityModel, text: str = "text",
