@@ -31,6 +31,16 @@ def test_aliases_take_over_decisions(spark):
     assert url_rules.judge_pages(table.limit(0), rules).count() == 0
 
 
+def test_rules_fit_link_targets_that_are_no_pages(spark):
+    refresh = "<meta http-equiv=refresh content='0; url={}'>"
+    pages = [(1, "http://a.org/", refresh.format("http://bad.net/x")), (2, "http://b.org/", "<link rel=canonical href=//www.bad.net/y/>"),
+             (3, "http://c.org/", refresh.format("http://bad.net/free/1")), (4, "http://d.org/", refresh.format("http://else.org/")),
+             (5, "http://e.org/", refresh.format("http://d.org/"))]
+    rules = spark.createDataFrame([("bad.net/", "block"), ("bad.net/free/", "allow")], "rule string, action string")
+    got = url_rules.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"} and len(got) == 5
+
+
 def labelled_documents(prose):
     """Made-up documents: a fifth shouts, and a fifth has an insult in it."""
     rng, rows = random.Random(6), []

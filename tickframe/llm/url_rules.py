@@ -4,7 +4,7 @@ A rule names a host with its subdomains and the start of a path, such as
 ``example.com/shop/``.  Pages that no rule fits take the decision of the pages
 that they are aliases of: addresses that differ only in what servers ignore,
 and addresses joined by redirects and canonical links, directly or through
-others.
+others.  Rules also fit the targets of links that aren't pages themselves.
 """
 
 from __future__ import annotations
@@ -54,6 +54,11 @@ def link_target(url: Column, target: Column) -> Column:
             .when(target != "", F.concat(site, F.regexp_replace(path_of(url), r"[^/]*\z", ""), target)))
 
 
+def located(url: Column) -> Column:
+    """An address's host and path, and the address without what servers ignore."""
+    return F.struct(host_of(url).alias("host"), path_of(url).alias("path"), plain_address(url).alias("address"))
+
+
 def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """``(host, path, rule, action)`` for the addresses that a rule fits, with
     the longest such rule; of two actions for one rule, allow wins.
@@ -87,15 +92,17 @@ def judge_pages(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", ur
     seen = materialize(pages.select(
         F.col(page_id).alias("page_id"), host_of(address).alias("host"), path_of(address).alias("path"),
         plain_address(address).alias("address"),
-        F.array(*(plain_address(link_target(address, F.regexp_extract(html, pattern, 1)))
+        F.array(*(located(link_target(address, F.regexp_extract(html, pattern, 1)))
                   for pattern in (CANONICAL, REDIRECT))).alias("targets")))
     ruled = fitting_rules(seen.select("host", "path").where("host != ''").distinct(), rules)
     judged = materialize(seen.join(ruled, ["host", "path"], "left"))
-    links = judged.select(F.col("address").alias("a"), F.explode("targets").alias("b"))
+    links = judged.select(F.col("address").alias("a"), F.explode("targets.address").alias("b"))
     joined = connected_components(links).withColumnRenamed("node", "address")
-    decided = judged.where("action is not null").groupBy("address").agg(
+    targets = judged.where("address is not null").select(F.inline("targets")).where("address is not null").distinct()
+    fitted = targets.join(fitting_rules(targets.select("host", "path").distinct(), rules), ["host", "path"])
+    decided = judged.where("action is not null").select("address", "action").union(fitted.select("address", "action")).groupBy("address").agg(
         F.bool_or(F.col("action") == "allow").alias("allowed"))
-    groups = judged.select("address").where("address is not null").distinct().join(joined, "address", "left").select(
+    groups = judged.select("address").union(targets.select("address")).where("address is not null").distinct().join(joined, "address", "left").select(
         "address", F.coalesce("component", "address").alias("component"))
     settled = groups.join(decided, "address").groupBy("component").agg(F.bool_or("allowed").alias("allowed"))
     by_alias = groups.join(settled, "component").select("address", "allowed")
