@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -71,6 +72,15 @@ def test_classifiers_on_held_out_documents(spark, prose, odd_documents):
     assert quality.with_quality(spark, docs.limit(0), field).count() == 0
 
 
+def test_only_whole_copies_with_one_label_count_once(prose):
+    head, foot = prose(12, 1), prose(12, 2)
+    texts = [f"{head} {prose(80, 10 + i)} {foot}" for i in range(5)]
+    rows = [(t, 0) for t in texts] + [(texts[0], 1), (texts[0], 0), (texts[1].replace("tavin", "other", 1), 0), ("", 0), ("", 0)]
+    sample = pd.DataFrame([(t.encode(), label) for t, label in rows], columns=["text", "label"])
+    assert toxicity.without_copies(sample).index.tolist() == [0, 1, 2, 3, 4, 5, 8]
+    assert toxicity.without_copies(sample[:0]).empty
+
+
 def test_common_disguises_are_restored(spark):
     """Words and their disguises are made up for the test."""
     words = ["idiot", "fool", "killjoy", "loser", "losers", "żółw", "дурак", "idioty"]

@@ -246,13 +246,37 @@ def fit(texts: list[str], labels: np.ndarray, restorer: Restorer, prior: float =
     return model
 
 
+def sketch(text: bytes, size: int = 64) -> np.ndarray:
+    """The least of each of ``size`` hashes over all strings of eight bytes.  The
+    share of places where two texts agree is about that of their common strings."""
+    padded = np.frombuffer(text.ljust(8), np.uint8)
+    mixed = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019)
+    mixed ^= mixed >> np.uint64(32)
+    odd = np.random.default_rng(3).integers(1 << 63, size=size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return np.array([(mixed * factor).min() for factor in odd])
+
+
+def without_copies(sample: pd.DataFrame) -> pd.DataFrame:
+    """The first of each group of texts that share over half of their strings and
+    have the same label."""
+    if sample.empty:
+        return sample
+    sketches = np.array([sketch(bytes(t)) for t in sample["text"]], np.uint64).reshape(len(sample), -1)
+    chosen = np.zeros(len(sample), bool)
+    for label in sample["label"].unique():
+        kept, n = np.zeros_like(sketches), 0
+        for row in np.flatnonzero(sample["label"] == label):
+            if not n or (kept[:n] == sketches[row]).mean(axis=1).max() <= .5:
+                kept[n], n, chosen[row] = sketches[row], n + 1, True
+    return sample[chosen]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 6000,
                  doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Count letters over all of ``docs`` and fit to at most ``most`` of those
-    that are labelled.  Copies, also with changed words inside, count once."""
-    sample = labelled_texts(docs, labels, label, most, doc_id, text)
-    for part in (slice(60), slice(-60, None)):
-        sample = sample[~sample["text"].map(lambda t, part=part: bytes(t)[part]).duplicated()]
+    that are labelled.  Copies with the same label, also with changed words inside,
+    count once."""
+    sample = without_copies(labelled_texts(docs, labels, label, most, doc_id, text))
     return fit([bytes(t).decode("utf-8", "replace") for t in sample["text"]], sample["label"].to_numpy(np.int64),
                Restorer(*letter_counts(docs, text)))
 
