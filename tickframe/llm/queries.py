@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, html_text, packing, quality, repeats, simhash, toxicity, url_rules, vectors
+from tickframe.llm import alignment, bpe, html_text, packing, quality, repeats, secret_scan, simhash, toxicity, url_rules, vectors
 from tickframe.llm.labelled import outside_fold
 
 #: Rules for pages: the longest that fits decides.
@@ -89,3 +89,29 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels.where(train))
     scored = toxicity.with_toxicity(spark, docs.select("doc_id", "text"), model, into="score")
     return scored.select("doc_id", (~train).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def align_vocabularies(folder: str) -> tuple[str, bytes]:
+    """The two vocabularies that are compared: ranks of byte sequences and a piece model."""
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), encoding="ascii") as ranks, open(
+            os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        return ranks.read(), model.read()
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers cut every document, with digests of the groups."""
+    docs = table(spark, root, "documents")
+    return alignment.align_tokenizers(docs, *align_vocabularies(os.environ["TOKENIZER_DIR"]), digest=True).withColumnRenamed(
+        "groups", "groups_sha256")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document has secrets, and how many of each known form."""
+    found = secret_scan.with_secrets(table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    forms = F.filter("secrets", lambda s: s["kind"] != secret_scan.NAMED)
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.expr(f"size(filter(secrets.kind, kind -> kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind, *_ in secret_scan.FORMS]
+    return found.select("doc_id", *counts, F.sha2(spans(forms), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
