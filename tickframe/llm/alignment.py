@@ -18,7 +18,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,19 +34,13 @@ from tickframe.session import fresh_dir
 #: How byte-level vocabularies split a text into words before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block.
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 #: Token ids that a task remembers in windows before it starts anew.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_500_000
 #: Ids of both tokenizers are below this.
 IDS = 1 << 20
 
 
-def aligned_groups(one: list[int], two: list[int], sizes: tuple[list[int], list[int]]) -> list[tuple[int, int]]:
-    """How many tokens of each side end at or before each byte where both end."""
-    ends = dict(zip(accumulate(sizes[0]), range(1, len(one) + 1), strict=True))
-    return [(ends[end], j) for j, end in enumerate(accumulate(sizes[1]), 1) if end in ends]
-
-
 class Aligner:
     """Aligns a byte-level vocabulary, given as the text of a rank file, with a
     piece model that writes spaces as U+2581 and unknown bytes as ``<0xHH>``."""
@@ -61,15 +55,17 @@ class Aligner:
         piece = self.pieces.id_to_piece
         self.bytes = spelled, [bytes([int(piece(i)[3:5], 16)]) if self.pieces.is_byte(i) else piece(i).replace("▁", " ").encode()
                                for i in range(self.pieces.get_piece_size())]
-        self.sizes = tuple(np.array(list(map(len, side)), np.int64) for side in self.bytes)
+        self.lengths = tuple(list(map(len, side)) for side in self.bytes)
+        self.sizes = tuple(np.array(side, np.int64) for side in self.lengths)
+        self.names = list(map(str, range(max(map(len, self.bytes)))))
         self.spaced = tuple(np.array([token.startswith(b" ") for token in side]) for side in self.bytes)
         self.forget()
 
     def forget(self) -> None:
         """Drop all remembered windows."""
-        self.windows: dict[tuple[bytes, bytes], int] = {}
+        self.windows: dict[tuple[tuple, tuple], int] = {}
         self.texts: list[str] = []
-        self.links: list[list[int]] = []
+        self.links: list[tuple[int, ...]] = []
         self.held = 0
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
@@ -81,17 +77,24 @@ class Aligner:
                 return ids
         return [], []
 
-    def window(self, one: bytes, two: bytes) -> int:
-        """The number of a window, which is aligned when it is new."""
-        if (number := self.windows.get((one, two))) is None:
-            ids = [np.frombuffer(side, np.int32) for side in (one, two)]
-            a, b = (side.tolist() for side in ids)
-            cuts = aligned_groups(a, b, tuple(size[own].tolist() for size, own in zip(self.sizes, ids, strict=True)))
-            groups = [f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in zip([(0, 0), *cuts], cuts, strict=False)]
-            number = self.windows[one, two] = len(self.texts)
-            self.texts.append(";".join(groups))
-            self.links.append([a[i - 1] * IDS + b[j - 1] for i, j in cuts])
-            self.held += len(a) + len(b)
+    def learn(self, one: tuple[int, ...], two: tuple[int, ...]) -> int:
+        """Align a window that is new, and number it."""
+        groups, links = [], []
+        i = j = m = end = reached = 0
+        (sizes_a, sizes_b), name = self.lengths, self.names.__getitem__
+        for k, a in enumerate(one, 1):
+            end += sizes_a[a]
+            while reached < end:
+                reached += sizes_b[two[m]]
+                m += 1
+            if reached == end:
+                groups.append(f"{','.join(map(name, one[i:k]))}|{','.join(map(name, two[j:m]))}")
+                links.append(a * IDS + two[m - 1])
+                i, j = k, m
+        number = self.windows[one, two] = len(self.texts)
+        self.texts.append(";".join(groups))
+        self.links.append(tuple(links))
+        self.held += len(one) + len(two)
         return number
 
     def align(self, one: list[int], two: list[int]) -> list[int]:
@@ -100,10 +103,19 @@ class Aligner:
             return []
         ids = np.array(one, np.int32), np.array(two, np.int32)
         starts = [np.cumsum(size[own]) - size[own] for size, own in zip(self.sizes, ids, strict=True)]
-        anchors = np.intersect1d(*(at[spaced[own]] for at, spaced, own in zip(starts, self.spaced, ids, strict=True)), assume_unique=True)
-        cuts = [(4 * np.append(np.searchsorted(at, anchors), len(own))).tolist() for at, own in zip(starts, ids, strict=True)]
-        a, b = (own.tobytes() for own in ids)
-        return [self.window(a[i:k], b[j:m]) for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:], strict=False)]
+        spaced = np.zeros(int(starts[0][-1]) + 1, bool)
+        spaced[starts[0][self.spaced[0][ids[0]]]] = True
+        also = starts[1][self.spaced[1][ids[1]]]
+        anchors = also[also < len(spaced)]
+        anchors = anchors[spaced[anchors]]
+        cuts = [[*np.searchsorted(at, anchors).tolist(), len(own)] for at, own in zip(starts, ids, strict=True)]
+        one, two, known = tuple(one), tuple(two), self.windows.get
+        windows = []
+        for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:], strict=False):
+            a, b = one[i:k], two[j:m]
+            number = known((a, b))
+            windows.append(self.learn(a, b) if number is None else number)
+        return windows
 
 
 @lru_cache(maxsize=1)
@@ -112,18 +124,32 @@ def aligner(ranks: str, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring values, so many at a time."""
+    return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(sizes)).astype(np.int64)])
+
+
 def _block(own: Aligner, number: int, ids: list, texts: list[str], digest: bool) -> dict:
-    """A block's texts, their links as places in its different links, and these."""
+    """A block's texts as places in its different windows, the links of these as
+    places in its different links, and how often each of these occurs."""
     if own.held > REMEMBERED:
         own.forget()
-    encoded = [own.encode(text) for text in texts]
-    windows = [own.align(*both) for both in encoded]
-    groups = [";".join(map(own.texts.__getitem__, w)) for w in windows]
-    links = [[link for number in w for link in own.links[number]] for w in windows]
-    pairs, place, times = np.unique(np.array([link for row in links for link in row], np.int64), return_inverse=True, return_counts=True)
-    return {"block": number, "ids": ids, "n_a": [len(a) for a, _ in encoded], "n_b": [len(b) for _, b in encoded],
-            "n_groups": list(map(len, links)), "groups": [hashlib.sha256(g.encode()).hexdigest() if g and digest else g for g in groups],
-            "links": place.astype(np.int32).tobytes(), "pairs": pairs, "times": times}
+    sizes, groups, windows = [], [], []
+    for text in texts:
+        one, two = own.encode(text)
+        found = own.align(one, two)
+        group = ";".join(map(own.texts.__getitem__, found))
+        groups.append(hashlib.sha256(group.encode()).hexdigest() if group and digest else group)
+        sizes.append((len(one), len(two), len(found)))
+        windows.append(np.array(found, np.int64))
+    different, place, times = np.unique(np.concatenate(windows), return_inverse=True, return_counts=True)
+    links = [own.links[window] for window in different]
+    n_links = np.fromiter(map(len, links), np.int64, len(links))
+    pairs, of = np.unique(np.fromiter(chain.from_iterable(links), np.int64), return_inverse=True)
+    n_a, n_b, n_windows = zip(*sizes, strict=True)
+    return {"block": number, "ids": ids, "n_a": n_a, "n_b": n_b, "n_windows": n_windows, "groups": groups,
+            "windows": place.astype(np.int32).tobytes(), "n_links": n_links.astype(np.int32).tobytes(), "links": of.astype(np.int32).tobytes(),
+            "pairs": pairs, "times": np.bincount(of, np.repeat(times, n_links), len(pairs)).astype(np.int64)}
 
 
 def align_tokenizers(docs: DataFrame, ranks: str, model: bytes, doc_id: str = "doc_id", text: str = "text",
@@ -162,8 +188,8 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: bytes, doc_id: str = "d
 
     path = f"{fresh_dir(spark, 'alignment')}/blocks"
     docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text")).mapInPandas(
-        align, "block long, ids array<string>, n_a array<long>, n_b array<long>, n_groups array<long>, groups array<string>, "
-               "links binary, pairs array<long>, times array<long>").write.parquet(path)
+        align, "block long, ids array<string>, n_a array<long>, n_b array<long>, n_windows array<long>, groups array<string>, "
+               "windows binary, n_links binary, links binary, pairs array<long>, times array<long>").write.parquet(path)
     blocks = spark.read.parquet(path)
 
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "of")).select(
@@ -176,11 +202,12 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: bytes, doc_id: str = "d
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                strength = np.asarray(row.strengths if row.strengths is not None else [], np.int64)[np.frombuffer(row.links, np.int32)]
-                ends = np.cumsum(row.n_groups)
-                sums = [np.diff(np.append(0, np.cumsum(own))[np.append(0, ends)]) for own in (strength & 1, strength >> 1)]
-                yield pd.DataFrame({"id": row.ids, "n_a": row.n_a, "n_b": row.n_b, "n_groups": row.n_groups, "n_links": row.n_groups,
-                                    "n_best": sums[0], "count_sum": sums[1], "groups": row.groups})
+                strengths = np.asarray(row.strengths if row.strengths is not None else [], np.int64)
+                links, n_links, windows = (np.frombuffer(part, np.int32) for part in (row.links, row.n_links, row.windows))
+                n, best, count = (_sums(_sums(of, n_links)[windows], row.n_windows) for of in (
+                    np.ones_like(links), strengths[links] & 1, strengths[links] >> 1))
+                yield pd.DataFrame({"id": row.ids, "n_a": row.n_a, "n_b": row.n_b, "n_groups": n, "n_links": n, "n_best": best,
+                                    "count_sum": count, "groups": row.groups})
 
     return blocks.drop("pairs", "times").join(back, "block", "left").mapInPandas(
         settle, "id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string").select(
