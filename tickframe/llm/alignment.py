@@ -18,7 +18,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,8 +35,8 @@ from tickframe.session import fresh_dir
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block.
 BLOCK = 2 << 20
-#: Token ids that a task remembers in windows before it starts anew.
-REMEMBERED = 1_500_000
+#: Windows that a task remembers before it starts anew.
+REMEMBERED = 250_000
 #: Ids of both tokenizers are below this.
 IDS = 1 << 20
 
@@ -55,67 +55,68 @@ class Aligner:
         piece = self.pieces.id_to_piece
         self.bytes = spelled, [bytes([int(piece(i)[3:5], 16)]) if self.pieces.is_byte(i) else piece(i).replace("▁", " ").encode()
                                for i in range(self.pieces.get_piece_size())]
-        self.lengths = tuple(list(map(len, side)) for side in self.bytes)
-        self.sizes = tuple(np.array(side, np.int64) for side in self.lengths)
-        self.names = list(map(str, range(max(map(len, self.bytes)))))
+        self.sizes = tuple(np.array(list(map(len, side)), np.int64) for side in self.bytes)
+        self.names = [f"{number}{mark}" for number in range(max(map(len, self.bytes))) for mark in ",|;"]
         self.spaced = tuple(np.array([token.startswith(b" ") for token in side]) for side in self.bytes)
         self.forget()
 
     def forget(self) -> None:
         """Drop all remembered windows."""
-        self.windows: dict[tuple[tuple, tuple], int] = {}
+        self.numbers: dict[bytes, int] = {}
         self.texts: list[str] = []
-        self.links: list[tuple[int, ...]] = []
-        self.held = 0
+        self.links, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)  # links of all windows; where each one's start
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """The ids of both sides, or none where one of them changes the text."""
+        """The ids of both sides, or none where the pieces change the text; byte
+        sequences never do."""
         if text:
-            ids = self.words.encode_ordinary(" " + text), self.pieces.encode(text)
-            whole = b" " + text.encode()
-            if all(b"".join(map(side.__getitem__, own)) == whole for side, own in zip(self.bytes, ids, strict=True)):
-                return ids
+            one, two = self.words.encode_ordinary(" " + text), self.pieces.encode(text)
+            if b"".join(map(self.bytes[1].__getitem__, two)) == b" " + text.encode():
+                return one, two
         return [], []
 
-    def learn(self, one: tuple[int, ...], two: tuple[int, ...]) -> int:
-        """Align a window that is new, and number it."""
-        groups, links = [], []
-        i = j = m = end = reached = 0
-        (sizes_a, sizes_b), name = self.lengths, self.names.__getitem__
-        for k, a in enumerate(one, 1):
-            end += sizes_a[a]
-            while reached < end:
-                reached += sizes_b[two[m]]
-                m += 1
-            if reached == end:
-                groups.append(f"{','.join(map(name, one[i:k]))}|{','.join(map(name, two[j:m]))}")
-                links.append(a * IDS + two[m - 1])
-                i, j = k, m
-        number = self.windows[one, two] = len(self.texts)
-        self.texts.append(";".join(groups))
-        self.links.append(tuple(links))
-        self.held += len(one) + len(two)
-        return number
-
-    def align(self, one: list[int], two: list[int]) -> list[int]:
-        """The windows of a text, given its ids."""
+    def windows(self, one: list[int], two: list[int]) -> list[bytes]:
+        """The ids of each window of a text, the second side's raised by ``IDS``."""
         if not one:
             return []
         ids = np.array(one, np.int32), np.array(two, np.int32)
         starts = [np.cumsum(size[own]) - size[own] for size, own in zip(self.sizes, ids, strict=True)]
-        spaced = np.zeros(int(starts[0][-1]) + 1, bool)
+        spaced = np.zeros(max(int(at[-1]) for at in starts) + 1, bool)
         spaced[starts[0][self.spaced[0][ids[0]]]] = True
-        also = starts[1][self.spaced[1][ids[1]]]
-        anchors = also[also < len(spaced)]
+        anchors = starts[1][self.spaced[1][ids[1]]]
         anchors = anchors[spaced[anchors]]
-        cuts = [[*np.searchsorted(at, anchors).tolist(), len(own)] for at, own in zip(starts, ids, strict=True)]
-        one, two, known = tuple(one), tuple(two), self.windows.get
-        windows = []
-        for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:], strict=False):
-            a, b = one[i:k], two[j:m]
-            number = known((a, b))
-            windows.append(self.learn(a, b) if number is None else number)
-        return windows
+        a, b = (np.append(np.searchsorted(at, anchors), len(own)) for at, own in zip(starts, ids, strict=True))
+        both = np.empty(len(one) + len(two), np.int32)
+        both[np.arange(len(one)) + np.repeat(b[:-1], np.diff(a))] = ids[0]
+        both[np.arange(len(two)) + np.repeat(a[1:], np.diff(b))] = ids[1] + IDS
+        whole, cuts = both.tobytes(), (4 * (a + b)).tolist()
+        return [whole[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
+
+    def align(self, windows: list[bytes]) -> np.ndarray:
+        """The number of each window; new ones are aligned together first."""
+        new = [window for window in dict.fromkeys(windows) if window not in self.numbers]
+        if new:
+            self.numbers.update(zip(new, range(len(self.texts), len(self.texts) + len(new)), strict=True))
+            ids = np.frombuffer(b"".join(new), np.int32)
+            sides = ids[ids < IDS], ids[ids >= IDS] - IDS
+            ends = [np.cumsum(size[own]) for size, own in zip(self.sizes, sides, strict=True)]
+            last = []  # whether a group ends with a token
+            for end, other in (ends, reversed(ends)):
+                also = np.zeros(int(ends[0][-1]) + 1, bool)
+                also[other] = True
+                last.append(also[end])
+            group = [np.cumsum(own) - own for own in last]
+            first = [np.append(0, np.flatnonzero(own) + 1) for own in last]
+            spelled = np.empty(len(ids), np.int64)
+            spelled[np.arange(len(sides[0])) + first[1][group[0]]] = 3 * sides[0] + last[0]
+            spelled[np.arange(len(sides[1])) + first[0][group[1] + 1]] = 3 * sides[1] + 2 * last[1]
+            texts = list(map(self.names.__getitem__, spelled.tolist()))
+            cuts = np.append(0, np.cumsum([len(window) // 4 for window in new]))
+            self.texts += ["".join(texts[start:end]) for start, end in zip(cuts.tolist(), cuts[1:].tolist(), strict=False)]
+            groups = np.append(0, np.cumsum((spelled % 3 == 2)))[cuts]
+            self.starts = np.append(self.starts, groups[1:] + len(self.links))
+            self.links = np.append(self.links, sides[0][last[0]].astype(np.int64) * IDS + sides[1][last[1]])
+        return np.fromiter(map(self.numbers.__getitem__, windows), np.int64, len(windows))
 
 
 @lru_cache(maxsize=1)
@@ -132,21 +133,24 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _block(own: Aligner, number: int, ids: list, texts: list[str], digest: bool) -> dict:
     """A block's texts as places in its different windows, the links of these as
     places in its different links, and how often each of these occurs."""
-    if own.held > REMEMBERED:
+    if len(own.texts) > REMEMBERED:
         own.forget()
-    sizes, groups, windows = [], [], []
+    sizes, windows = [], []
     for text in texts:
         one, two = own.encode(text)
-        found = own.align(one, two)
-        group = ";".join(map(own.texts.__getitem__, found))
-        groups.append(hashlib.sha256(group.encode()).hexdigest() if group and digest else group)
+        found = own.windows(one, two)
         sizes.append((len(one), len(two), len(found)))
-        windows.append(np.array(found, np.int64))
-    different, place, times = np.unique(np.concatenate(windows), return_inverse=True, return_counts=True)
-    links = [own.links[window] for window in different]
-    n_links = np.fromiter(map(len, links), np.int64, len(links))
-    pairs, of = np.unique(np.fromiter(chain.from_iterable(links), np.int64), return_inverse=True)
+        windows += found
     n_a, n_b, n_windows = zip(*sizes, strict=True)
+    numbers = own.align(windows)
+    spelled = iter(map(own.texts.__getitem__, numbers.tolist()))
+    groups = ["".join(islice(spelled, n))[:-1] for n in n_windows]
+    if digest:
+        groups = [group and hashlib.sha256(group.encode()).hexdigest() for group in groups]
+    different, place, times = np.unique(numbers, return_inverse=True, return_counts=True)
+    n_links = own.starts[different + 1] - own.starts[different]
+    links = own.links[np.repeat(own.starts[different] - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())]
+    pairs, of = np.unique(links, return_inverse=True)
     return {"block": number, "ids": ids, "n_a": n_a, "n_b": n_b, "n_windows": n_windows, "groups": groups,
             "windows": place.astype(np.int32).tobytes(), "n_links": n_links.astype(np.int32).tobytes(), "links": of.astype(np.int32).tobytes(),
             "pairs": pairs, "times": np.bincount(of, np.repeat(times, n_links), len(pairs)).astype(np.int64)}
