@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -143,3 +145,49 @@ def test_pipeline_stages_on_odd_documents(spark, prose, odd_documents, tmp_path)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     kept = {r["doc_id"] for r in packed.collect()}
     assert not kept & {100 + i for i in range(0, 600, 5)} and len(kept) > 340
+
+
+def test_an_id_on_two_texts_keeps_both(spark, prose, tmp_path):
+    docs = spark.createDataFrame([(1, prose(80, 1), 0), (1, prose(80, 2), 0), (2, prose(80, 2), 0), (3, prose(80, 3), 0), (3, prose(80, 3), 0)],
+                                 "doc_id long, text string, _text int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(1, prose(80, 1)), (1, prose(80, 2)), (3, prose(80, 3))])
+    assert kept.columns == docs.columns
+
+
+def test_restored_words_match_trying_all_paths():
+    """The letter counts and words are made up."""
+    rng = np.random.default_rng(4)
+    restorer = toxicity.Restorer("abilost", rng.integers(0, 9, (9, 9, 9)).astype(float))
+
+    for _ in range(300):
+        word = "".join(rng.choice(list("abost10!|($5."), rng.integers(1, 7)))
+        shorten = bool(rng.integers(2))
+        ways, got = spelled(restorer, word, shorten), restorer._decode(word, shorten)
+        assert min(cost for cost, text in ways if text == got) == pytest.approx(min(ways)[0], rel=1e-4)
+
+
+def spelled(restorer, word: str, shorten: bool) -> list[tuple[float, str]]:
+    """The cost of every text that a short word may stand for."""
+    found = [(0.0, "", 0, 0, "")]
+    for at, sign in enumerate(word):
+        letters = [(sign, 0.0)] if sign.isalpha() else [(c, 1.0) for c in toxicity.DISGUISES.get(sign, "")]
+        if not letters:
+            continue
+        after = []
+        for cost, text, a, b, last in found:
+            for letter, more in letters:
+                c = restorer.places.get(letter, 8)
+                after.append((cost + more + restorer.costs[a, b, c], text + letter, b, c, sign))
+            if not word[:at + 1].strip(toxicity.BEFORE) or not word[at:].strip(toxicity.AFTER) or shorten and sign == last:
+                after.append((cost + 1.0, text, a, b, sign))
+        found = after
+    return [(cost + restorer.costs[a, b, 0], text) for cost, text, a, b, _ in found]
+
+
+def test_long_words_take_time_by_their_length():
+    restorer = toxicity.Restorer("abi", np.ones((5, 5, 5)))
+    start = time.monotonic()
+    for word in ("!" * 200_000, "|" * 200_000, "a" + "!" * 200_000, "ab" * 500_000):
+        restorer.restore(word)
+    assert time.monotonic() - start < 60

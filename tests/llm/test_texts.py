@@ -140,3 +140,14 @@ def test_packing_is_best_fit_decreasing_without_gaps(spark):
 ])
 def test_visible_text(html, text):
     assert visible_text(html) == text
+
+
+def test_text_in_a_row_outside_its_cells():
+    assert visible_text("<table><tr>loose<td>a<td>b</table>").split() == ["loose", "a", "b"]
+
+
+def test_only_repeated_words_are_searched_for(spark, prose):
+    passage, long = prose(60, 5), "x" * 900
+    docs = spark.createDataFrame([(1, f"{passage} one"), (2, f"two {passage}"), (3, long), (4, long)], "doc_id long, text string")
+    got = {r["doc_id"]: bytes(r["repeats"]["kept"]).decode() for r in repeats.without_repeats(docs, length=None, words=51).collect()}
+    assert got == {1: "one", 2: "two ", 3: long, 4: long}

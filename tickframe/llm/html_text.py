@@ -168,6 +168,11 @@ class Layout:
         while todo:
             element = todo.pop()
             if element.tag == "tr":
+                loose = Element("div")
+                loose.parts = [x for x in element.parts if isinstance(x, str)]
+                if any(map(str.strip, loose.parts)):
+                    self.draw(loose)
+                    self.end()
                 cells = [x for x in element.parts if not isinstance(x, str) and not x.hidden]
                 rows.append([" ".join(" ".join(rendered(cell)).split()) for cell in cells])
             elif element.tag in {"table", "thead", "tbody", "tfoot"}:

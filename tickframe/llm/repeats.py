@@ -23,6 +23,7 @@ logarithmically many.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -238,12 +239,12 @@ def repeated_words(texts: DataFrame, words: int) -> DataFrame:
             yield batch.assign(text=[digests(np.frombuffer(t, np.uint8), *word_bounds(t)).tobytes() for t in batch["text"]])
 
     coded = texts.select("one", "two", "text").mapInPandas(code, "one long, two long, text binary")
-    whole = repeated_spans(materialize(coded.where(F.octet_length("text") >= 8 * words)), 8 * words).select(
+    whole = repeated_spans(coded.where(F.octet_length("text") >= 8 * words), 8 * words).select(
         "one", "two", F.expr("(start + 7) div 8").alias("start"), F.expr("end div 8").alias("end"))
     return whole.where(F.col("end") - F.col("start") >= words)
 
 
-def without_repeats(docs: DataFrame, text: str = "text", length: int = 400, into: str = "repeats",
+def without_repeats(docs: DataFrame, text: str = "text", length: int | None = 400, into: str = "repeats",
                     words: int | None = None) -> DataFrame:
     """``docs`` with the struct ``into`` of ``n_bytes``, ``n_removed``,
     ``n_spans`` and ``kept``, the UTF-8 bytes of the text that aren't repeated.
@@ -251,16 +252,20 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400, into
     All occurrences of a repeated string go, also the first.  A null text counts
     as empty; a text shorter than ``length`` keeps all bytes; of equal longer
     texts and repeated rows nothing is kept.  With ``words``, repeated runs of so
-    many words go too, however short they are, with the white space after them.
+    many words go too, however short they are, with the white space after them; with
+    ``length`` None only these are searched for.
     A column named ``into`` is replaced, and other columns stay as they are.
     """
     content = F.coalesce(F.col(text).cast("binary"), F.lit(bytearray()))
     one, two = F.xxhash64(content), F.xxhash64(F.lit(1), content)
-    least = length if words is None else min(length, 2 * words - 1)
+    least = min(([] if length is None else [length]) + ([] if words is None else [2 * words - 1]))
     texts = docs.where(F.octet_length(text) >= least).select(one.alias("one"), two.alias("two"), content.alias("text"))
-    found = repeated_spans(texts.where(F.octet_length("text") >= length), length).withColumn("by_word", F.lit(False))
+    searches = []
+    if length is not None:
+        searches.append(repeated_spans(texts.where(F.octet_length("text") >= length), length).withColumn("by_word", F.lit(False)))
     if words is not None:
-        found = found.unionByName(repeated_words(texts, words).withColumn("by_word", F.lit(True)))
+        searches.append(repeated_words(texts, words).withColumn("by_word", F.lit(True)))
+    found = reduce(DataFrame.unionByName, searches)
     span = F.shiftleft("start", 32).bitwiseOR(F.col("end"))
     spans = materialize(found.groupBy("one", "two").agg(
         F.collect_set(F.when(~F.col("by_word"), span)).alias("_spans"), F.collect_set(F.when(F.col("by_word"), span)).alias("_runs")))

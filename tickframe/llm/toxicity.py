@@ -41,8 +41,9 @@ DISGUISED, REPEATED = 1.0, 1.0
 AROUND = ".,;:?)[]{}\"'*#%&-_"
 
 LETTER, SIGN = r"[^\W\d_]", f"[{re.escape(''.join(DISGUISES))}]"
-#: Words that may be disguised: letters with signs among or beside them, set apart or repeated.
-ODD = re.compile(rf"(?s){LETTER}.*{SIGN}|{SIGN}.*{LETTER}|{LETTER}[.*_-]{LETTER}|({LETTER})\1")
+HAS_LETTER, HAS_SIGN = re.compile(LETTER).search, re.compile(SIGN).search
+#: Letters that are set apart or repeated.
+SPREAD = re.compile(rf"{LETTER}[.*_-]{LETTER}|({LETTER})\1").search
 SPACED = re.compile(r"(?<!\S)[^\s.,;](?: [^\s.,;]){2,}(?!\S)")
 #: What isn't part of a word.
 BETWEEN = re.compile(r"[\W\d_]+")
@@ -96,6 +97,11 @@ def letter_counts(docs: DataFrame, text: str = "text") -> tuple[str, np.ndarray]
     return letters, counts.reshape(size, size, size)
 
 
+def may_be_disguised(word: str) -> bool:
+    """Whether a word has letters and signs, or letters set apart or repeated."""
+    return bool(HAS_SIGN(word) and HAS_LETTER(word) or SPREAD(word))
+
+
 @dataclass
 class Restorer:
     """Turns disguised words back, given ``letter_counts``."""
@@ -124,18 +130,19 @@ class Restorer:
                 self.known.clear()
             bare = word.strip(AROUND)
             repeats = any(a == b for a, b in zip(bare, bare[1:], strict=False) if a in DISGUISES)
-            forms = {self._decode(bare, True), *([self._decode(bare, False)] if repeats else [])} if ODD.search(bare) else {word}
+            forms = {self._decode(bare, True), *([self._decode(bare, False)] if repeats else [])} if may_be_disguised(bare) else {word}
             plain = self.known[word] = " ".join(sorted(forms))
         return plain
 
     def _decode(self, word: str, shorten: bool) -> str:
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         last, other = "", len(self.letters) + 1
+        start, end = len(word) - len(word.lstrip(BEFORE)), len(word.rstrip(AFTER))
         for at, sign in enumerate(word):
             letters = [(sign, 0.0)] if sign.isalpha() else [(c, DISGUISED) for c in DISGUISES.get(sign, "")]
             if not letters:
                 continue  # a separator
-            around = sign in BEFORE and not word[:at].strip(BEFORE) or sign in AFTER and not word[at:].strip(AFTER)
+            around = at < start or at >= end
             after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, path) in paths.items():
                 steps = [((b, c), cost + more + float(self.costs[a, b, c]), (path, letter))
