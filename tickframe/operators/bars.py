@@ -33,13 +33,17 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def invalid_reason(bars: DataFrame) -> Column:
-    """The first failed check of a bar, or NULL when it is valid."""
-    o, h, l, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
+def price_fault() -> Column:
+    """The first failed check of a row's prices, or NULL when all pass."""
+    o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
     return (F.when(~(_finite(o) & _finite(h) & _finite(l) & _finite(c)), F.lit("non_finite"))
             .when(h < l, F.lit("high_below_low"))
-            .when((o < l) | (o > h) | (c < l) | (c > h), F.lit("outside_range"))
-            .when(v < 0, F.lit("negative_volume")))
+            .when((o < l) | (o > h) | (c < l) | (c > h), F.lit("outside_range")))
+
+
+def invalid_reason(bars: DataFrame) -> Column:
+    """The first failed check of a bar, or NULL when it is valid."""
+    return F.coalesce(price_fault(), F.when(F.col("volume") < 0, F.lit("negative_volume")))
 
 
 def clean_bars(current: DataFrame) -> DataFrame:
