@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -176,3 +176,31 @@ def test_drawdown_range_covers_all_replays(spark):
 
 def drawdown(bal, seed: int) -> dict:
     return {r["symbol"]: tuple(r)[1:] for r in resampling.drawdown_range(bal, seed=seed).collect()}
+
+
+@pytest.mark.parametrize("store", STORES)
+def test_rotation_matches_a_loop(spark, store, tmp_path):
+    root = os.path.join(data_dir(), store)
+    currency = {r["symbol"]: r["quote_ccy"] for r in backtests.quote_currencies(spark, root).collect()}
+    prices = defaultdict(lambda: defaultdict(dict))
+    for r in prints.daily_bars(spark, root).collect():
+        if r["symbol"] in currency:
+            prices[currency[r["symbol"]]][r["symbol"]][r["day"]] = r["vwap"]
+    got = {(r["quote_ccy"], r["day"]): (r["held"], r["balance"]) for r in backtests.rotation_backtest(spark, root, str(tmp_path / "out")).collect()}
+    n = 0
+    for account, own in prices.items():
+        days = sorted({d for series in own.values() for d in series})
+
+        def price(symbol, day):
+            known = [d for d in own[symbol] if d <= day]
+            return own[symbol][max(known)] if known else None
+
+        day, balance = days[0], 100_000.0
+        while day <= days[-1]:
+            rises = [(-price(s, day - timedelta(1)) / price(s, day - timedelta(8)), s) for s in own if price(s, day - timedelta(8))]
+            held = [s for _, s in sorted(rises)[:3]]
+            assert got[account, day] == (held, pytest.approx(balance))
+            if held and day < days[-1]:
+                balance *= np.mean([price(s, day + timedelta(1)) / price(s, day) for s in held])
+            day, n = day + timedelta(1), n + 1
+    assert n == len(got) and any(held for held, _ in got.values())

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck_for
 from tests.frames import assert_frames_match
 from tickframe.operators import bars as B
 from tickframe.plans import tick_series
-from tickframe.plans.ticks import tick_lines
+from tickframe.plans.ticks import enrich_by_file_windows, tick_lines
 from tickframe.sources.tables import read_table
-from tickframe.streaming import live
+from tickframe.streaming import live, tick_windows
 
 
 def replay(rows) -> dict:
@@ -74,3 +76,15 @@ def test_tick_series_is_the_same_for_any_loads(spark, tmp_path):
         assert bad.join(good, ["path", "line_no", "value"], "left_anti").count() == 0
     assert tick_series.load_ticks(spark, lines, f"{tmp_path}/none", "nothing").count() == 0
     assert tick_series.read_quarantine(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_tick_windows_equal_the_batch_job_after_every_end(spark, tmp_path):
+    lines = tick_lines(spark, os.path.join(data_dir(), "odd"))
+    seen = []
+    for part in (2, 0, 1):  # lines in no order of time; the stream stops between parts
+        piece = lines.where(F.pmod(F.xxhash64("path", "line_no"), F.lit(3)) == part)
+        piece.repartition(2).write.mode("append").parquet(f"{tmp_path}/source")
+        tick_windows.run_tick_windows(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        seen.append(piece)
+        want = enrich_by_file_windows(reduce(DataFrame.unionByName, seen))
+        assert_frames_match(tick_windows.read_tick_windows(spark, f"{tmp_path}/table").toPandas(), want.toPandas())

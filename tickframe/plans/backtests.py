@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions import series
-from tickframe.operators import accounts, fills, resampling, rules, trailing_stop
+from tickframe.operators import accounts, fills, resampling, rotation, rules, trailing_stop
 from tickframe.operators import strategy as S
 from tickframe.plans import bars as bar_plans
 from tickframe.plans import prints as print_plans
@@ -95,3 +95,19 @@ def trailing_stop_backtest(spark: SparkSession, root: str, output_path: str | No
 def drawdown_confidence(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
     """How far the strategy's maximum drawdown could have differed by luck."""
     return resampling.drawdown_range(P.balance_series(spark, root), seed=seed)
+
+
+def rotation_backtest(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Each day hold the three instruments that rose most over the past week, with one
+    account per quote currency.
+
+    Writes the daily history and a summary per account under ``output_path``, and
+    returns the history.
+    """
+    output_path = output_path or fresh_dir(spark, "rotation")
+    prices = print_plans.daily_bars(spark, root).select("symbol", "day", F.col("vwap").alias("price")).join(quote_currencies(spark, root), "symbol")
+    history = write_new(spark, rotation.rotate(materialize(prices), "quote_ccy", initial=ACCOUNT_CASH), f"{output_path}/history")
+    dated = history.select("quote_ccy", F.col("day").cast("timestamp").alias("bar_start"), "balance", F.lit(ACCOUNT_CASH).alias("initial"))
+    summary = S.final_balance(dated, ["quote_ccy"]).join(S.max_drawdown(dated, ["quote_ccy"], 3660 * series.DAY), "quote_ccy")
+    write_new(spark, summary, f"{output_path}/summary")
+    return history

@@ -13,7 +13,7 @@ century, which also spreads out timestamps that aren't in seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import bars as B
@@ -25,15 +25,10 @@ from tickframe.sources import snapshots
 SERIES = ("instrument STRING, timestamp BIGINT, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
           "path STRING, line_no BIGINT")
 QUARANTINE = "path STRING, line_no BIGINT, value STRING"
-CENTURY = 36_525
 #: Lines of a file that are kept together in the quarantine.
 PIECE = 100_000
 
 
-def _part(number: Column) -> Column:
-    return F.date_from_unix_date(F.pmod(number, F.lit(CENTURY)).cast("int"))
-
-
 def _merge(spark: SparkSession, table: str, name: str, rows: DataFrame, key: list[str]) -> None:
     """Merge rows into a table, keeping the greatest ``_rank`` of each key."""
     base = snapshots.newest(spark, table)
@@ -60,10 +55,10 @@ def load_ticks(spark: SparkSession, lines: DataFrame, table: str, pattern: str =
     rank = F.struct("path", "line_no")
     ticks = typed.where("usable").select(
         T.instrument_of_path(F.col("path")).alias("symbol"), "timestamp", rank.alias("_rank"), "open", "high", "low", "close", "volume",
-        _part(F.floor(F.col("timestamp") / 86_400)).alias("_part"))
+        snapshots.any_day(F.floor(F.col("timestamp") / 86_400)).alias("_part"))
     unusable = typed.where("not usable").select(
         F.col("path").alias("symbol"), "line_no", F.lit(0).alias("_rank"), "value",
-        _part(F.xxhash64("path", F.floor(F.col("line_no") / PIECE))).alias("_part"))
+        snapshots.any_day(F.xxhash64("path", F.floor(F.col("line_no") / PIECE))).alias("_part"))
     _merge(spark, f"{table}/series", "ticks", ticks, ["symbol", "timestamp"])
     _merge(spark, f"{table}/quarantine", "lines", unusable, ["symbol", "line_no"])
     return read_series(spark, table)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.sources.files import list_names, publish
@@ -33,6 +33,12 @@ WRITER = "#writer"
 DAY_FILES = 16
 
 
+def any_day(number: Column) -> Column:
+    """A date to partition by for any day number, also one that no date has: numbers
+    wrap around after a century."""
+    return F.date_from_unix_date(F.pmod(number, F.lit(36_525)).cast("int"))
+
+
 def newest(spark: SparkSession, table: str) -> int:
     """The number of the newest version; 0 for a new table."""
     names = list_names(spark, f"{table}/manifest")
