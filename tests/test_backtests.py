@@ -204,3 +204,32 @@ def test_rotation_matches_a_loop(spark, store, tmp_path):
                 balance *= np.mean([price(s, day + timedelta(1)) / price(s, day) for s in held])
             day, n = day + timedelta(1), n + 1
     assert n == len(got) and any(held for held, _ in got.values())
+
+
+@pytest.mark.parametrize("store", STORES)
+def test_luck_of_the_best_setting_matches_a_loop(spark, store):
+    root = os.path.join(data_dir(), store)
+    balances, _ = strategy.grid_balances(spark, root)
+    size = {r["strategy_id"]: r["size"] for r in backtests.read_table(spark, root, "strategies").collect()}
+    days = [r["ts"].date() for r in prints.print_clean(spark, root, ["symbol", "ts"]).select("ts").collect()]
+    first, n = min(days), (max(days) - min(days)).days + 1
+    profits = defaultdict(lambda: defaultdict(lambda: [0.0] * 8))
+    for r in balances.collect():
+        if size[r["strategy_id"]] > 0:
+            profits[r["symbol"]][r["strategy_id"]][8 * (r["bar_start"].date() - first).days // n] += r["change"] / size[r["strategy_id"]]
+    want = {}
+    for symbol, own in profits.items():
+        if len(own) < 2:
+            continue
+        fails, chosen, other = 0, [], []
+        for half in itertools.combinations(range(8), 4):
+            inside = {s: sum(p[b] for b in half) for s, p in own.items()}
+            outside = {s: sum(p) - inside[s] for s, p in own.items()}
+            pick = min(s for s in own if inside[s] >= max(inside.values()) - 1e-6)
+            fails += outside[pick] < np.median(list(outside.values())) - 1e-6
+            chosen.append(inside[pick])
+            other.append(outside[pick])
+        want[symbol] = len(own), fails, np.mean(chosen), np.mean(other)
+    got = {r["symbol"]: tuple(r)[1:] for r in backtests.strategy_overfit(spark, root).collect()}
+    assert got.keys() == want.keys() and want
+    np.testing.assert_allclose([got[s] for s in want], list(want.values()), rtol=1e-9, atol=1e-6)

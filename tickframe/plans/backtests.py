@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions import series
-from tickframe.operators import accounts, fills, resampling, rotation, rules, trailing_stop
+from tickframe.operators import accounts, fills, resampling, rotation, rules, selection, trailing_stop
 from tickframe.operators import strategy as S
 from tickframe.plans import bars as bar_plans
 from tickframe.plans import prints as print_plans
@@ -111,3 +111,17 @@ def rotation_backtest(spark: SparkSession, root: str, output_path: str | None =
     summary = S.final_balance(dated, ["quote_ccy"]).join(S.max_drawdown(dated, ["quote_ccy"], 3660 * series.DAY), "quote_ccy")
     write_new(spark, summary, f"{output_path}/summary")
     return history
+
+
+def strategy_overfit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the best of the stored strategy settings is skill or luck, per symbol.
+
+    Profits are per unit of size, so settings of different sizes compare; those
+    without a size are left out.
+    """
+    balances, _ = P.grid_balances(spark, root)
+    sizes = read_table(spark, root, "strategies").where("size > 0").select("strategy_id", "size")
+    days = print_plans.print_clean(spark, root, ["symbol", "ts"]).agg(
+        F.to_date(F.min("ts")).alias("first"), F.to_date(F.max("ts")).alias("last"))
+    earned = balances.join(sizes, "strategy_id").select("strategy_id", "symbol", "bar_start", (F.col("change") / F.col("size")).alias("profit"))
+    return selection.selection_luck(materialize(selection.block_profits(earned, days, 8)))
