@@ -6,7 +6,6 @@ import random
 import time
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,9 +77,9 @@ def test_only_whole_copies_with_one_label_count_once(prose):
     head, foot = prose(12, 1), prose(12, 2)
     texts = [f"{head} {prose(80, 10 + i)} {foot}" for i in range(5)]
     rows = [(t, 0) for t in texts] + [(texts[0], 1), (texts[0], 0), (texts[1].replace("tavin", "other", 1), 0), ("", 0), ("", 0)]
-    sample = pd.DataFrame([(t.encode(), label) for t, label in rows], columns=["text", "label"])
-    assert toxicity.without_copies(sample).index.tolist() == [0, 1, 2, 3, 4, 5, 8]
-    assert toxicity.without_copies(sample[:0]).empty
+    sketches, labels = np.array([toxicity.sketch(t.encode()) for t, _ in rows]), np.array([label for _, label in rows])
+    assert np.flatnonzero(toxicity.without_copies(sketches, labels)).tolist() == [0, 1, 2, 3, 4, 5, 8]
+    assert not toxicity.without_copies(sketches[:0], labels[:0]).any()
 
 
 def test_common_disguises_are_restored(spark):

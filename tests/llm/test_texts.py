@@ -130,6 +130,8 @@ def test_packing_is_best_fit_decreasing_without_gaps(spark):
     used = got.groupby("sequence_id")["length"].sum()
     assert sorted(32 - used) == best_fit(got["length"].tolist(), 32)
     assert packing.pack(pieces.limit(0), 32).count() == 0
+    again = packing.pack(packing.pack(pieces, 32).withColumn("offset", F.lit(-1)), 32)
+    assert again.columns == got.columns.tolist() and again.where("offset < 0").count() == 0
 
 
 @pytest.mark.parametrize(("html", "text"), [
@@ -146,6 +148,12 @@ def test_text_in_a_row_outside_its_cells():
     assert visible_text("<table><tr>loose<td>a<td>b</table>").split() == ["loose", "a", "b"]
 
 
+def test_visible_parts_of_hidden_elements():
+    assert visible_text("<div style='visibility:hidden'>a<b style='visibility: visible'>b<i>c</i></b>d</div>e") == "bc\ne"
+    assert visible_text("<div style='display:none'>a<b style='visibility: visible'>b</b></div>e") == "e"
+    assert visible_text("<ul style='visibility:hidden'><li>a<li style='visibility:visible'>b</ul>") == "- b"
+
+
 def test_only_repeated_words_are_searched_for(spark, prose):
     passage, long = prose(60, 5), "x" * 900
     docs = spark.createDataFrame([(1, f"{passage} one"), (2, f"two {passage}"), (3, long), (4, long)], "doc_id long, text string")

@@ -31,7 +31,9 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
     **{part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
-HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+GONE = re.compile(r"display\s*:\s*none", re.I)
+#: Unlike the above, this hides text but not the elements inside that are visible again.
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 #: A tag that the page breaks off in.
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 #: Deeper elements become siblings.
@@ -41,8 +43,8 @@ WIDEST = 40
 
 
 class Element:
-    def __init__(self, tag: str, hidden: bool = False) -> None:
-        self.tag, self.hidden, self.parts = tag, hidden or tag in UNSEEN, []
+    def __init__(self, tag: str, hidden: bool = False, shows_text: bool = True) -> None:
+        self.tag, self.hidden, self.shows_text, self.parts = tag, hidden or tag in UNSEEN, shows_text, []
 
 
 class TreeBuilder(HTMLParser):
@@ -71,7 +73,10 @@ class TreeBuilder(HTMLParser):
             self._end({"p"}, {"td", "th", "table", "button"})
         self._end(*IMPLIED_ENDS.get(tag, (set(), set())))
         named = dict(attrs)
-        element = Element(tag, "hidden" in named or bool(HIDDEN.search(named.get("style") or "")))
+        style = named.get("style") or ""
+        stated = VISIBILITY.findall(style)
+        shows_text = stated[-1].lower() == "visible" if stated else self.stack[-1].shows_text
+        element = Element(tag, "hidden" in named or bool(GONE.search(style)), shows_text)
         self.stack[-1].parts.append(element)
         if tag not in VOID and len(self.stack) < DEEPEST:
             self.stack.append(element)
@@ -88,7 +93,7 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self.stack[-1].parts.append(data)
+        self.stack[-1].parts.append(data if self.stack[-1].shows_text else " ")
 
 
 class Layout:

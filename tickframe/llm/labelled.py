@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ def outside_fold(doc_id: Column, folds: int, held_out: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds != held_out
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int,
-                   doc_id: str = "doc_id", text: str = "text") -> pd.DataFrame:
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, most: int,
+                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(text, label)`` of at most ``most`` labelled documents, the same ones
     on every run; texts as UTF-8 bytes.
 
@@ -24,8 +23,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int,
     usable = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
     chosen = usable.select(doc_id, F.col(label).alias("_label")).orderBy(F.xxhash64(doc_id), "_label").limit(most)
     return docs.select(doc_id, F.coalesce(F.col(text).cast("binary"), F.lit(bytearray())).alias("_text")).join(
-        F.broadcast(chosen), doc_id).select(F.col("_text").alias("text"), F.col("_label").alias("label")).orderBy(
-        F.xxhash64("text"), "label").toPandas()
+        F.broadcast(chosen), doc_id).select(F.col("_text").alias("text"), F.col("_label").cast("int").alias("label"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:

@@ -109,7 +109,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``length`` is the number of tokens of a row, 1 to ``capacity``.  Every
     sequence is filled from offset 0 without gaps.  An empty table gives an
-    empty one.
+    empty one.  Columns that already have one of these two names are replaced.
 
     Pieces of one length are numbered across the table part by part: each part
     numbers its own, and running totals of the parts' counts say where these
@@ -136,4 +136,5 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     own = F.row_number().over(Window.partitionBy("_part", "length").orderBy("_row")) - 1
     placed = rows.withColumn("_own", own).join(begins, ["_part", "length"]).withColumn(
         "_place", place("length", F.col("_begin") + F.col("_own")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
+    return placed.select(*kept, "_place.sequence_id", "_place.offset")

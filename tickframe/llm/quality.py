@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.batches import short_batches
-from tickframe.llm.labelled import fit_logistic, labelled_texts, logistic
+from tickframe.llm.labelled import fit_logistic, labelled_rows, logistic
 
 SYMBOLS = re.compile(rb"[!-+/:-@\[-`{-~]")
 #: Bounds that divide each measure of a line into ranges, one feature each.
@@ -104,29 +105,36 @@ def chain_chances(good: np.ndarray, links: np.ndarray, starts: np.ndarray) -> tu
     return 1 / (1 + np.exp(np.clip(both[:, 0] - both[:, 1], -50, 50))), (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
-def _measured(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found = [line_measures(t) for t in texts]
-    sizes = np.array([len(lengths) for _, lengths in found])
+#: A text's lines: their measures and their lengths.
+Lines = tuple[np.ndarray, np.ndarray]
+
+
+def _measured(texts: list[Lines]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sizes = np.array([len(lengths) for _, lengths in texts])
     starts = np.cumsum(sizes) - sizes
     first = np.zeros(sizes.sum(), bool)
     first[starts] = True
-    return features(np.vstack([m for m, _ in found]), first), np.concatenate([n for _, n in found]), starts
+    return features(np.vstack([m for m, _ in texts]), first), np.concatenate([n for _, n in texts]), starts
 
 
 def mean_chances(texts: list[bytes], field: LineField) -> np.ndarray:
     """The length-weighted mean chance of a good line in each text."""
-    numbers, lengths, starts = _measured(texts)
+    return _mean_chances(_measured([line_measures(t) for t in texts]), field)
+
+
+def _mean_chances(measured: tuple[np.ndarray, np.ndarray, np.ndarray], field: LineField) -> np.ndarray:
+    numbers, lengths, starts = measured
     chances, _ = chain_chances(field.weights[numbers].sum(axis=1), field.links, starts)
     return np.add.reduceat(chances * lengths, starts) / np.add.reduceat(lengths, starts)
 
 
-def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 3, steps: int = 60) -> LineField:
+def fit(texts: list[Lines], labels: np.ndarray, rounds: int = 3, steps: int = 60) -> LineField:
     """Fit to documents labelled 1 (good) or 0 by climbing the likelihood of
     their lines' states.  Without documents of both kinds every score is 0.5."""
     field = LineField(np.zeros(3 * WIDTH + 1), np.zeros((2, 2)), np.zeros(2))
     if len(set(labels.tolist())) < 2:
         return field
-    numbers, lengths, starts = _measured(texts)
+    numbers, lengths, starts = measured = _measured(texts)
     document = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(lengths))))
     states = labels[document].astype(np.float64)
     inner = np.flatnonzero(document[1:] == document[:-1])
@@ -146,16 +154,28 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 3, steps: int = 60
             last_w, last_l = slope_w, slope_l
         own = 1 / (1 + np.exp(-np.clip(field.weights[numbers].sum(axis=1), -50, 50)))
         states = np.where(labels[document] == 1, 1.0, (own > .9).astype(np.float64))
-    means = mean_chances(texts, field)
+    means = _mean_chances(measured, field)
     field.curve = fit_logistic(means[:, None], labels)
     return field
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 4000,
                 doc_id: str = "doc_id", text: str = "text") -> LineField:
-    """Fit to at most ``most`` of the labelled documents."""
-    sample = labelled_texts(docs, labels, label, most, doc_id, text)
-    return fit(sample["text"].tolist(), sample["label"].to_numpy(np.int64))
+    """Fit to at most ``most`` of the labelled documents.  Tasks measure their lines,
+    so no texts are sent to the driver."""
+    short_batches(docs.sparkSession)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = [line_measures(t) for t in batch["text"]]
+            yield pd.DataFrame({"key": batch["key"], "label": batch["label"], "measures": [m.tobytes() for m, _ in lines],
+                                "lengths": [n.tobytes() for _, n in lines]})
+
+    rows = labelled_rows(docs, labels, label, most, doc_id, text).withColumn("key", F.xxhash64("text"))
+    sample = rows.mapInPandas(measure, "key long, label int, measures binary, lengths binary").toPandas().sort_values(["key", "label"])
+    lines = [(np.frombuffer(m).reshape(-1, len(RANGES)), np.frombuffer(n))
+             for m, n in zip(sample["measures"], sample["lengths"], strict=True)]
+    return fit(lines, sample["label"].to_numpy(np.int64))
 
 
 def with_quality(spark: SparkSession, docs: DataFrame, field: LineField, text: str = "text",

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.batches import short_batches
-from tickframe.llm.labelled import fit_logistic, labelled_texts
+from tickframe.llm.labelled import fit_logistic, labelled_rows
+from tickframe.session import materialize
 
 #: So many of a corpus's letters are told apart by the language model; all rarer ones count as one.
 MOST_LETTERS = 150
@@ -189,13 +190,10 @@ def reached(counts: Counter[str]) -> list[tuple[str, int]]:
 
 
 @dataclass
-class ToxicityModel:
-    """Letter sequences, each with the times that a text must have it, and their
-    weights; the last weight is the constant."""
+class SequenceFinder:
+    """Letter sequences, each with the times that a text must have it."""
 
-    restorer: Restorer
     sequences: list[tuple[str, int]]
-    weights: np.ndarray
 
     @cached_property
     def search(self) -> ahocorasick.Automaton | None:
@@ -209,9 +207,19 @@ class ToxicityModel:
         """Numbers of the sequences that a text has often enough."""
         return [self.numbers[sequence] for sequence in reached(occurrences(self.search, plain)) if sequence in self.numbers]
 
+
+@dataclass
+class ToxicityModel:
+    """The sequences that tell toxic texts and their weights; the last weight is
+    the constant."""
+
+    restorer: Restorer
+    finder: SequenceFinder
+    weights: np.ndarray
+
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The chance that each text is toxic."""
-        sums = [self.weights[self.found(self.restorer.plain(t or ""))].sum() for t in texts]
+        sums = [self.weights[self.finder.found(self.restorer.plain(t or ""))].sum() for t in texts]
         return 1 / (1 + np.exp(-np.clip(np.array(sums, np.float64) + self.weights[-1], -30, 30)))
 
 
@@ -221,38 +229,6 @@ def sequences(plain: str) -> Counter[str]:
     return Counter({letters: n for letters, n in counts.items() if " " not in letters[1:]})
 
 
-def fit(texts: list[str], labels: np.ndarray, restorer: Restorer, prior: float = 10, least: float = 2.0,
-        most: int = 1000) -> ToxicityModel:
-    """Fit to texts labelled 1 (toxic) or 0.
-
-    Having a sequence a number of times is of use when it moves the odds of toxic
-    by at least ``least`` nats, where ``prior`` documents at the usual odds are
-    added to those that have it so often.  The ``most`` telling ones are weighed together by a logistic
-    regression.  Without texts of both kinds every score is 0.5.
-    """
-    model = ToxicityModel(restorer, [], np.zeros(1))
-    if len(set(labels.tolist())) < 2:
-        return model
-    plain = [restorer.plain(t) for t in texts]
-    toxic, clean = Counter(), Counter()
-    for i in np.flatnonzero(labels == 1):
-        as_is, restored = map(sequences, plain[i])
-        toxic.update(reached(as_is | restored))
-    toxic = {gram: n for gram, n in toxic.items() if n > 2}
-    search = automaton({letters for letters, _ in toxic})
-    for i in np.flatnonzero(labels == 0):
-        clean.update(reached(occurrences(search, plain[i])))
-    usual = labels.mean()
-    share = {gram: (n + prior * usual) / (n + clean[gram] + prior) for gram, n in toxic.items()}
-    telling = [(s, gram) for gram, s in share.items() if np.log(s / (1 - s)) - np.log(usual / (1 - usual)) > least]
-    model.sequences = [gram for _, gram in sorted(telling, reverse=True)[:most]]
-    has = np.zeros((len(plain), len(model.sequences)))
-    for row, text in enumerate(plain):
-        has[row, model.found(text)] = 1
-    model.weights = fit_logistic(has, labels, penalty=.1)
-    return model
-
-
 def sketch(text: bytes, size: int = 64) -> np.ndarray:
     """The least of each of ``size`` hashes over all strings of eight bytes.  The
     share of places where two texts agree is about that of their common strings."""
@@ -263,19 +239,76 @@ def sketch(text: bytes, size: int = 64) -> np.ndarray:
     return np.array([(mixed * factor).min() for factor in odd])
 
 
-def without_copies(sample: pd.DataFrame) -> pd.DataFrame:
-    """The first of each group of texts that share over half of their strings and
-    have the same label."""
-    if sample.empty:
-        return sample
-    sketches = np.array([sketch(bytes(t)) for t in sample["text"]], np.uint64).reshape(len(sample), -1)
-    chosen = np.zeros(len(sample), bool)
-    for label in sample["label"].unique():
+def without_copies(sketches: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Whether each text is the first of those that share over half of their strings
+    and have the same label."""
+    chosen = np.zeros(len(labels), bool)
+    for label in np.unique(labels):
         kept, n = np.zeros_like(sketches), 0
-        for row in np.flatnonzero(sample["label"] == label):
+        for row in np.flatnonzero(labels == label):
             if not n or (kept[:n] == sketches[row]).mean(axis=1).max() <= .5:
                 kept[n], n, chosen[row] = sketches[row], n + 1, True
-    return sample[chosen]
+    return chosen
+
+
+def _tallied(plain: DataFrame, count: Callable[[], Callable[[tuple[str, str]], Counter[str]]],
+             fewest: int = 1) -> Counter[tuple[str, int]]:
+    """In how many texts, ``fewest`` or more, each sequence reaches each of ``TIMES``.
+    ``count`` makes a task's function from a text to the counts of its sequences."""
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, counts = Counter(), count()
+        for batch in batches:
+            for text in zip(batch["as_is"], batch["restored"], strict=True):
+                total.update(reached(counts(text)))
+        yield pd.DataFrame([(*sequence, n) for sequence, n in total.items()], columns=["letters", "times", "n"])
+
+    summed = plain.mapInPandas(tally, "letters string, times int, n long").groupBy("letters", "times").agg(F.sum("n").alias("n"))
+    return Counter({(letters, times): n for letters, times, n in summed.where(F.col("n") >= fewest).toPandas().itertuples(index=False)})
+
+
+def fit(plain: DataFrame, restorer: Restorer, toxic_share: float, prior: float = 10, least: float = 2.0,
+        most: int = 1000) -> ToxicityModel:
+    """Fit to the texts ``as_is`` and ``restored``, labelled 1 (toxic) or 0.
+
+    Having a sequence a number of times is of use when it moves the odds of toxic
+    by at least ``least`` nats, where ``prior`` documents at the usual odds are
+    added to those that have it so often.  The ``most`` telling ones are weighed together by a logistic
+    regression.  Without texts of both kinds every score is 0.5.
+
+    Texts stay in their tasks.  The driver gets the sequences that enough toxic texts
+    have, and the numbers of the telling ones in each text.
+    """
+    if not 0 < toxic_share < 1:
+        return ToxicityModel(restorer, SequenceFinder([]), np.zeros(1))
+
+    def weight(toxic: int, clean: int) -> float:
+        share = (toxic + prior * toxic_share) / (toxic + clean + prior)
+        return np.log(share / (1 - share)) - np.log(toxic_share / (1 - toxic_share))
+
+    toxic = _tallied(plain.where("label = 1"), lambda: lambda text: sequences(text[0]) | sequences(text[1]), fewest=3)
+    toxic = {sequence: n for sequence, n in toxic.items() if weight(n, 0) > least}
+    wanted = plain.sparkSession.sparkContext.broadcast(sorted({letters for letters, _ in toxic}))
+
+    def known() -> Callable[[tuple[str, str]], Counter[str]]:
+        search = automaton(wanted.value)
+        return lambda text: occurrences(search, text)
+
+    clean = _tallied(plain.where("label = 0"), known)
+    telling = [(weight(n, clean[sequence]), sequence) for sequence, n in toxic.items()]
+    finder = SequenceFinder([sequence for w, sequence in sorted(telling, reverse=True)[:most] if w > least])
+    shared = plain.sparkSession.sparkContext.broadcast(finder)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shared.value.found(text) for text in zip(batch["as_is"], batch["restored"], strict=True)]
+            yield pd.DataFrame({"key": batch["key"], "label": batch["label"], "found": found})
+
+    rows = plain.mapInPandas(find, "key long, label int, found array<int>").toPandas().sort_values("key")
+    has = np.zeros((len(rows), len(finder.sequences)))
+    for row, found in enumerate(rows["found"]):
+        has[row, np.asarray(found, np.int64)] = 1
+    return ToxicityModel(restorer, finder, fit_logistic(has, rows["label"].to_numpy(np.int64), penalty=.1))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 6000,
@@ -283,9 +316,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
     """Count letters over all of ``docs`` and fit to at most ``most`` of those
     that are labelled.  Copies with the same label, also with changed words inside,
     count once."""
-    sample = without_copies(labelled_texts(docs, labels, label, most, doc_id, text))
-    return fit([bytes(t).decode("utf-8", "replace") for t in sample["text"]], sample["label"].to_numpy(np.int64),
-               Restorer(*letter_counts(docs, text)))
+    restorer = Restorer(*letter_counts(docs, text))
+    shared = docs.sparkSession.sparkContext.broadcast(restorer)
+
+    def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            plain = [shared.value.plain(bytes(t).decode("utf-8", "replace")) for t in batch["text"]]
+            yield pd.DataFrame({"key": batch["key"], "label": batch["label"], "sketch": [sketch(bytes(t)).tobytes() for t in batch["text"]],
+                                "as_is": [p[0] for p in plain], "restored": [p[1] for p in plain]})
+
+    rows = labelled_rows(docs, labels, label, most, doc_id, text).withColumn("key", F.xxhash64("text", "label")).dropDuplicates(["key"])
+    plain = materialize(rows.mapInPandas(prepare, "key long, label int, sketch binary, as_is string, restored string"))
+    sample = plain.select("key", "label", "sketch").toPandas().sort_values("key")
+    sketches = np.frombuffer(b"".join(sample["sketch"]), np.uint64).reshape(len(sample), -1) if len(sample) else np.zeros((0, 1), np.uint64)
+    chosen = sample[without_copies(sketches, sample["label"].to_numpy())]
+    keys = docs.sparkSession.createDataFrame(chosen[["key"]], "key long")
+    return fit(plain.join(F.broadcast(keys), "key"), restorer, chosen["label"].mean() if len(chosen) else 0.0)
 
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, model: ToxicityModel, text: str = "text",
