@@ -178,6 +178,21 @@ def _compared(parts: DataFrame, length: int) -> DataFrame:
         compare, "one long, two long, start long, end long")
 
 
+def _members(units: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``units`` whose ``keys`` are among those of ``groups``, which say in ``n`` how
+    many units they have.
+
+    A group with over a thousandth of these units is dealt to several tasks.  There
+    are fewer than a thousand such groups, so their keys can be sent everywhere.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 1
+    parts = F.ceil(F.col("n") * 1000 / total)
+    large = groups.where(parts > 1).select(*keys, parts.alias("_parts"))
+    dealt = groups.select(*keys, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"))
+    part = F.pmod(F.xxhash64("one", "two", "place"), F.coalesce("_parts", F.lit(1)))
+    return units.join(F.broadcast(large), keys, "left").withColumn("_part", part).join(dealt, [*keys, "_part"]).drop("_part", "_parts")
+
+
 def repeated_spans(texts: DataFrame, length: int = 400, group_rows: int = 20_000) -> DataFrame:
     """``(one, two, start, end)``: byte spans whose every byte is repeated.
 
@@ -189,13 +204,13 @@ def repeated_spans(texts: DataFrame, length: int = 400, group_rows: int = 20_000
     short_batches(texts.sparkSession)
     reach = reach_of(length)
     units = _units(texts, length)
-    busy = units.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    live = materialize(units.join(busy, "key"))
+    busy = materialize(units.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    live = materialize(_members(units, busy, ["key"]))
     first, before, more = F.expr("place >> 20"), F.expr("(place >> 10) & 1023"), F.expr("place & 1023")
     same = ["key", "unit_one", "unit_two"]
     distinct = materialize(live.groupBy(*same).agg(
         F.count("*").alias("n"), F.min(F.struct("one", "two", "place")).alias("at")))
-    whole = live.join(distinct.where("n > 1").select(*same), same).select(
+    whole = _members(live, distinct.where("n > 1").select(*same, "n"), same).select(
         "one", "two", first.alias("start"), (first + more + length).alias("end"))
 
     mixed = distinct.groupBy("key").agg(F.count("*").alias("units")).where("units > 1")
