@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow.parquet
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -69,6 +70,16 @@ def test_groups_and_links_match_plain_offsets(spark, odd_documents, prose, monke
     assert alignment.align_tokenizers(docs.limit(0), *align_vocabularies(FOLDER)).count() == 0
 
 
+def test_few_blocks_are_held_together(spark, prose, monkeypatch, tmp_path):
+    monkeypatch.setattr(alignment, "BLOCK", 100)
+    monkeypatch.setattr(alignment, "fresh_dir", lambda *_: str(tmp_path))
+    docs = spark.createDataFrame([(i, prose(20, i)) for i in range(60)], "doc_id long, text string").coalesce(1)
+    assert alignment.align_tokenizers(docs, *align_vocabularies(FOLDER)).count() == 60
+    stored = [pyarrow.parquet.ParquetFile(file).metadata for file in (tmp_path / "blocks").glob("*.parquet")]
+    groups = [meta.row_group(i).num_rows for meta in stored for i in range(meta.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) <= 8
+
+
 def test_documents_of_a_store(spark):
     import hashlib
     root = os.path.join(data_dir(), "odd")

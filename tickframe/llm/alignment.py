@@ -39,6 +39,9 @@ BLOCK = 2 << 20
 REMEMBERED = 250_000
 #: Ids of both tokenizers are below this.
 IDS = 1 << 20
+#: Blocks that are stored, and later read, together.  Each takes a few megabytes, and
+#: Parquet would otherwise keep a hundred or more of them in a task's memory.
+STORED_TOGETHER = 8
 
 
 class Aligner:
@@ -193,7 +196,8 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: bytes, doc_id: str = "d
     path = f"{fresh_dir(spark, 'alignment')}/blocks"
     docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text")).mapInPandas(
         align, "block long, ids array<string>, n_a array<long>, n_b array<long>, n_windows array<long>, groups array<string>, "
-               "windows binary, n_links binary, links binary, pairs array<long>, times array<long>").write.parquet(path)
+               "windows binary, n_links binary, links binary, pairs array<long>, times array<long>").write.option(
+        "parquet.block.row.count.limit", STORED_TOGETHER).parquet(path)
     blocks = spark.read.parquet(path)
 
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "of")).select(
