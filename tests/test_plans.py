@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
+from tickframe.operators import strategy as S
 from tickframe.operators import windows as W
 from tickframe.plans import bars, prints, ticks
 
@@ -46,3 +49,18 @@ def test_pane_and_direct_windows_agree_for_large_fanout(spark):
     key = lambda r: (r["window_start"], r["period"], r["hi"], r["lo"], round(r["sma"], 9))
     assert Counter(map(key, a)) == Counter(map(key, b))
     assert len(a) == len({r["window_start"] for r in a})
+
+
+def test_trades_that_know_their_entry_price_move_no_bars(spark):
+    """Made-up bars: each is summed up where it is, and one row per trade is shuffled."""
+    rows = [("X", 60 * i, float(o), float(o + 3), float(low), float(o + 1)) for i, (o, low) in enumerate(
+        [(80, 79), (81, 80), (85, 84), (90, 70), (80, 79), (70, 69), (75, 74), (90, 89), (95, 94)])]
+    bars = spark.createDataFrame(rows, "symbol string, t long, open double, high double, low double, close double").select(
+        "symbol", F.timestamp_seconds("t").alias("bar_start"), "open", "high", "low", "close")
+    variants = S.number_variants(S.signal_variants(bars, ["symbol"], [2, 3]), ["symbol"], [2, 3])
+    known = S.pick_variant(variants, F.lit(2), [2, 3]).localCheckpoint()
+    trades = S.trades(known, ["symbol"], 0.125)
+    plan = trades._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    want = S.trades(S.signals(bars, ["symbol"], 2), ["symbol"], 0.125)
+    assert sorted(map(tuple, trades.collect())) == sorted(map(tuple, want.collect())) != []
