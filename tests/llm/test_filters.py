@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import time
 
@@ -105,6 +106,26 @@ def test_words_that_only_toxic_documents_repeat(spark, prose):
     assert ((model.scores([t for _, t, _ in rows[300:]]) >= .3) == [toxic for *_, toxic in rows[300:]]).all()
 
 
+def test_counts_in_small_parts_add_up(spark, prose, monkeypatch):
+    docs = spark.createDataFrame([(prose(30, i), prose(5, i)) for i in range(40)], "as_is string, restored string").coalesce(1)
+
+    def counted():
+        letters, counts = toxicity.letter_counts(docs, "as_is")
+        return letters, counts.tolist(), toxicity._tallied(docs, lambda: lambda text: toxicity.sequences(text[0]), fewest=3)
+
+    whole = counted()
+    monkeypatch.setattr(toxicity, "AT_ONCE", 70)
+    monkeypatch.setattr(toxicity, "HELD", 50)
+    assert counted() == whole and len(whole[2]) > 50
+
+
+def test_tasks_get_costs_of_letters_without_their_counts():
+    counts = np.ones((40, 40, 40))
+    restorer = toxicity.Restorer("abi", counts)
+    assert len(pickle.dumps(restorer)) < .6 * counts.nbytes
+    assert restorer.costs.shape == counts.shape
+
+
 def test_classifiers_without_labels_are_undecided(spark, odd_documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.mean_chances([b"x"], quality.fit_quality(odd_documents, labels)).tolist() == [.5]

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass, field
 from functools import cached_property
 
 import ahocorasick
@@ -52,6 +52,8 @@ BETWEEN = re.compile(r"[\W\d_]+")
 SEQUENCES = (4, 5, 6, 7)
 #: Having a sequence at least so many times is evidence of its own.
 TIMES = (1, 2, 3, 5)
+#: Characters that a task counts at once, and different sequences that it counts before passing them on.
+AT_ONCE, HELD = 1 << 20, 100_000
 
 
 def _summed(docs: DataFrame, text: str, code: np.ndarray | None, size: int, width: int) -> pd.Series:
@@ -65,9 +67,9 @@ def _summed(docs: DataFrame, text: str, code: np.ndarray | None, size: int, widt
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size ** width, np.int64)
         for batch in batches:
-            texts = [t for t in batch["text"] if t]
-            for at in range(0, len(texts), 200):
-                own = np.frombuffer("  ".join(["", *texts[at:at + 200], ""]).lower().encode("utf-32-le", "replace"), "<u4")
+            texts = "  ".join(["", *(t for t in batch["text"] if t), ""]).lower()
+            for at in range(0, len(texts) - width + 1, AT_ONCE):
+                own = np.frombuffer(texts[at:at + AT_ONCE + width - 1].encode("utf-32-le", "replace"), "<u4")
                 own = (own if code is None else code[own]).astype(np.int64)
                 runs = own[:len(own) - width + 1]
                 for k in range(1, width):
@@ -108,16 +110,16 @@ class Restorer:
     """Turns disguised words back, given ``letter_counts``."""
 
     letters: str
-    counts: np.ndarray
+    counts: InitVar[np.ndarray]
     known: dict[str, str] = field(default_factory=dict)
 
-    @cached_property
-    def costs(self) -> np.ndarray:
-        """Nats of each letter after two others, smoothed by shorter contexts."""
-        one = self.counts.sum(axis=(0, 1)) + 1
-        two = self.counts.sum(axis=0) + 5 * one / one.sum()
-        three = self.counts + 5 * two / two.sum(axis=1, keepdims=True)
-        return -np.log(three / three.sum(axis=2, keepdims=True)).astype(np.float32)
+    def __post_init__(self, counts: np.ndarray) -> None:
+        """Keep the nats of each letter after two others, smoothed by shorter contexts.
+        Tasks get these and not the counts, which take several times the memory."""
+        one = counts.sum(axis=(0, 1)) + 1
+        two = counts.sum(axis=0) + 5 * one / one.sum()
+        three = counts + 5 * two / two.sum(axis=1, keepdims=True)
+        self.costs = -np.log(three / three.sum(axis=2, keepdims=True)).astype(np.float32)
 
     @cached_property
     def places(self) -> dict[str, int]:
@@ -256,12 +258,18 @@ def _tallied(plain: DataFrame, count: Callable[[], Callable[[tuple[str, str]], C
     """In how many texts, ``fewest`` or more, each sequence reaches each of ``TIMES``.
     ``count`` makes a task's function from a text to the counts of its sequences."""
 
+    def rows(total: Counter[tuple[str, int]]) -> pd.DataFrame:
+        return pd.DataFrame([(*sequence, n) for sequence, n in total.items()], columns=["letters", "times", "n"])
+
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, counts = Counter(), count()
         for batch in batches:
             for text in zip(batch["as_is"], batch["restored"], strict=True):
                 total.update(reached(counts(text)))
-        yield pd.DataFrame([(*sequence, n) for sequence, n in total.items()], columns=["letters", "times", "n"])
+                if len(total) >= HELD:
+                    yield rows(total)
+                    total.clear()
+        yield rows(total)
 
     summed = plain.mapInPandas(tally, "letters string, times int, n long").groupBy("letters", "times").agg(F.sum("n").alias("n"))
     return Counter({(letters, times): n for letters, times, n in summed.where(F.col("n") >= fewest).toPandas().itertuples(index=False)})
@@ -320,10 +328,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
     shared = docs.sparkSession.sparkContext.broadcast(restorer)
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            plain = [shared.value.plain(bytes(t).decode("utf-8", "replace")) for t in batch["text"]]
-            yield pd.DataFrame({"key": batch["key"], "label": batch["label"], "sketch": [sketch(bytes(t)).tobytes() for t in batch["text"]],
-                                "as_is": [p[0] for p in plain], "restored": [p[1] for p in plain]})
+        for whole in batches:
+            for at in range(0, len(whole), 100):
+                batch = whole.iloc[at:at + 100]
+                plain = [shared.value.plain(bytes(t).decode("utf-8", "replace")) for t in batch["text"]]
+                yield pd.DataFrame({"key": batch["key"].to_numpy(), "label": batch["label"].to_numpy(),
+                                    "sketch": [sketch(bytes(t)).tobytes() for t in batch["text"]],
+                                    "as_is": [p[0] for p in plain], "restored": [p[1] for p in plain]})
 
     rows = labelled_rows(docs, labels, label, most, doc_id, text).withColumn("key", F.xxhash64("text", "label")).dropDuplicates(["key"])
     plain = materialize(rows.mapInPandas(prepare, "key long, label int, sketch binary, as_is string, restored string"))
