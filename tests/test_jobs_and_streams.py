@@ -121,6 +121,16 @@ def test_print_stream_bars_equal_batch_bars(spark, tmp_path):
     assert_frames_match(got, prints.ohlc_bars(spark, _root()).toPandas())
 
 
+def test_print_stream_carries_only_what_bars_need(spark, tmp_path, monkeypatch):
+    seen, partials = [], streaming._partials
+    monkeypatch.setattr(streaming, "_partials", lambda batch: seen.append(batch.columns) or partials(batch))
+    row = "1L AS print_id, 'A' AS symbol, 'X' AS venue, timestamp '2024-03-04 10:00:01' AS ts, timestamp '2024-03-04 10:00:02' AS received_at"
+    spark.sql(f"SELECT {row}, 5D AS price, 2D AS qty, 'buy' AS side, array('late') AS conditions").write.parquet(f"{tmp_path}/source")
+    streaming.run_print_bars(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/ckpt")
+    assert [set(columns) for columns in seen] == [{"print_id", "symbol", "ts", "price", "qty"}]
+    assert [r["notional"] for r in streaming.read_print_bars(spark, f"{tmp_path}/table").collect()] == [10.0]
+
+
 def test_window_stream_equals_batch_windows(spark, tmp_path):
     folder = str(tmp_path)
     feed = read_table(spark, _root(), "bars_1m")

@@ -36,6 +36,13 @@ PRINT_SCHEMA = ("print_id BIGINT, symbol STRING, venue STRING, ts TIMESTAMP, "
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of streams on disk, without counting its rows: the count would cost
+    one more read for every row written."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+
+
 def _kept_batch(work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """``work`` on a micro-batch that is computed once for all its actions."""
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -263,7 +270,10 @@ PRINT_BAR_PART = "bars"
 
 
 def _partials(prints: DataFrame) -> DataFrame:
-    return (prints.groupBy("symbol", F.date_trunc("minute", "ts").alias("bar_start"))
+    """One row per symbol and minute.  De-duplication has spread a minute's prints over
+    all tasks, so they are brought together before they are added up."""
+    return (prints.withColumn("bar_start", F.date_trunc("minute", "ts")).repartition("symbol", "bar_start")
+            .groupBy("symbol", "bar_start")
             .agg(F.min(F.struct("ts", "print_id", "price")).alias("_open"),
                  F.max(F.struct("ts", "print_id", "price")).alias("_close"),
                  F.max("price").alias("high"), F.min("price").alias("low"),
@@ -292,9 +302,10 @@ def run_print_bars(spark: SparkSession, source: str, table: str, checkpoint: str
     counts) are merged with the stored bars of the same minutes and committed
     as the next version of the bar table; however late a print, its minute is
     simply merged again.  Only the days of the batch's minutes are rewritten.
+    Only what bars need of a print is read, and of a batch only the partials are kept.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    prints = _parquet_stream(spark, source, PRINT_SCHEMA, files_per_trigger)
+    keep_state_on_disk(spark)
+    prints = _parquet_stream(spark, source, PRINT_SCHEMA, files_per_trigger).select("print_id", "symbol", "ts", "price", "qty")
     usable = prints.dropDuplicates(["print_id"]).where(P.is_usable())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -302,15 +313,18 @@ def run_print_bars(spark: SparkSession, source: str, table: str, checkpoint: str
         if snapshots.is_applied(s, table, checkpoint, batch_id):
             return
         base = snapshots.newest(s, table)
-        parts = _partials(batch)
-        days = snapshots.touched_days(parts, "bar_start")
-        previous = snapshots.read(s, table, PRINT_BAR_PART, days)
-        if previous is not None:
-            parts = parts.unionByName(previous.select(*parts.columns))
-        snapshots.commit(s, table, base, days,
-                         [(PRINT_BAR_PART, "bar_start", _combine(parts))], checkpoint, batch_id)
-
-    writer = usable.writeStream.foreachBatch(_kept_batch(merge)).option("checkpointLocation", checkpoint)
+        new = parts = _partials(batch).persist()
+        try:
+            days = snapshots.touched_days(parts, "bar_start")
+            previous = snapshots.read(s, table, PRINT_BAR_PART, days)
+            if previous is not None:
+                parts = parts.unionByName(previous.select(*parts.columns))
+            snapshots.commit(s, table, base, days,
+                             [(PRINT_BAR_PART, "bar_start", _combine(parts))], checkpoint, batch_id)
+        finally:
+            new.unpersist()
+
+    writer = usable.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     _run(_trigger(writer, available_now, interval), available_now)
 
 
