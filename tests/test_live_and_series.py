@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from functools import reduce
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +59,32 @@ def test_live_signals_match_a_replay_in_any_batches(spark, tmp_path, store, days
         assert got[key][:2] == (at, close) and got[key][3] == signal and got[key][2] == (None if sma is None else pytest.approx(sma))
 
 
+class Days(dict):
+    """A state of days that counts how often they are listed."""
+
+    listed = 0
+
+    def keys(self):
+        self.listed += 1
+        return iter(list(super().keys()))
+
+    def exists(self):
+        return bool(self)
+
+    containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+
+def test_live_signals_list_the_known_days_once_for_all_new_bars():
+    day = live.DAY
+    signals, known = live.LiveSignals(), Days({(n,): ([n * day], [0], [n * day], [float(n)]) for n in range(10)})
+    signals.stored, signals.latest = known, SimpleNamespace(exists=lambda: True, get=lambda: (9 * day,), update=lambda value: None)
+    starts = [n * day for n in range(10, 200)]
+    feed = pd.DataFrame({"start": starts, "received": starts, "revision": 0, "close": [s / day for s in starts], "valid": True})
+    made = pd.concat(signals.handleInputRows(("A",), iter([feed]), None))
+    assert made["sma"].tolist() == [n - 2.5 for n in range(10, 200)] and len(known) == 200
+    assert known.listed == 1
+
+
 def test_tick_series_is_the_same_for_any_loads(spark, tmp_path):
     root = os.path.join(data_dir(), "odd")
     lines = tick_lines(spark, root)
