@@ -64,3 +64,17 @@ def test_trades_that_know_their_entry_price_move_no_bars(spark):
     assert "Join" not in plan and "Window" not in plan
     want = S.trades(S.signals(bars, ["symbol"], 2), ["symbol"], 0.125)
     assert sorted(map(tuple, trades.collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_signals_of_many_lengths_take_few_passes_and_number_trades_across_blocks(spark):
+    bars = spark.range(9000).select(
+        F.lit("A").alias("symbol"), F.timestamp_seconds(F.col("id") * 60).alias("bar_start"),
+        *[(100 + F.pmod(F.xxhash64("id"), F.lit(50))).cast("double").alias(name) for name in S.PRICE]).localCheckpoint()
+    variants = S.signal_variants(bars, ["symbol"], [2, 3, 5])
+    plan = variants._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" :+-").startswith("Window [") for line in plan.splitlines()) <= 8
+    numbered = S.number_variants(variants, ["symbol"], [2, 3, 5]).localCheckpoint()
+    for n in (2, 5):
+        want = S.trades(S.signals(bars, ["symbol"], n), ["symbol"], 0.1)
+        got = S.trades(S.pick_variant(numbered, F.lit(n), [2, 3, 5]), ["symbol"], 0.1)
+        assert got.count() == want.count() > 1000 and got.exceptAll(want).count() == 0
