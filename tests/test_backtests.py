@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
 from collections import defaultdict
@@ -16,6 +17,7 @@ from tickframe.operators import indicators as I
 from tickframe.operators import strategy as S
 from tickframe.plans import backtests, prints, strategy
 from tickframe.plans import bars as bar_plans
+from tickframe.session import checkpoint_root
 
 STORES = ["sf0.01", "odd"]
 
@@ -233,3 +235,35 @@ def test_luck_of_the_best_setting_matches_a_loop(spark, store):
     got = {r["symbol"]: tuple(r)[1:] for r in backtests.strategy_overfit(spark, root).collect()}
     assert got.keys() == want.keys() and want
     np.testing.assert_allclose([got[s] for s in want], list(want.values()), rtol=1e-9, atol=1e-6)
+
+
+@pytest.fixture
+def small_store(spark, tmp_path):
+    """Two settings for one symbol that trades every minute for eleven hours around midnight."""
+    at = "timestamp_seconds(1709589600 + 60 * id)"
+    spark.range(660).selectExpr(
+        "id AS print_id", "'A' AS symbol", "'X' AS venue", f"{at} AS ts", f"{at} AS received_at", "100D + id * 37 % 11 AS price",
+        "1D AS qty", "'buy' AS side", "array('late') AS conditions").write.parquet(f"{tmp_path}/trade_prints.parquet")
+    spark.range(1, 3).selectExpr(
+        "id AS strategy_id", "'s' AS name", "string(null) AS symbol", "int(60 * id) AS bar_seconds", "int(2) AS sma_rows", "1D AS size",
+        "0.05D AS stop_pct", "1000D AS initial_balance", "true AS active", f"{at} AS created_at").write.parquet(f"{tmp_path}/strategies.parquet")
+    return str(tmp_path)
+
+
+def test_luck_of_settings_cleans_the_prints_once(spark, small_store, monkeypatch):
+    cleaned, clean = [], prints.print_clean
+    monkeypatch.setattr(prints, "print_clean", lambda *args: cleaned.append(args) or clean(*args))
+    assert [r["settings"] for r in backtests.strategy_overfit(spark, small_store).collect()] == [2]
+    assert len(cleaned) == 1
+
+
+def test_settings_grid_stores_only_what_its_summary_reads(spark, small_store):
+    def stored():
+        return set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/tickframe/grid/**/balances", recursive=True))
+
+    before = stored()
+    rows = {r["strategy_id"]: r["ending_balance"] for r in strategy.strategy_grid(spark, small_store).collect()}
+    [path] = stored() - before
+    assert spark.read.parquet(path).columns == ["strategy_id", "symbol", "bar_start", "balance", "initial"]
+    last = {r["strategy_id"]: r["balance"] for r in strategy.grid_balances(spark, small_store)[0].orderBy("bar_start").collect()}
+    assert rows == last and len(rows) == 2

@@ -119,9 +119,9 @@ def strategy_overfit(spark: SparkSession, root: str) -> DataFrame:
     Profits are per unit of size, so settings of different sizes compare; those
     without a size are left out.
     """
-    balances, _ = P.grid_balances(spark, root)
+    bars = P.grid_bars(spark, root)
+    balances, _ = P.grid_balances(spark, root, bars)
     sizes = read_table(spark, root, "strategies").where("size > 0").select("strategy_id", "size")
-    days = print_plans.print_clean(spark, root, ["symbol", "ts"]).agg(
-        F.to_date(F.min("ts")).alias("first"), F.to_date(F.max("ts")).alias("last"))
+    days = bars.agg(F.min("first_day").alias("first"), F.max("last_day").alias("last"))
     earned = balances.join(sizes, "strategy_id").select("strategy_id", "symbol", "bar_start", (F.col("change") / F.col("size")).alias("profit"))
     return selection.selection_luck(materialize(selection.block_profits(earned, days, 8)))
