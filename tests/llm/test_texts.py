@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -159,3 +161,21 @@ def test_only_repeated_words_are_searched_for(spark, prose):
     docs = spark.createDataFrame([(1, f"{passage} one"), (2, f"two {passage}"), (3, long), (4, long)], "doc_id long, text string")
     got = {r["doc_id"]: bytes(r["repeats"]["kept"]).decode() for r in repeats.without_repeats(docs, length=None, words=51).collect()}
     assert got == {1: "one", 2: "two ", 3: long, 4: long}
+
+
+def test_word_search_takes_one_python_process_a_task(spark, prose, monkeypatch):
+    """Python steps that follow each other without a shuffle run at once, each in its own process."""
+    plans, materialize = [], repeats.materialize
+
+    def kept(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(repeats, "materialize", kept)
+    docs = spark.createDataFrame([(1, prose(60, 5)), (2, f"two {prose(60, 5)}")], "doc_id long, text string")
+    rest = repeats.without_repeats(docs, length=None, words=51).where("repeats.n_removed > 0")
+    plans.append(rest._jdf.queryExecution().executedPlan().toString())
+    assert rest.count() == 2
+    steps = [re.findall("MapInPandas|ArrowEvalPython|Exchange", plan) for plan in plans]
+    assert "MapInPandas" in steps[0] and "ArrowEvalPython" in steps[-1]
+    assert all("Exchange" in pair for own in steps for pair in pairwise(own))

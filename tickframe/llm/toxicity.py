@@ -22,6 +22,7 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -341,7 +342,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
     sample = plain.select("key", "label", "sketch").toPandas().sort_values("key")
     sketches = np.frombuffer(b"".join(sample["sketch"]), np.uint64).reshape(len(sample), -1) if len(sample) else np.zeros((0, 1), np.uint64)
     chosen = sample[without_copies(sketches, sample["label"].to_numpy())]
-    keys = docs.sparkSession.createDataFrame(chosen[["key"]], "key long")
+    # An Arrow table is read by Spark itself; rows would start another set of Python processes.
+    keys = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen["key"], pa.int64())}))
     return fit(plain.join(F.broadcast(keys), "key"), restorer, chosen["label"].mean() if len(chosen) else 0.0)
 
 
