@@ -125,6 +125,30 @@ def test_fills_match_a_loop_also_past_the_hour(spark, store, size):
     assert size == 10.0 or past and short
 
 
+def test_order_fills_read_the_prints_once(spark, monkeypatch):
+    """Bars, orders and fills share one pass over the store's prints."""
+    read, names = prints.read_table, []
+    monkeypatch.setattr(prints, "read_table", lambda session, root, name: names.append(name) or read(session, root, name))
+    assert backtests.order_fills(spark, os.path.join(data_dir(), "sf0.001")).count()
+    assert names == ["trade_prints"]
+
+
+def test_fills_start_at_the_stop_and_skip_nameless_prints(spark):
+    """Prints at the same time count by their id."""
+    at = datetime(2024, 3, 4, 10)
+    tape = spark.createDataFrame([
+        ("A", at + timedelta(minutes=5), 2, 100.0, 4.0), ("A", at + timedelta(minutes=5), 1, 90.0, 3.0),
+        ("A", at + timedelta(minutes=20), 3, 80.0, 20.0), (None, at, 4, 1.0, 100.0), ("B", at, None, 50.0, 6.0),
+    ], "symbol string, ts timestamp, print_id long, price double, qty double")
+    orders = spark.createDataFrame([
+        ("A", 1, "BUY", at, 100.0, None), ("A", 1, "STOP", at, 100.0, 85.0), ("A", 2, "STOP", at, 100.0, 95.0), ("B", 1, "BUY", at, 50.0, None),
+    ], "symbol string, trade_id long, action string, bar_start timestamp, price double, stop_price double")
+    got = {tuple(r)[:3]: (r["filled"], r["avg_price"], r["filled_at"]) for r in fills.fill_orders(orders, tape).collect()}
+    last = at + timedelta(minutes=20)
+    assert got == {("A", 1, "BUY"): (10.0, 91.0, last), ("A", 1, "STOP"): (10.0, 80.0, last), ("A", 2, "STOP"): (10.0, 91.0, last),
+                   ("B", 1, "BUY"): (6.0, 50.0, at)}
+
+
 @pytest.mark.parametrize("store", STORES)
 def test_trailing_stop_matches_a_loop(spark, store, tmp_path):
     root = os.path.join(data_dir(), store)

@@ -32,6 +32,9 @@ def fill_orders(orders: DataFrame, prints: DataFrame, size: float = 10.0) -> Dat
     Prints count from the order's ``bar_start`` on, for a STOP from the first print in
     that hour at or below ``stop_price``.  One print can serve several orders.  Less
     than ``size`` is filled only where the symbol's prints run out.
+
+    ``prints`` are read only until this returns.  They are joined and added up by symbol
+    and hour, so prints that are already partitioned that way aren't shuffled again.
     """
     hour = F.date_trunc("hour", "ts").alias("hour")
     tape = prints.select("symbol", hour, "ts", "print_id", F.col("price").alias("paid"), _exact(F.col("qty")).alias("qty"),
@@ -40,12 +43,15 @@ def fill_orders(orders: DataFrame, prints: DataFrame, size: float = 10.0) -> Dat
     enough = wanted - F.lit(ENOUGH).cast(EXACT)
     orders = materialize(orders.select(*KEY, F.col("bar_start").alias("hour"), "price", "stop_price"))
 
-    own = orders.join(tape, ["symbol", "hour"])
-    at = F.struct("ts", "print_id")
-    starts = own.where((F.col("action") != "STOP") | (F.col("paid") <= F.col("stop_price"))).groupBy(*KEY).agg(F.min(at).alias("_start"))
-    own = materialize(own.join(starts, KEY).where(at >= F.col("_start")).drop("_start", "stop_price"))
+    # The prints of an order's own hour, from its start until it is full.
+    so_far = Window.partitionBy(*KEY, "hour").orderBy("ts", "print_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = (F.col("action") != "STOP") | (F.col("paid") <= F.col("stop_price"))
+    own = materialize(orders.join(tape, ["symbol", "hour"])
+                      .withColumn("_started", F.max(starts).over(so_far)).where("_started")
+                      .withColumn("_run", F.sum("qty").over(so_far)).where(F.col("_run") - F.col("qty") <= enough)
+                      .drop("_started", "_run", "stop_price"))
 
-    hours = tape.groupBy("symbol", "hour").agg(F.sum("qty").alias("_q"), F.sum("value").alias("_v"))
+    hours = materialize(tape.groupBy("symbol", "hour").agg(F.sum("qty").alias("_q"), F.sum("value").alias("_v")))
     total = materialize(series.running(hours, ["symbol"], ["hour"], {"sum_q": ("sum", F.col("_q")), "sum_v": ("sum", F.col("_v"))}, 366 * series.DAY)
                         .select("symbol", "hour", _exact(F.col("sum_q")).alias("sum_q"), _exact(F.col("sum_v")).alias("sum_v"),
                                 _exact(F.col("sum_q") - F.col("_q")).alias("before_q"), _exact(F.col("sum_v") - F.col("_v")).alias("before_v")))
@@ -67,7 +73,8 @@ def fill_orders(orders: DataFrame, prints: DataFrame, size: float = 10.0) -> Dat
                                      _exact(F.col("got_v") + F.col("end.before_v") - F.col("sum_v")).alias("had_v")))
 
     none = F.lit(0).cast(EXACT)
-    used = own.join(later, KEY, "left_anti").withColumns({"had_q": none, "had_v": none}).unionByName(later.join(tape, ["symbol", "hour"]))
+    used = materialize(own.join(later, KEY, "left_anti").withColumns({"had_q": none, "had_v": none})
+                       .unionByName(later.join(tape, ["symbol", "hour"])))
     run = series.running(used, KEY, ["ts", "print_id"], {"run": ("sum", F.col("qty"))}, 60)
     left = wanted - F.col("had_q") - (F.col("run") - F.col("qty"))
     take = F.least(F.col("qty"), left).cast("double")

@@ -7,6 +7,7 @@ Those that don't say otherwise run on hourly bars built from trade prints.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +68,19 @@ def indicator_rules_backtest(spark: SparkSession, root: str, output_path: str |
 
 
 def order_fills(spark: SparkSession, root: str) -> DataFrame:
-    """The average price at which the strategy's orders would have been filled."""
-    tape = print_plans.print_clean(spark, root, ["symbol", "ts", "print_id", "price", "qty"])
-    return fills.fill_orders(P.strategy_orders(spark, root), materialize(tape), P.SIZE)
+    """The average price at which the strategy's orders would have been filled.
+
+    Bars, orders and fills all take prints by symbol and hour, so the clean prints are
+    laid out that way once, on the executors' disks.
+    """
+    by_hour = ["symbol", F.date_trunc("hour", "ts")]
+    tape = (print_plans.print_clean(spark, root, ["symbol", "ts", "print_id", "price", "qty"])
+            .repartition(*by_hour).sortWithinPartitions(*by_hour).persist(StorageLevel.DISK_ONLY))
+    try:
+        bars = materialize(print_plans.ohlc_bars_hourly(spark, root, tape))
+        return fills.fill_orders(P.strategy_orders(spark, root, bars), tape, P.SIZE)
+    finally:
+        tape.unpersist()
 
 
 #: How far the trailing stop is below the highest price since entry.
