@@ -80,6 +80,14 @@ def test_few_blocks_are_held_together(spark, prose, monkeypatch, tmp_path):
     assert sum(groups) == 60 and max(groups) <= 8
 
 
+def test_stored_blocks_are_not_shuffled(spark, prose):
+    """Only the counts of pairs are; the rows come from where the blocks are stored."""
+    docs = spark.createDataFrame([(i, prose(20, i)) for i in range(20)], "doc_id long, text string")
+    aligned = alignment.align_tokenizers(docs, *align_vocabularies(FOLDER))
+    assert aligned.count() == 20
+    assert "Exchange" not in aligned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_of_a_store(spark):
     import hashlib
     root = os.path.join(data_dir(), "odd")

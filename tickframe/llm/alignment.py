Keep aligned blocks where they are stored (op13_alignment)

Symptom: op13_alignment shuffled more data than it reads, nearly all of it aligned texts that only waited for the counts of their token pairs.
Evidence: On 0.10 GB of documents it wrote 179 MB of shuffle data, 170 MB of that in the one stage that moves the stored blocks to join them with the counts.
Fix: Give every task the corpus-wide counts and read the blocks in place. Linked tokens end at the same byte, so the two vocabularies allow 324300 pairs at most (about 5.5 MB), whatever the size of the corpus.
Effect: at 0.6 GB of input CPU 1172 -> 1183 s, shuffle 1.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.49 GB, longest task 91 -> 94 s, peak JVM execution memory of a task 134 -> 34 MB; at 6 GB of input CPU 10491 -> 10501 s, shuffle 10.32 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.00 -> 14.95 GB, longest task 231 -> 234 s, peak JVM execution memory of a task 168 -> 34 MB; with hot keys, at 0.6 GB of input CPU 525 -> 505 s, shuffle 0.31 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -10,6 +10,10 @@ The last tokens of a group are linked.  How often an id of one tokenizer is link
 with one of the other is counted over the whole corpus.  Texts are handled in blocks,
 and a block sends only its different links and their numbers to be added up, so a
 common pair travels once for each block.
+
+Linked tokens end at the same byte, so one of them spells an end of the other.  The
+vocabularies therefore limit how many pairs there are, however large the corpus is, and
+every task gets the counts of all pairs while the blocks stay where they are stored.
 """
 
 from __future__ import annotations
@@ -24,7 +28,6 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,7 +136,7 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(sizes)).astype(np.int64)])
 
 
-def _block(own: Aligner, number: int, ids: list, texts: list[str], digest: bool) -> dict:
+def _block(own: Aligner, ids: list, texts: list[str], digest: bool) -> dict:
     """A block's texts as places in its different windows, the links of these as
     places in its different links, and how often each of these occurs."""
     if len(own.texts) > REMEMBERED:
@@ -154,7 +157,7 @@ def _block(own: Aligner, number: int, ids: list, texts: list[str], digest: bool)
     n_links = own.starts[different + 1] - own.starts[different]
     links = own.links[np.repeat(own.starts[different] - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())]
     pairs, of = np.unique(links, return_inverse=True)
-    return {"block": number, "ids": ids, "n_a": n_a, "n_b": n_b, "n_windows": n_windows, "groups": groups,
+    return {"ids": ids, "n_a": n_a, "n_b": n_b, "n_windows": n_windows, "groups": groups,
             "windows": place.astype(np.int32).tobytes(), "n_links": n_links.astype(np.int32).tobytes(), "links": of.astype(np.int32).tobytes(),
             "pairs": pairs, "times": np.bincount(of, np.repeat(times, n_links), len(pairs)).astype(np.int64)}
 
@@ -179,7 +182,7 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: bytes, doc_id: str = "d
     shared = spark.sparkContext.broadcast((ranks, model))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, number = aligner(*shared.value), TaskContext.get().partitionId() << 32
+        own = aligner(*shared.value)
         ids, texts, size = [], [], 0
         for batch in batches:
             for one, value in zip(batch["id"], batch["text"], strict=True):
@@ -187,36 +190,36 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: bytes, doc_id: str = "d
                 texts.append(value or "")
                 size += len(texts[-1])
                 if size >= BLOCK:
-                    yield pd.DataFrame([_block(own, number, ids, texts, digest)])
-                    ids, texts, size, number = [], [], 0, number + 1
+                    yield pd.DataFrame([_block(own, ids, texts, digest)])
+                    ids, texts, size = [], [], 0
         if ids:
-            yield pd.DataFrame([_block(own, number, ids, texts, digest)])
+            yield pd.DataFrame([_block(own, ids, texts, digest)])
         own.forget()  # an idle worker keeps no windows
 
     path = f"{fresh_dir(spark, 'alignment')}/blocks"
     docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text")).mapInPandas(
-        align, "block long, ids array<string>, n_a array<long>, n_b array<long>, n_windows array<long>, groups array<string>, "
+        align, "ids array<string>, n_a array<long>, n_b array<long>, n_windows array<long>, groups array<string>, "
                "windows binary, n_links binary, links binary, pairs array<long>, times array<long>").write.option(
         "parquet.block.row.count.limit", STORED_TOGETHER).parquet(path)
     blocks = spark.read.parquet(path)
 
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "of")).select(
-        "block", "place", F.col("of.pairs").alias("pair"), F.col("of.times").alias("times"))
-    counts = pairs.groupBy("pair").agg(F.sum("times").alias("n"))
+    links = blocks.select(F.explode(F.arrays_zip("pairs", "times")).alias("of"))
+    counts = links.groupBy(F.col("of.pairs").alias("pair")).agg(F.sum("of.times").alias("n"))
     highest = F.max("n").over(Window.partitionBy(F.col("pair") % IDS))
-    strengths = counts.select("pair", (2 * F.col("n") + (F.col("n") == highest).cast("long")).alias("strength"))
-    back = pairs.join(strengths, "pair").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "strength")))["strength"].alias("strengths"))
+    found = counts.select("pair", "n", (F.col("n") == highest).alias("best")).toArrow().sort_by("pair")
+    corpus = spark.sparkContext.broadcast(tuple(column.to_numpy() for column in found.columns))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs, counted, is_best = corpus.value
         for batch in batches:
             for row in batch.itertuples(index=False):
-                strengths = np.asarray(row.strengths if row.strengths is not None else [], np.int64)
                 links, n_links, windows = (np.frombuffer(part, np.int32) for part in (row.links, row.n_links, row.windows))
+                of_corpus = np.searchsorted(pairs, np.asarray(row.pairs, np.int64))[links]
                 n, best, count = (_sums(_sums(of, n_links)[windows], row.n_windows) for of in (
-                    np.ones_like(links), strengths[links] & 1, strengths[links] >> 1))
+                    np.ones_like(links), is_best[of_corpus], counted[of_corpus]))
                 yield pd.DataFrame({"id": row.ids, "n_a": row.n_a, "n_b": row.n_b, "n_groups": n, "n_links": n, "n_best": best,
                                     "count_sum": count, "groups": row.groups})
 
-    return blocks.drop("pairs", "times").join(back, "block", "left").mapInPandas(
+    return blocks.drop("times").mapInPandas(
         settle, "id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string").select(
         F.col("id").cast(docs.schema[doc_id].dataType).alias(doc_id), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
