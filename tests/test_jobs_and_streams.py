@@ -131,6 +131,22 @@ def test_print_stream_carries_only_what_bars_need(spark, tmp_path, monkeypatch):
     assert [r["notional"] for r in streaming.read_print_bars(spark, f"{tmp_path}/table").collect()] == [10.0]
 
 
+def test_print_stream_moves_only_stored_bars_to_merge_a_minute(spark, tmp_path, monkeypatch):
+    """Two batches share a minute, also for prints without a symbol; print 1 comes again."""
+    versions, plans = [], []
+    read, combine = snapshots.manifest, streaming._combine
+    monkeypatch.setattr(snapshots, "manifest", lambda *a: versions.append(a[2:]) or read(*a))
+    monkeypatch.setattr(streaming, "_combine", lambda parts: plans.append(combine(parts)._jdf.queryExecution().executedPlan().toString()) or combine(parts))
+    for batch in ([(1, "A", 5.0), (2, None, 7.0)], [(1, "A", 5.0), (3, "A", 6.0), (4, None, 8.0)]):
+        rows = spark.createDataFrame(batch, "print_id long, symbol string, price double")
+        rows.selectExpr("*", "timestamp '2024-03-04 10:00:00' + make_interval(0, 0, 0, 0, 0, 0, print_id) AS ts", "2D AS qty").write.mode("append").parquet(f"{tmp_path}/source")
+        streaming.run_print_bars(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/ckpt", files_per_trigger=100)
+    assert versions == [(0,), (1,)]  # each batch reads the manifest once
+    assert plans[1].index("Union") < plans[1].index("Exchange")
+    got = {r["symbol"]: (r["open"], r["close"], r["volume"], r["trades"]) for r in streaming.read_print_bars(spark, f"{tmp_path}/table").collect()}
+    assert got == {"A": (5.0, 6.0, 4.0, 2), None: (7.0, 8.0, 4.0, 2)}
+
+
 def test_window_stream_equals_batch_windows(spark, tmp_path):
     folder = str(tmp_path)
     feed = read_table(spark, _root(), "bars_1m")

@@ -54,18 +54,19 @@ def manifest(spark: SparkSession, table: str, number: int | None = None) -> list
     return [tuple(r) for r in rows]
 
 
-def is_applied(spark: SparkSession, table: str, writer: str, batch: int) -> bool:
-    """Whether a writer has already committed this batch, or a later one."""
+def is_applied(spark: SparkSession, table: str, writer: str, batch: int, known: list[tuple] | None = None) -> bool:
+    """Whether a writer has already committed this batch, or a later one.  ``known`` are
+    the manifest rows, where they have been read."""
     return any(part == WRITER and name == writer and last >= batch
-               for part, _, name, last in manifest(spark, table))
+               for part, _, name, last in (manifest(spark, table) if known is None else known))
 
 
 def read(spark: SparkSession, table: str, part: str,
-         days: list[dt.date] | None = None) -> DataFrame | None:
+         days: list[dt.date] | None = None, known: list[tuple] | None = None) -> DataFrame | None:
     """Current rows of one part, optionally only of ``days``; None when the
-    table has no rows for them."""
+    table has no rows for them.  ``known`` are the manifest rows of the version to read."""
     wanted = None if days is None else set(days)
-    folders = sorted(f for p, d, f, _ in manifest(spark, table)
+    folders = sorted(f for p, d, f, _ in (manifest(spark, table) if known is None else known)
                      if p == part and (wanted is None or d in wanted))
     if not folders:
         return None
@@ -80,7 +81,7 @@ def touched_days(df: DataFrame, column: str) -> list[dt.date]:
 
 def commit(spark: SparkSession, table: str, base: int, days: list[dt.date],
            parts: list[tuple[str, str, object]],
-           writer: str | None = None, batch: int | None = None) -> None:
+           writer: str | None = None, batch: int | None = None, known: list[tuple] | None = None) -> None:
     """Commit the version after ``base``: the parts' rows replace those of ``days``.
 
     ``base`` is the version that the new rows were made from; the commit fails
@@ -88,7 +89,7 @@ def commit(spark: SparkSession, table: str, base: int, days: list[dt.date],
     function)``; a function receives a reader of the parts written so far and
     returns the DataFrame, so later parts can be derived from an earlier one
     without recomputing it.  Each DataFrame must hold rows of ``days`` only and
-    have a ``symbol``.
+    have a ``symbol``.  ``known`` are the manifest rows of ``base``, where they have been read.
     """
     write_id = uuid.uuid4().hex[:16]
     written: dict[str, str] = {}
@@ -108,7 +109,7 @@ def commit(spark: SparkSession, table: str, base: int, days: list[dt.date],
         for d in days:
             if f"part_day={d.isoformat()}" in present:
                 rows.append((name, d, f"{folder}/part_day={d.isoformat()}", None))
-    kept = [r for r in manifest(spark, table, base) if r[1] not in set(days) and (r[0], r[2]) != (WRITER, writer)]
+    kept = [r for r in (manifest(spark, table, base) if known is None else known) if r[1] not in set(days) and (r[0], r[2]) != (WRITER, writer)]
     if writer is not None:
         rows.append((WRITER, None, writer, batch))
     draft = f"{table}/drafts/{write_id}"

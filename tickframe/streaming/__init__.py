@@ -310,17 +310,18 @@ def run_print_bars(spark: SparkSession, source: str, table: str, checkpoint: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if snapshots.is_applied(s, table, checkpoint, batch_id):
-            return
         base = snapshots.newest(s, table)
+        known = snapshots.manifest(s, table, base)
+        if snapshots.is_applied(s, table, checkpoint, batch_id, known):
+            return
         new = parts = _partials(batch).persist()
         try:
             days = snapshots.touched_days(parts, "bar_start")
-            previous = snapshots.read(s, table, PRINT_BAR_PART, days)
-            if previous is not None:
-                parts = parts.unionByName(previous.select(*parts.columns))
+            previous = snapshots.read(s, table, PRINT_BAR_PART, days, known)
+            if previous is not None:  # partitioned as the partials are, so only stored bars move
+                parts = parts.unionByName(previous.select(*parts.columns).repartition("symbol", "bar_start"))
             snapshots.commit(s, table, base, days,
-                             [(PRINT_BAR_PART, "bar_start", _combine(parts))], checkpoint, batch_id)
+                             [(PRINT_BAR_PART, "bar_start", _combine(parts))], checkpoint, batch_id, known)
         finally:
             new.unpersist()
 
